@@ -18,6 +18,7 @@ partition; the ranks are joined back on the value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,12 +51,12 @@ def _bucket_desc(value: Column, splits: list[float]) -> Column:
 def _offsets(spark: SparkSession, totals: list, cols: Sequence[str]) -> tuple[DataFrame, dict]:
     """Cumulative offsets of each bucket from its per-bucket totals (a bounded list)."""
     totals = sorted(totals, key=lambda r: r["__bucket"])
-    running = {c: 0 for c in cols}
+    running = {c: (Decimal(0) if c.startswith("sum") else 0) for c in cols}
     rows = []
     for r in totals:
         rows.append((r["__bucket"], *[running[c] for c in cols]))
         for c in cols:
-            running[c] += r[c] or 0
+            running[c] += r[c] or (Decimal(0) if c.startswith("sum") else 0)
     fields = [T.StructField("__bucket", T.IntegerType())]
     for c in cols:
         t = T.DecimalType(38, 6) if c.startswith("sum") else T.LongType()

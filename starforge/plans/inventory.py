@@ -127,8 +127,8 @@ def sales_velocity(sales: DataFrame, dates: DataFrame, products: DataFrame, cale
     return lines.groupBy("product_key", "material_id").agg(
         F.count_distinct("year_month").alias("active_months"),
         F.sum("order_quantity").alias("total_qty_sold_12m"),
-        F.avg("order_quantity").cast("double").alias("avg_monthly_qty"),
-        F.stddev_samp("order_quantity").cast("double").alias("stddev_monthly_qty"))
+        F.avg(F.col("order_quantity").cast("double")).alias("avg_monthly_qty"),
+        F.stddev_samp(F.col("order_quantity").cast("double")).alias("stddev_monthly_qty"))
 
 
 def monthly_demand(sales: DataFrame, dates: DataFrame, products: DataFrame, calendar_rows: int,
@@ -138,8 +138,8 @@ def monthly_demand(sales: DataFrame, dates: DataFrame, products: DataFrame, cale
     per_month = lines.groupBy("material_id", "year_month").agg(F.sum("order_quantity").alias("mq"))
     return per_month.groupBy("material_id").agg(
         F.sum("mq").alias("total_qty_sold_12m"),
-        F.avg("mq").cast("double").alias("avg_monthly_qty"),
-        F.stddev_samp("mq").cast("double").alias("stddev_monthly_qty"))
+        F.avg(F.col("mq").cast("double")).alias("avg_monthly_qty"),
+        F.stddev_samp(F.col("mq").cast("double")).alias("stddev_monthly_qty"))
 
 
 POLICY_COLUMNS = [

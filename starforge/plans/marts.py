@@ -118,7 +118,8 @@ def _sales_measures() -> list[F.Column]:
     zero = F.lit(0).cast("decimal(15,2)")
     return [
         F.col("order_quantity"), nv,
-        F.try_divide(nv, F.col("order_quantity")).cast("double").alias("unit_price"),
+        # Binary floating point, as the column type says; NULL for a zero or NULL quantity.
+        F.try_divide(nv.cast("double"), F.col("order_quantity").cast("double")).alias("unit_price"),
         F.col("currency"),
         F.when(status == "completed", nv).otherwise(zero).cast("decimal(15,2)").alias("fulfilled_value"),
         F.when(status.isin("not_processed", "partially_processed"), nv).otherwise(zero)

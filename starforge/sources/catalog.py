@@ -78,18 +78,17 @@ class Warehouse:
         schema = schema or self.analytics_schema
         self._ensure_schema(schema)
         path = self.table_path(name, schema)
-        writer = df.write.format("parquet").option("path", path)
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if replace_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(path)
-            self.spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
-            self.spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
+            if not self.spark.catalog.tableExists(f"{schema}.{name}"):
+                self.spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
             if partition_by:
                 self.spark.sql(f"MSCK REPAIR TABLE {schema}.{name}")
         else:
-            writer.mode("overwrite").saveAsTable(f"{schema}.{name}")
+            writer.option("path", path).mode("overwrite").saveAsTable(f"{schema}.{name}")
         return self.table(name, schema)
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
