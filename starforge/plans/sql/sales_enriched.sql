@@ -1,8 +1,13 @@
 -- Sales lines with customer, product and calendar attributes; unmatched keys give NULLs.
+-- Product rows that share a key collapse to the least row in column order (NULLs first).
 WITH prod AS (
-    SELECT product_key, min(material_id) AS material_id, min(material_type_desc) AS material_type_desc,
-           min(product_category) AS product_category, min(weight_category) AS weight_category
-    FROM dim_product GROUP BY product_key
+    SELECT product_key, material_id, material_type_desc, product_category, weight_category
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY product_key
+              ORDER BY material_id ASC NULLS FIRST, material_type_desc ASC NULLS FIRST,
+                       product_category ASC NULLS FIRST, weight_category ASC NULLS FIRST) AS rn
+          FROM dim_product) t
+    WHERE rn = 1
 )
 SELECT f.sales_key, f.sales_order_id, f.line_item, d.calendar_date, d.year_month, d.fiscal_year,
        d.fiscal_quarter, c.customer_id, c.customer_name, c.customer_segment, c.sales_region,
