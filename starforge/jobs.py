@@ -21,7 +21,8 @@ from starforge.plans import (
     cohorts, extracts, inventory, marts, purchasing, quality_checks, revenue, sales_reports,
 )
 from starforge.plans.warehouse import BuildSettings, build_marts, build_report, ensure_marts, stage_all
-from starforge.sources.catalog import Warehouse
+from starforge.plans import incremental
+from starforge.sources.catalog import Warehouse, scratch_path
 from starforge.sources.raw import ALL_SOURCES, WAREHOUSE_SOURCES, source_scan
 
 SETTINGS = BuildSettings()
@@ -354,3 +355,24 @@ def validate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = wh.materialize_table(quarantined, "fct_sales_quarantine", schema=wh.base + "_quality")
     return stored.select("sales_key", "sales_order_id", "line_item", "reasons")
 
+
+
+# -- incremental loads -----------------------------------------------------------------------
+
+def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the sales extracts year by year of load time into a fresh keyed line table."""
+    vbak, vbap = source_scan(spark, source_dir, "vbak"), source_scan(spark, source_dir, "vbap")
+    paths = incremental.SalesLoadPaths(scratch_path(spark, "incremental_sales_load"))
+    bounds = incremental.load_boundaries(vbak.select("_loaded_at").unionByName(vbap.select("_loaded_at")))
+    for bound in bounds:
+        incremental.load_sales_increment(spark, vbak, vbap, paths, bound)
+    return incremental.sales_lines(spark, paths)
+
+
+def customer_scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the customer extract year by year of load time into a fresh type-2 history."""
+    kna1 = source_scan(spark, source_dir, "kna1")
+    paths = incremental.CustomerHistoryPaths(scratch_path(spark, "customer_scd2_merge"))
+    for bound in incremental.load_boundaries(kna1):
+        incremental.load_customer_increment(spark, kna1, paths, bound)
+    return incremental.customer_history(spark, paths)
