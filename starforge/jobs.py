@@ -22,8 +22,10 @@ from starforge.plans import (
 )
 from starforge.plans.warehouse import BuildSettings, build_marts, build_report, ensure_marts, stage_all
 from starforge.plans import incremental
+from starforge.streaming import movements as movement_streams
+from starforge.streaming import sales as sales_streams
 from starforge.sources.catalog import Warehouse, scratch_path
-from starforge.sources.raw import ALL_SOURCES, WAREHOUSE_SOURCES, source_scan
+from starforge.sources.raw import ALL_SOURCES, WAREHOUSE_SOURCES, source_scan, source_stream
 
 SETTINGS = BuildSettings()
 AS_OF = SETTINGS.as_of
@@ -376,3 +378,41 @@ def customer_scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     for bound in incremental.load_boundaries(kna1):
         incremental.load_customer_increment(spark, kna1, paths, bound)
     return incremental.customer_history(spark, paths)
+
+
+# -- streams ---------------------------------------------------------------------------------
+# Each run starts a fresh stream over the landed files with its own checkpoint,
+# processes everything available, and returns the kept table.
+
+def stream_stock_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream_stock_balance")
+    q = movement_streams.stock_balance_stream(spark, source_stream(spark, source_dir, "mseg"),
+                                              f"{root}/balances", f"{root}/_checkpoint")
+    q.awaitTermination()
+    return movement_streams.stock_balances(spark, f"{root}/balances")
+
+
+def stream_movement_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream_movement_dedup")
+    q = movement_streams.movement_dedup_stream(spark, source_stream(spark, source_dir, "mseg"),
+                                               f"{root}/movements", f"{root}/_checkpoint")
+    q.awaitTermination()
+    return movement_streams.deduplicated_movements(spark, f"{root}/movements")
+
+
+def stream_load_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream_load_quality")
+    q = sales_streams.load_quality_stream(spark, source_stream(spark, source_dir, "vbap"),
+                                          f"{root}/load_quality", f"{root}/_checkpoint")
+    q.awaitTermination()
+    return sales_streams.load_quality(spark, f"{root}/load_quality")
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream_daily_revenue")
+    paths = sales_streams.DailyRevenuePaths(root)
+    q = sales_streams.daily_revenue_stream(spark, source_stream(spark, source_dir, "vbak"),
+                                           source_stream(spark, source_dir, "vbap"), paths,
+                                           f"{root}/_checkpoint")
+    q.awaitTermination()
+    return sales_streams.daily_revenue(spark, paths)

@@ -77,3 +77,45 @@ def last_commit(spark: SparkSession, log_path: str) -> tuple[int, dt.datetime |
 def commit(spark: SparkSession, log_path: str, batch_id: int, watermark: dt.datetime) -> None:
     spark.createDataFrame([(batch_id, watermark, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                           COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+
+
+def null_safe_keys(left: DataFrame, right: DataFrame, key_cols: Sequence[str]) -> Column:
+    cond = None
+    for c in key_cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def upsert(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructType,
+           key_cols: Sequence[str], bucket_cols: Sequence[str], buckets: int) -> None:
+    """Replace the stored rows whose key occurs in ``updates`` by the update rows.
+
+    ``bucket_cols`` must be a subset of ``key_cols`` so that a key lives in one
+    bucket. Keys compare NULL-safely. Only the buckets the updates touch are read
+    and rewritten; the merged rows are checkpointed first, because they are
+    written over the files they were read from.
+    """
+    updates = updates.select(*schema.fieldNames())
+    touched = touched_buckets(updates, bucket_cols, buckets)
+    if not touched:
+        return
+    old = read_buckets(spark, path, schema, touched)
+    keys = updates.select(*key_cols)
+    kept = old.join(keys, null_safe_keys(old, keys, key_cols), "left_anti")
+    merged = kept.unionByName(updates).checkpoint(eager=True)
+    write_buckets(merged, path, bucket_cols, buckets)
+
+
+def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType,
+                    key_cols: Sequence[str], buckets: int) -> None:
+    """Append the rows whose key is not stored yet (keys must not be NULL); replay-safe."""
+    rows = rows.select(*schema.fieldNames())
+    touched = touched_buckets(rows, key_cols, buckets)
+    if not touched:
+        return
+    key_schema = T.StructType([schema[c] for c in key_cols])
+    stored = read_buckets(spark, path, key_schema, touched)
+    new = rows.join(stored, list(key_cols), "left_anti").checkpoint(eager=True)
+    (new.withColumn(BUCKET, bucket_of(key_cols, buckets)).repartition(BUCKET)
+     .write.partitionBy(BUCKET).mode("append").parquet(path))

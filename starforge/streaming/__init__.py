@@ -1,0 +1,8 @@
+"""Structured Streaming jobs over landed extract files.
+
+Each job reads an extract as a file stream, keeps its results in keyed Parquet
+tables through ``foreachBatch`` upserts, and checkpoints its progress in the
+given checkpoint location, so a restarted query resumes without loss or
+double counting: upserts write absolute values per key, so a replayed
+micro-batch rewrites the same rows.
+"""
