@@ -99,8 +99,8 @@ def cumulative_share_desc(df: DataFrame, value_col: str, tie_cols: Sequence[str]
                           buckets: int | None = None) -> DataFrame:
     """Order rows by ``value_col`` descending (ties by ``tie_cols`` ascending, NULLs first).
 
-    Adds ``__position`` (1-based), ``__running`` (sum up to and including the
-    row), ``__share`` = running / total and ``__prev_share`` = the share before
+    Adds ``rank_position`` (1-based), ``running_total`` (sum up to and including the
+    row), ``share`` = running / total and ``prev_share`` = the share before
     the row, all computed without a single-partition window. Rows with a NULL
     value should be removed by the caller.
     """
@@ -119,15 +119,15 @@ def cumulative_share_desc(df: DataFrame, value_col: str, tie_cols: Sequence[str]
     out = (b.withColumn("__pos_in", F.row_number().over(w))
            .withColumn("__run_in", F.sum(value_col).over(w))
            .join(off, "__bucket")
-           .withColumn("__position", (F.col("__off_count") + F.col("__pos_in")).cast("long"))
-           .withColumn("__running", F.col("__off_sum") + F.col("__run_in")))
+           .withColumn("rank_position", (F.col("__off_count") + F.col("__pos_in")).cast("long"))
+           .withColumn("running_total", F.col("__off_sum") + F.col("__run_in")))
     if grand:
         g = F.lit(float(grand))
-        out = (out.withColumn("__share", F.col("__running").cast("double") / g)
-               .withColumn("__prev_share", (F.col("__running") - F.col(value_col)).cast("double") / g))
+        out = (out.withColumn("share", F.col("running_total").cast("double") / g)
+               .withColumn("prev_share", (F.col("running_total") - F.col(value_col)).cast("double") / g))
     else:
-        out = out.withColumn("__share", F.lit(None).cast("double")).withColumn(
-            "__prev_share", F.lit(None).cast("double"))
+        out = out.withColumn("share", F.lit(None).cast("double")).withColumn(
+            "prev_share", F.lit(None).cast("double"))
     return out.drop("__bucket", "__pos_in", "__run_in", "__off_count", "__off_sum")
 
 

@@ -210,9 +210,9 @@ def stock_value_pareto(inventory: DataFrame) -> DataFrame:
     """ABC classes by cumulative share of positive stock value (A to 80%, B to 95%)."""
     pos = inventory.where(F.col("stock_value") > 0).select(*POSITION, "stock_value")
     ranked = cumulative_share_desc(pos, "stock_value", POSITION)
-    prev = F.col("__prev_share")
+    prev = F.col("prev_share")
     return ranked.select(
-        *POSITION, "stock_value", F.col("__share").alias("cumulative_share"),
+        *POSITION, "stock_value", F.col("share").alias("cumulative_share"),
         F.when(prev < 0.8, "A").when(prev < 0.95, "B").otherwise("C").alias("value_class"))
 
 

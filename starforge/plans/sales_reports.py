@@ -29,6 +29,6 @@ def pareto(stg_sales: DataFrame, entity: str, cutoff: float = 0.8) -> DataFrame:
            .agg(F.sum("net_value").alias("revenue"))
            .where(F.col("revenue") > 0))
     ranked = cumulative_share_desc(rev, "revenue", [entity])
-    return ranked.select(entity, "revenue", F.col("__position").alias("revenue_rank"),
-                         F.col("__share").alias("cumulative_share"),
-                         (F.col("__prev_share") < F.lit(cutoff)).alias("is_core"))
+    return ranked.select(entity, "revenue", F.col("rank_position").alias("revenue_rank"),
+                         F.col("share").alias("cumulative_share"),
+                         (F.col("prev_share") < F.lit(cutoff)).alias("is_core"))
