@@ -20,18 +20,15 @@ def duckdb_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
+    """Exact, comparable form of a value; floats stay floats for tolerant comparison."""
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, digits)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
+        return v.normalize() if v == v else None
+    if isinstance(v, (bool, int, str)):
         return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
@@ -40,12 +37,24 @@ def _norm(v, digits: int):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
+def _split(row):
+    exact = tuple("<float>" if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
 def normalize(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+    """Rows as a multiset; floats rounded to ``digits`` places (for tests that expect exact values)."""
+    return Counter(tuple(round(v, digits) if isinstance(v, float) else v for v in (_norm(x) for x in r))
+                   for r in rows)
+
+
+def _close(a: float, b: float, rel: float) -> bool:
+    return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
 
 
 def spark_rows(df):
@@ -56,11 +65,19 @@ def duck_rows(con, sql: str):
     return con.execute(sql).fetchall()
 
 
-def diff(spark_result, duck_result, digits: int = 6, limit: int = 5) -> str:
-    a, b = normalize(spark_result, digits), normalize(duck_result, digits)
-    if a == b:
+def diff(spark_result, duck_result, rel: float = 1e-9, limit: int = 5, digits: int | None = None) -> str:
+    """Empty when both results hold the same rows; floats match within a relative tolerance."""
+    groups: dict = {}
+    for side, rows in ((0, spark_result), (1, duck_result)):
+        for r in rows:
+            exact, floats = _split(tuple(_norm(v) for v in r))
+            groups.setdefault(exact, ([], []))[side].append(floats)
+    only_a, only_b = [], []
+    for exact, (a, b) in groups.items():
+        a.sort(), b.sort()
+        if len(a) != len(b) or not all(_close(x, y, rel) for fa, fb in zip(a, b) for x, y in zip(fa, fb)):
+            only_a.append((exact, a[:2])), only_b.append((exact, b[:2]))
+    if not only_a:
         return ""
-    only_a = list((a - b).elements())[:limit]
-    only_b = list((b - a).elements())[:limit]
-    return (f"spark rows {sum(a.values())}, duckdb rows {sum(b.values())}\n"
-            f"only in spark: {only_a}\nonly in duckdb: {only_b}")
+    return (f"spark rows {len(spark_result)}, duckdb rows {len(duck_result)}\n"
+            f"only in spark: {only_a[:limit]}\nonly in duckdb: {only_b[:limit]}")

@@ -13,7 +13,7 @@ SLOW = {"incremental_sales_load", "customer_scd2_merge", "stream_daily_revenue"}
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_statement_small(spark, sf0001, name):
     con = duckdb_connection(sf0001)
-    result = diff(spark_rows(getattr(jobs, name)(spark, sf0001)), duck_rows(con, STATEMENTS[name]), digits=5)
+    result = diff(spark_rows(getattr(jobs, name)(spark, sf0001)), duck_rows(con, STATEMENTS[name]))
     assert not result, result
 
 
@@ -21,7 +21,7 @@ def test_job_matches_statement_small(spark, sf0001, name):
 def test_job_matches_statement_on_odd_rows(spark, odd_dir, name):
     """The odd tables carry NULLs, repeated rows and repeated keys."""
     con = duckdb_connection(odd_dir)
-    result = diff(spark_rows(getattr(jobs, name)(spark, odd_dir)), duck_rows(con, STATEMENTS[name]), digits=5)
+    result = diff(spark_rows(getattr(jobs, name)(spark, odd_dir)), duck_rows(con, STATEMENTS[name]))
     assert not result, result
 
 
