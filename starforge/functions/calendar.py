@@ -61,9 +61,10 @@ def month_index(d: str | Column) -> Column:
 
 def month_offset(month: str | Column, base: str | Column) -> Column:
     """Whole months from 'YYYY-MM' label ``base`` to 'YYYY-MM' label ``month``."""
-    m = F.to_date(_col(month), "yyyy-MM")
-    b = F.to_date(_col(base), "yyyy-MM")
-    return ((F.year(m) - F.year(b)) * 12 + (F.month(m) - F.month(b))).cast("int")
+    m, b = _col(month), _col(base)
+    years = F.substring(m, 1, 4).cast("int") - F.substring(b, 1, 4).cast("int")
+    months = F.substring(m, 6, 2).cast("int") - F.substring(b, 6, 2).cast("int")
+    return (years * 12 + months).cast("int")
 
 
 def add_months_literal(d: dt.date, months: int) -> dt.date:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.calendar import year_month
-from starforge.functions.numeric import count_percent
+from starforge.functions.calendar import month_offset, year_month
+from starforge.functions.numeric import approx_distinct, count_percent
 from starforge.operators.dimensional import bounded_broadcast
 
 
@@ -37,11 +37,7 @@ def cohort_retention(sales: DataFrame, dates: DataFrame, calendar_rows: int) ->
               .agg(F.collect_set("year_month").alias("months")))
     cells = (months.select(F.array_min("months").alias("cohort_month"),
                            F.explode("months").alias("activity_month"))
-             .withColumn("months_since_first",
-                         ((F.substring("activity_month", 1, 4).cast("int")
-                           - F.substring("cohort_month", 1, 4).cast("int")) * 12
-                          + F.substring("activity_month", 6, 2).cast("int")
-                          - F.substring("cohort_month", 6, 2).cast("int")).cast("int"))
+             .withColumn("months_since_first", month_offset("activity_month", "cohort_month"))
              .groupBy("cohort_month", "months_since_first")
              .agg(F.count(F.lit(1)).alias("active_customers")))
     by_cohort = Window.partitionBy("cohort_month")
@@ -52,7 +48,7 @@ def cohort_retention(sales: DataFrame, dates: DataFrame, calendar_rows: int) ->
                        F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers")))
                        .over(by_cohort))
            .withColumn("retention_rate", count_percent("active_customers", "cohort_size"))
-           .withColumn("rolling_avg_retention", F.avg("retention_rate").over(rolling).cast("double")))
+           .withColumn("rolling_avg_retention", F.avg(F.col("retention_rate").cast("double")).over(rolling)))
     return (out.select("cohort_month", F.col("cohort_size").cast("bigint"), "months_since_first",
                        F.col("active_customers").cast("bigint"), "retention_rate",
                        "rolling_avg_retention")
@@ -69,9 +65,9 @@ def monthly_active_customers(stg_sales: DataFrame) -> DataFrame:
                 F.sum("net_value").alias("net_value")))
 
 
-def approx_monthly_active_customers(stg_sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct customers and orders per order month."""
+def approx_monthly_active_customers(stg_sales: DataFrame) -> DataFrame:
+    """HLL-sketch estimates of distinct customers and orders per order month."""
     return (stg_sales.withColumn("year_month", year_month("order_date"))
             .groupBy("year_month").agg(
-                F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"),
-                F.approx_count_distinct("sales_order_id", rsd).cast("double").alias("approx_orders")))
+                approx_distinct("customer_id").alias("approx_customers"),
+                approx_distinct("sales_order_id").alias("approx_orders")))
