@@ -53,23 +53,9 @@ def is_business_day(d: str | Column) -> Column:
     return ~F.dayofweek(_col(d)).isin(1, 7)
 
 
-def month_index(d: str | Column) -> Column:
-    """Months since year 0: consecutive months differ by exactly 1."""
-    d = _col(d)
-    return F.year(d) * 12 + F.month(d)
-
-
 def month_offset(month: str | Column, base: str | Column) -> Column:
     """Whole months from 'YYYY-MM' label ``base`` to 'YYYY-MM' label ``month``."""
     m, b = _col(month), _col(base)
     years = F.substring(m, 1, 4).cast("int") - F.substring(b, 1, 4).cast("int")
     months = F.substring(m, 6, 2).cast("int") - F.substring(b, 6, 2).cast("int")
     return (years * 12 + months).cast("int")
-
-
-def add_months_literal(d: dt.date, months: int) -> dt.date:
-    """Calendar arithmetic on the driver for parameters (clamps to the month's last day)."""
-    y, m = divmod(d.year * 12 + d.month - 1 + months, 12)
-    m += 1
-    nxt = dt.date(y + (m == 12), m % 12 + 1, 1)
-    return dt.date(y, m, min(d.day, (nxt - dt.timedelta(days=1)).day))

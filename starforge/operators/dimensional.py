@@ -126,9 +126,12 @@ def first_per_key(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(best).select(key, *[F.col(f"__best.{c}").alias(c) for c in others])
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+def current_versions(dim: DataFrame, flag: str = "is_current") -> DataFrame:
+    """Rows of a type 2 dimension that are the current version."""
+    return dim.where(F.col(flag))
+
+
+def snapshot_at(df: DataFrame, day, column: str = "snapshot_date") -> DataFrame:
+    """Rows of a periodic snapshot taken on exactly ``day`` (prunes a partitioned table)."""
+    return df.where(F.col(column) == F.lit(day))
+

@@ -13,21 +13,17 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.functions import measures
 from starforge.functions.calendar import year_month
 from starforge.functions.decode import stock_movement_class
 from starforge.functions.keys import surrogate_key
 from starforge.operators.conform import trailing_months
-from starforge.operators.dimensional import bounded_broadcast
+from starforge.operators.dimensional import bounded_broadcast, snapshot_at
 from starforge.operators.ranking import cumulative_share_desc, percent_rank_desc
 
 POSITION = ["material_id", "plant", "storage_location"]
 DEFAULT_AS_OF = dt.date(2026, 8, 1)
 
-# Service-level factor (95%) and lead time (in the demand's time unit) of the reorder policy.
-SAFETY_Z = 1.65
-LEAD_TIME = 2
-
-
 def signed_movements(mseg: DataFrame, up_to: dt.date | None = None) -> DataFrame:
     """Counted movement lines with signed quantity and value, deduplicated on the whole row."""
     m = mseg.where(F.col("shkzg").isin("S", "H"))
@@ -178,27 +174,22 @@ def inventory_policy(inventory: DataFrame, products: DataFrame, demand: DataFram
     avg_monthly_qty (m) and stddev_monthly_qty (s). The ABC percentile is a
     global rank computed in value buckets rather than in one partition.
     """
-    stock = (inventory.where(F.col("snapshot_date") == F.lit(as_of))
+    stock = (snapshot_at(inventory, as_of)
              .select("product_key", "plant", "quantity_on_hand", "stock_value", "last_movement_date"))
     prod = products.select("product_key", "material_id", "material_type_desc", "product_category")
     dm = demand.select("material_id", F.col("total_qty_sold_12m").alias("n"),
                        F.col("avg_monthly_qty").alias("m"), F.col("stddev_monthly_qty").alias("s"))
     rows = stock.join(prod, "product_key").join(dm, "material_id", "left")
-    h, n, m, s = F.col("quantity_on_hand"), F.col("n"), F.col("m"), F.col("s")
-    safety_term = F.lit(SAFETY_Z) * s * F.sqrt(F.lit(float(LEAD_TIME)))
     rows = rows.select(
         "material_id", "material_type_desc", "product_category", "plant", "quantity_on_hand",
         "stock_value",
-        F.datediff(F.lit(as_of), F.col("last_movement_date")).alias("days_since_movement"),
-        F.coalesce(m, F.lit(0.0)).alias("avg_monthly_demand"),
-        F.coalesce(s, F.lit(0.0)).alias("demand_variability"),
-        F.when((h > 0) & (n > 0), F.round(n / h, 2)).otherwise(F.lit(0))
-        .cast("decimal(20,2)").alias("inventory_turnover"),
-        F.when(m > 0, F.round(F.lit(30.0) * h.cast("double") / m, 0)).otherwise(F.lit(999))
-        .cast("bigint").alias("days_of_supply"),
-        F.when(s > 0, F.round(safety_term, 0)).otherwise(F.lit(0)).cast("bigint").alias("safety_stock"),
-        F.when(m > 0, F.round(m / 2 + safety_term, 0)).otherwise(F.lit(0))
-        .cast("bigint").alias("reorder_point"),
+        measures.days_since("last_movement_date", as_of).alias("days_since_movement"),
+        measures.default_zero("m").alias("avg_monthly_demand"),
+        measures.default_zero("s").alias("demand_variability"),
+        measures.inventory_turnover("n", "quantity_on_hand").alias("inventory_turnover"),
+        measures.days_of_supply("quantity_on_hand", "m").alias("days_of_supply"),
+        measures.safety_stock("s").alias("safety_stock"),
+        measures.reorder_point("m", "s").alias("reorder_point"),
     ).withColumn("stock_movement_class", stock_movement_class("days_since_movement"))
     ranked = percent_rank_desc(rows, "stock_value", "value_percentile")
     out = (ranked.withColumn("abc_class", abc_class(F.col("value_percentile")))
@@ -218,7 +209,7 @@ def stock_value_pareto(inventory: DataFrame) -> DataFrame:
 
 def dead_stock_report(inventory: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Positions with stock on hand that have not moved for more than a year."""
-    days = F.datediff(F.lit(as_of), F.col("last_movement_date"))
+    days = measures.days_since("last_movement_date", as_of)
     return (inventory.where((F.col("quantity_on_hand") > 0) & (days > 365))
             .select(*POSITION, "quantity_on_hand", "stock_value", days.alias("days_since_movement")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import calendar as cal
+from starforge.functions import measures
 from starforge.functions.decode import (
     customer_segment, hierarchy_levels, material_type_desc, sales_region, sourcing_region,
     vendor_segment, weight_category,
@@ -57,7 +58,7 @@ def dim_product(stg_materials: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Dat
         line.alias("product_line"),
         weight_category("net_weight").alias("weight_category"),
         "created_date", "last_changed_date",
-        F.datediff(F.lit(as_of), F.col("created_date")).alias("days_since_creation"),
+        measures.days_since("created_date", as_of).alias("days_since_creation"),
         "_loaded_at",
     )
 
@@ -113,17 +114,12 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date
 
 
 def _sales_measures() -> list[F.Column]:
-    status = F.col("processing_status")
-    nv = F.col("net_value")
-    zero = F.lit(0).cast("decimal(15,2)")
     return [
-        F.col("order_quantity"), nv,
-        # Binary floating point, as the column type says; NULL for a zero or NULL quantity.
-        F.try_divide(nv.cast("double"), F.col("order_quantity").cast("double")).alias("unit_price"),
+        F.col("order_quantity"), F.col("net_value"),
+        measures.unit_price("net_value", "order_quantity").alias("unit_price"),
         F.col("currency"),
-        F.when(status == "completed", nv).otherwise(zero).cast("decimal(15,2)").alias("fulfilled_value"),
-        F.when(status.isin("not_processed", "partially_processed"), nv).otherwise(zero)
-        .cast("decimal(15,2)").alias("open_order_value"),
+        measures.fulfilled_value("processing_status", "net_value").alias("fulfilled_value"),
+        measures.open_order_value("processing_status", "net_value").alias("open_order_value"),
         F.col("_loaded_at"),
     ]
 
@@ -175,7 +171,7 @@ def fct_purchase_orders(stg_purchase_orders: DataFrame, vendors: DataFrame, prod
         "vendor_key", "product_key", "order_date_key", "po_number", "po_item", "document_type",
         "purchasing_org", "purchasing_group", "plant", "storage_location", "po_status",
         "order_quantity", "net_price", "net_value", "currency", "delivery_date", "order_date",
-        F.datediff(F.col("delivery_date"), F.col("order_date")).alias("planned_lead_time_days"),
+        measures.lead_time_days("delivery_date", "order_date").alias("planned_lead_time_days"),
         "_loaded_at",
     )
 

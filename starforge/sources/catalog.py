@@ -102,3 +102,10 @@ class Warehouse:
 
     def has_table(self, name: str, schema: str | None = None) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name, schema))
+
+
+def model_scan(spark: SparkSession, name: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """A model built earlier: a session staging view of that name, else a stored mart."""
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    return (warehouse or Warehouse(spark)).table(name)
