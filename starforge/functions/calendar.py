@@ -59,3 +59,8 @@ def month_offset(month: str | Column, base: str | Column) -> Column:
     years = F.substring(m, 1, 4).cast("int") - F.substring(b, 1, 4).cast("int")
     months = F.substring(m, 6, 2).cast("int") - F.substring(b, 6, 2).cast("int")
     return (years * 12 + months).cast("int")
+
+
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from starforge.functions.decode import purchase_status, sales_status
 from starforge.operators.conform import (
-    cast_rename, drop_flagged, exclude_codes, keep_blank, text, typed_columns,
+    audit_stamp, cast_rename, drop_flagged, exclude_codes, keep_blank, text, typed_columns,
 )
 from starforge.operators.dimensional import header_item_join
 
-DEFAULT_LOAD_TIME = dt.datetime(2026, 8, 1, 0, 0, 0)
+DEFAULT_LOAD_TIME = dt.datetime(2026, 8, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 CUSTOMER_COLUMNS = [
     ("kunnr", "customer_id", text(10)),
@@ -116,26 +116,19 @@ PURCHASE_ITEM_MEASURES = [
 ]
 
 
-def _stamp(load_time: dt.datetime) -> F.Column:
-    return F.lit(load_time).cast("timestamp").alias("_loaded_at")
-
-
 def stg_customers(kna1: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Typed customers that are not blocked (a NULL blocked flag drops the row too)."""
-    return cast_rename(drop_flagged(kna1, "loevm"), CUSTOMER_COLUMNS).withColumn(
-        "_loaded_at", F.lit(load_time).cast("timestamp"))
+    return audit_stamp(cast_rename(drop_flagged(kna1, "loevm"), CUSTOMER_COLUMNS), load_time)
 
 
 def stg_materials(mara: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Typed materials not flagged for deletion."""
-    return cast_rename(drop_flagged(mara, "lvorm"), MATERIAL_COLUMNS).withColumn(
-        "_loaded_at", F.lit(load_time).cast("timestamp"))
+    return audit_stamp(cast_rename(drop_flagged(mara, "lvorm"), MATERIAL_COLUMNS), load_time)
 
 
 def stg_vendors(lfa1: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Typed vendors that are not blocked; posting-blocked vendors stay."""
-    return cast_rename(drop_flagged(lfa1, "loevm"), VENDOR_COLUMNS).withColumn(
-        "_loaded_at", F.lit(load_time).cast("timestamp"))
+    return audit_stamp(cast_rename(drop_flagged(lfa1, "loevm"), VENDOR_COLUMNS), load_time)
 
 
 def sales_line_columns(load_col: F.Column) -> list[F.Column]:
@@ -161,5 +154,6 @@ def stg_purchase_orders(ekko: DataFrame, ekpo: DataFrame,
             + typed_columns(PURCHASE_HEADER_ATTRS, "h") + typed_columns(PURCHASE_ITEM_MATERIAL, "i")
             + typed_columns(PURCHASE_DATES_H, "h") + typed_columns(PURCHASE_DATES_I, "i")
             + typed_columns(PURCHASE_ITEM_MEASURES, "i")
-            + [purchase_status(F.col("h.statu")).alias("po_status"), _stamp(load_time)])
+            + [purchase_status(F.col("h.statu")).alias("po_status"),
+               F.lit(load_time).cast("timestamp").alias("_loaded_at")])
     return header_item_join(headers, ekpo, "ebeln").select(*cols)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.functions.calendar import utc_date
 from starforge.operators import keyed_tables as kt
 from starforge.plans import incremental
 from starforge.sources.catalog import checkpoint_root
@@ -24,7 +25,7 @@ def load_quality_stream(spark: SparkSession, items: DataFrame, table_path: str,
     """Per load day (UTC date of the load time), count received item rows and their defects."""
     checkpoint_root(spark)
     q, v = F.col("kwmeng"), F.col("netwr")
-    counts = items.groupBy(F.to_date("_loaded_at").alias("load_day")).agg(
+    counts = items.groupBy(utc_date("_loaded_at").alias("load_day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("matnr").isNull()).alias("null_material"),
         F.count_if(q.isNull()).alias("null_quantity"),
