@@ -161,3 +161,18 @@ def test_anomaly_with_zero_deviation_flags_any_change(spark):
     out = daily_count_anomalies(spark, daily, "day", start, start + dt.timedelta(days=39), 28, 3.0,
                                 first_day=start + dt.timedelta(days=28)).collect()
     assert [r.day for r in out][0] == start + dt.timedelta(days=35)
+
+
+def test_row_and_month_lookbacks_differ_across_a_gap(spark):
+    from starforge.operators import timeseries as ts
+    # One series with March missing: row look-backs step over the gap, month look-backs do not.
+    rows = [("S", 2024, 1, Decimal("10.00")), ("S", 2024, 2, Decimal("20.00")), ("S", 2024, 4, Decimal("40.00"))]
+    df = spark.createDataFrame(rows, "k string, y int, m int, v decimal(25,2)").withColumn("mi", F.col("y") * 12 + F.col("m"))
+    out = {r.m: r for r in df.select(
+        "m", ts.prior_rows("v", ["k"], ["y", "m"], 1).alias("prev_row"),
+        ts.prior_months("v", ["k"], "mi", 1).alias("prev_month"),
+        ts.rows_mean("v", ["k"], ["y", "m"], 2).alias("mean_rows"),
+        ts.months_mean("v", ["k"], "mi", 2).alias("mean_months")).collect()}
+    assert out[4].prev_row == Decimal("20.00") and out[4].prev_month is None
+    assert out[4].mean_rows == 30.0 and out[4].mean_months == 40.0
+    assert out[2].prev_month == Decimal("10.00")
