@@ -346,17 +346,21 @@ def row_count_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split the sales fact into a clean table and a quarantine table with reasons."""
+    """Split the sales fact into a clean table and a quarantine table with reasons.
+
+    One write, partitioned by status, produces both: every row lands in exactly
+    one partition, and the clean and quarantine tables are registered on them.
+    """
     b = _marts(spark, source_dir)
     wh = b.warehouse
-    checked = quality_checks.sales_line_reasons(b.mart("fct_sales"))
-    checked = wh.materialize_table(checked, "fct_sales_checked", schema=wh.base + "_quality")
-    clean = checked.where(F.size("reasons") == 0).drop("reasons")
-    wh.materialize_table(clean, "fct_sales_clean", schema=wh.base + "_quality")
-    quarantined = checked.where(F.size("reasons") > 0)
-    stored = wh.materialize_table(quarantined, "fct_sales_quarantine", schema=wh.base + "_quality")
-    return stored.select("sales_key", "sales_order_id", "line_item", "reasons")
-
+    schema = wh.base + "_quality"
+    checked = quality_checks.sales_line_reasons(b.mart("fct_sales")).withColumn(
+        "status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined")))
+    wh.materialize_table(checked, "fct_sales_checked", schema=schema, partition_by=["status"])
+    wh.register_partition("fct_sales_clean", "fct_sales_checked", "status=clean", schema=schema)
+    quarantined = wh.register_partition("fct_sales_quarantine", "fct_sales_checked", "status=quarantined",
+                                        schema=schema)
+    return quarantined.select("sales_key", "sales_order_id", "line_item", "reasons")
 
 
 # -- incremental loads -----------------------------------------------------------------------

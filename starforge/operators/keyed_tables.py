@@ -93,8 +93,8 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructT
 
     ``bucket_cols`` must be a subset of ``key_cols`` so that a key lives in one
     bucket. Keys compare NULL-safely. Only the buckets the updates touch are read
-    and rewritten; the merged rows are checkpointed first, because they are
-    written over the files they were read from.
+    and rewritten; dynamic partition overwrite stages the new files and swaps
+    the buckets in at job commit, so the job may read what it replaces.
     """
     updates = updates.select(*schema.fieldNames())
     touched = touched_buckets(updates, bucket_cols, buckets)
@@ -103,8 +103,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, schema: T.StructT
     old = read_buckets(spark, path, schema, touched)
     keys = updates.select(*key_cols)
     kept = old.join(keys, null_safe_keys(old, keys, key_cols), "left_anti")
-    merged = kept.unionByName(updates).checkpoint(eager=True)
-    write_buckets(merged, path, bucket_cols, buckets)
+    write_buckets(kept.unionByName(updates), path, bucket_cols, buckets)
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType,
@@ -116,6 +115,6 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, schema: T.S
         return
     key_schema = T.StructType([schema[c] for c in key_cols])
     stored = read_buckets(spark, path, key_schema, touched)
-    new = rows.join(stored, list(key_cols), "left_anti").checkpoint(eager=True)
+    new = rows.join(stored, list(key_cols), "left_anti")
     (new.withColumn(BUCKET, bucket_of(key_cols, buckets)).repartition(BUCKET)
      .write.partitionBy(BUCKET).mode("append").parquet(path))

@@ -94,11 +94,11 @@ def merge_sales_batch(spark: SparkSession, vbak_batch: DataFrame, vbap_batch: Da
         *item_schema.fieldNames())
     items = latest_per_key(old_items.unionByName(vbap_batch.select(*item_schema.fieldNames())),
                            ["vbeln", "posnr"], "_loaded_at")
-    # Cut the lineage before rewriting the buckets these rows were read from.
-    headers = headers.checkpoint(eager=True)
-    lines = derive_lines(items, headers).checkpoint(eager=True)
+    # Dynamic partition overwrite stages the new buckets and swaps them in at job commit, so a
+    # job may read the buckets it replaces. The lines then read the merged headers afresh.
     kt.write_buckets(headers, paths.headers, ["vbeln"], buckets)
-    kt.write_buckets(lines, paths.lines, ["vbeln"], buckets)
+    merged_headers = kt.read_buckets(spark, paths.headers, header_schema, touched)
+    kt.write_buckets(derive_lines(items, merged_headers), paths.lines, ["vbeln"], buckets)
 
 
 def load_sales_increment(spark: SparkSession, vbak: DataFrame, vbap: DataFrame, paths: SalesLoadPaths,
@@ -196,10 +196,9 @@ def merge_customer_batch(spark: SparkSession, kna1_batch: DataFrame, paths: Cust
     old = kt.read_buckets(spark, paths.history, HISTORY_SCHEMA, touched)
     # Per customer and day only the latest load counts; ties resolve repeatably.
     history = latest_per_key(old.unionByName(rows), ["customer_id", "erdat"], "_loaded_at")
-    history = history.checkpoint(eager=True)
-    dim = versions_from_history(history).checkpoint(eager=True)
     kt.write_buckets(history, paths.history, ["customer_id"], buckets)
-    kt.write_buckets(dim, paths.dimension, ["customer_id"], buckets)
+    merged = kt.read_buckets(spark, paths.history, HISTORY_SCHEMA, touched)
+    kt.write_buckets(versions_from_history(merged), paths.dimension, ["customer_id"], buckets)
 
 
 def load_customer_increment(spark: SparkSession, kna1: DataFrame, paths: CustomerHistoryPaths,

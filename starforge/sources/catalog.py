@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -91,6 +92,21 @@ class Warehouse:
             writer.option("path", path).mode("overwrite").saveAsTable(f"{schema}.{name}")
         return self.table(name, schema)
 
+    def register_partition(self, name: str, table: str, partition: str,
+                           schema: str | None = None) -> DataFrame:
+        """Register one partition folder of a stored table (e.g. ``status=clean``) as a table."""
+        schema = schema or self.analytics_schema
+        path = f"{self.table_path(table, schema)}/{partition}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
+        try:
+            self.spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+        except AnalysisException:
+            # No rows went to this partition: register an empty table of the same columns.
+            cols = self.table(table, schema).drop(partition.split("=")[0])
+            self.spark.createDataFrame([], cols.schema).write.mode("overwrite").parquet(path)
+            self.spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+        return self.spark.table(f"{schema}.{name}")
+
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """Read a stored mart (registered in this session, else straight from its folder)."""
         schema = schema or self.analytics_schema

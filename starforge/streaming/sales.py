@@ -138,10 +138,12 @@ def daily_revenue_stream(spark: SparkSession, headers: DataFrame, items: DataFra
     checkpoint_root(spark)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        b = batch.checkpoint(eager=True)
-        merge_revenue_batch(s, b.where("kind = 'h'").select("header.*"),
-                            b.where("kind = 'i'").select("item.*"), paths, buckets)
+        b = batch.persist()
+        try:
+            merge_revenue_batch(batch.sparkSession, b.where("kind = 'h'").select("header.*"),
+                                b.where("kind = 'i'").select("item.*"), paths, buckets)
+        finally:
+            b.unpersist()
 
     writer = (tagged_sales_stream(headers, items).writeStream.foreachBatch(fold)
               .option("checkpointLocation", checkpoint_location))

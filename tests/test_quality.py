@@ -59,3 +59,11 @@ def test_row_count_anomaly_fills_empty_days(spark):
         spark, df, start, start + dt.timedelta(days=59)).collect()}
     assert got[start + dt.timedelta(days=45)] == 0  # a day without lines counts as 0
     assert got[start + dt.timedelta(days=50)] == 23
+
+
+def test_clean_and_quarantine_tables_partition_the_fact(spark, sf0001):
+    from starforge import jobs
+    quarantined = jobs.validate_sales_lines(spark, sf0001).count()
+    clean = spark.table("erp_quality.fct_sales_clean")
+    assert "reasons" not in clean.columns or clean.where("size(reasons) > 0").count() == 0
+    assert quarantined + clean.count() == jobs.fct_sales(spark, sf0001).count()
