@@ -70,7 +70,7 @@ def stg_purchase_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild all marts from the raw extracts and report the rows of each model."""
     built = build_marts(spark, source_dir, Warehouse(spark), SETTINGS)
-    return build_report(spark, built)
+    return build_report(spark, built, source_dir)
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:

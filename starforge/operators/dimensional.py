@@ -27,6 +27,17 @@ def header_item_join(header: DataFrame, items: DataFrame, key: str) -> DataFrame
     return header.alias("h").join(items.alias("i"), F.col(f"h.{key}") == F.col(f"i.{key}"), "inner")
 
 
+def pair_count(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Rows an inner equi-join on ``key`` would produce, without producing them.
+
+    The sum over keys of left rows x right rows: two per-key counts (combined
+    map-side, reading only the key column) and a join of the counts.
+    """
+    lc = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__l"))
+    rc = right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__r"))
+    return lc.join(rc, key).agg(F.coalesce(F.sum(F.col("__l") * F.col("__r")), F.lit(0)).alias("row_count"))
+
+
 def bounded_broadcast(dim: DataFrame, row_bound: int) -> DataFrame:
     """Broadcast ``dim`` only if the caller's proven row bound is small enough."""
     if row_bound <= MAX_BOUNDED_BROADCAST_ROWS:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.operators.conform import drop_flagged, exclude_codes, keep_blank
+from starforge.operators.dimensional import pair_count
 from starforge.plans import marts, staging
 from starforge.sources.catalog import Warehouse
 from starforge.sources.raw import WAREHOUSE_SOURCES, source_scan
@@ -85,21 +87,44 @@ def build_marts(spark: SparkSession, source_dir: str, wh: Warehouse,
     return BuiltWarehouse(wh, settings, stg)
 
 
-def build_report(spark: SparkSession, built: BuiltWarehouse) -> DataFrame:
-    """(model, layer, row_count) for the eleven models, in one job over all of them."""
-    parts = [built.staging[n].select(F.lit(n).alias("model"), F.lit("staging").alias("layer"))
-             for n in STAGING_MODELS]
-    parts += [built.mart(n).select(F.lit(n).alias("model"), F.lit("marts").alias("layer"))
-              for n in MART_MODELS]
-    union = parts[0]
+def staged_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(model, row_count) of the five staging models, from the raw extracts.
+
+    Master-data models are filtered counts. The two document models are counted
+    as header rows x item rows per document number, so the header-item join is
+    never expanded just to be counted.
+    """
+    raw = {n: source_scan(spark, source_dir, n) for n in WAREHOUSE_SOURCES}
+    parts = [
+        drop_flagged(raw["kna1"], "loevm").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit("stg_customers").alias("model"), "row_count"),
+        drop_flagged(raw["mara"], "lvorm").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit("stg_materials").alias("model"), "row_count"),
+        drop_flagged(raw["lfa1"], "loevm").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit("stg_vendors").alias("model"), "row_count"),
+        pair_count(exclude_codes(raw["vbak"], "auart", staging.NON_SALES_ORDER_TYPES), raw["vbap"], "vbeln")
+        .select(F.lit("stg_sales").alias("model"), "row_count"),
+        pair_count(keep_blank(raw["ekko"], "loekz"), raw["ekpo"], "ebeln")
+        .select(F.lit("stg_purchase_orders").alias("model"), "row_count"),
+    ]
+    out = parts[0]
     for p in parts[1:]:
-        union = union.unionByName(p)
-    counts = union.groupBy("model", "layer").agg(F.count(F.lit(1)).alias("row_count"))
-    # Models with no rows still get a line.
+        out = out.unionByName(p)
+    return out
+
+
+def build_report(spark: SparkSession, built: BuiltWarehouse, source_dir: str) -> DataFrame:
+    """(model, layer, row_count) for the eleven models, in one job over all of them."""
+    marts_counts = None
+    for n in MART_MODELS:
+        c = built.mart(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("model"), "row_count")
+        marts_counts = c if marts_counts is None else marts_counts.unionByName(c)
+    counts = staged_row_counts(spark, source_dir).unionByName(marts_counts)
+    # Every model gets a line, with its layer.
     names = spark.createDataFrame(
         [(n, "staging") for n in STAGING_MODELS] + [(n, "marts") for n in MART_MODELS],
         T.StructType([T.StructField("model", T.StringType()), T.StructField("layer", T.StringType())]))
-    return (names.join(counts, ["model", "layer"], "left")
+    return (names.join(F.broadcast(counts), "model", "left")
             .select("model", "layer", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 

@@ -176,3 +176,14 @@ def test_row_and_month_lookbacks_differ_across_a_gap(spark):
     assert out[4].prev_row == Decimal("20.00") and out[4].prev_month is None
     assert out[4].mean_rows == 30.0 and out[4].mean_months == 40.0
     assert out[2].prev_month == Decimal("10.00")
+
+
+def test_pair_count_equals_join_count(spark):
+    from starforge.operators.dimensional import pair_count
+    rnd = random.Random(5)
+    # One hot key holds a third of the right side; NULL keys never join.
+    left = [(rnd.choice(["H", "a", "b", None]),) for _ in range(300)]
+    right = [("H",) if i % 3 == 0 else (rnd.choice(["a", "c", None]),) for i in range(900)]
+    ldf = spark.createDataFrame(left, "k string")
+    rdf = spark.createDataFrame(right, "k string")
+    assert pair_count(ldf, rdf, "k").first().row_count == ldf.join(rdf, "k").count()
