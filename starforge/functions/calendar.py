@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,10 +10,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_date_literal(d: dt.date | str) -> Column:
-    return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
-
-
 def year_month(d: str | Column) -> Column:
     """'YYYY-MM' label of a date."""
     return F.date_format(_col(d), "yyyy-MM")

@@ -36,7 +36,7 @@ def latest_sales_headers(vbak: DataFrame) -> DataFrame:
 def duplicate_extract_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and distinct document keys of every extract.
 
-    ``distinct()`` treats NULL as equal to NULL, as a whole-row comparison must.
+    Grouping treats NULL as equal to NULL, as a whole-row comparison must.
     """
     parts = []
     for name, df in raw.items():

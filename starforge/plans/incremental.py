@@ -140,7 +140,6 @@ HISTORY_SCHEMA = T.StructType(
     [T.StructField("customer_id", T.StringType()), T.StructField("erdat", T.DateType())]
     + [T.StructField(c, T.StringType()) for c in TRACKED]
     + [T.StructField("_loaded_at", T.TimestampType())])
-DIM_COLUMNS = ["customer_id", "version_number", "valid_from", "valid_to", "is_current", *TRACKED]
 
 
 @dataclass(frozen=True)

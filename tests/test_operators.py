@@ -187,3 +187,12 @@ def test_pair_count_equals_join_count(spark):
     ldf = spark.createDataFrame(left, "k string")
     rdf = spark.createDataFrame(right, "k string")
     assert pair_count(ldf, rdf, "k").first().row_count == ldf.join(rdf, "k").count()
+
+
+def test_model_scan_prefers_session_view_then_stored_mart(spark, tmp_path):
+    from starforge.sources.catalog import Warehouse, model_scan
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), base="scan")
+    wh.materialize_table(spark.createDataFrame([(1,)], "x int"), "some_mart")
+    wh.materialize_view(spark.createDataFrame([(2,), (3,)], "x int"), "some_view")
+    assert model_scan(spark, "some_view").count() == 2
+    assert model_scan(spark, "some_mart", wh).count() == 1
