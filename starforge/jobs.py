@@ -294,6 +294,10 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return extracts.source_freshness(_raw(spark, source_dir, ALL_SOURCES))
 
 
+def load_latency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.load_latency_report(_raw(spark, source_dir, ALL_SOURCES))
+
+
 # -- data checks -----------------------------------------------------------------------------
 
 def _check_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

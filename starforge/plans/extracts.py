@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.calendar import utc_date
 from starforge.operators.dimensional import latest_per_key
 from starforge.operators.quality import union_all
 from starforge.sources.raw import DOCUMENT_KEYS
@@ -62,3 +63,35 @@ def source_freshness(raw: Mapping[str, DataFrame]) -> DataFrame:
                F.max("_loaded_at").alias("max_loaded_at"))
         .select(F.lit(name).alias("source_table"), "row_count", "min_loaded_at", "max_loaded_at")
         for name, df in raw.items()])
+
+
+# Business date of each extract that carries one: when the record happened, as opposed to
+# when the loader wrote it.
+BUSINESS_DATES = {"kna1": "erdat", "mara": "laeda", "lfa1": "erdat", "vbak": "erdat", "ekko": "bedat",
+                  "mseg": "budat"}
+
+
+def load_latency_report(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """How long after its business date each row was loaded (UTC load day minus business date).
+
+    Per extract: rows, rows with a business date, rows loaded before it, on the
+    same day, within two days, and more than 7, 30 and 365 days late, with the
+    mean and greatest latency. An incremental load must look back at least as
+    far as the late rows reach.
+    """
+    parts = []
+    for name, day_col in BUSINESS_DATES.items():
+        lat = F.datediff(utc_date(F.col("_loaded_at")), F.col(day_col))
+        parts.append(raw[name].select(lat.alias("d")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("d").alias("dated_rows"),
+            F.count_if(F.col("d") < 0).alias("early_rows"),
+            F.count_if(F.col("d") == 0).alias("same_day_rows"),
+            F.count_if(F.col("d").between(1, 2)).alias("within_2_days_rows"),
+            F.count_if(F.col("d") > 7).alias("late_7_days_rows"),
+            F.count_if(F.col("d") > 30).alias("late_30_days_rows"),
+            F.count_if(F.col("d") > 365).alias("late_365_days_rows"),
+            F.avg(F.col("d").cast("double")).alias("mean_latency_days"),
+            F.max("d").alias("max_latency_days"),
+        ).select(F.lit(name).alias("source_table"), F.lit(day_col).alias("business_date_column"), "*"))
+    return union_all(parts)
