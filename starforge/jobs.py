@@ -192,13 +192,25 @@ def negative_lead_time_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- inventory -------------------------------------------------------------------------------
 
-def _inventory(spark: SparkSession, source_dir: str) -> tuple[DataFrame, object]:
-    """Write today's stock snapshot into the partitioned inventory mart (that day only)."""
+# Session setting naming the source folder and day of the stock snapshot written last.
+INVENTORY_BUILT_CONF = "starforge.inventory.builtFrom"
+
+
+def _inventory(spark: SparkSession, source_dir: str, rewrite: bool = False) -> tuple[DataFrame, object]:
+    """Today's stock snapshot from the partitioned inventory mart.
+
+    The day's partition is (re)written from the movements unless this session
+    already wrote it for the same source folder and day.
+    """
     b = _marts(spark, source_dir)
-    mseg = source_scan(spark, source_dir, "mseg")
-    snap = inventory.fct_inventory(mseg, b.mart("dim_product"), AS_OF)
-    stored = b.warehouse.materialize_table(snap, "fct_inventory", partition_by=["snapshot_date"],
-                                           replace_partitions=True)
+    marker = f"{source_dir}|{AS_OF.isoformat()}"
+    wh = b.warehouse
+    if rewrite or spark.conf.get(INVENTORY_BUILT_CONF, None) != marker or not wh.has_table("fct_inventory"):
+        mseg = source_scan(spark, source_dir, "mseg")
+        snap = inventory.fct_inventory(mseg, b.mart("dim_product"), AS_OF)
+        wh.materialize_table(snap, "fct_inventory", partition_by=["snapshot_date"], replace_partitions=True)
+        spark.conf.set(INVENTORY_BUILT_CONF, marker)
+    stored = wh.table("fct_inventory")
     return stored.where(F.col("snapshot_date") == F.lit(AS_OF)), b
 
 
@@ -208,7 +220,7 @@ INVENTORY_COLUMNS = ["product_key", "material_id", "plant", "storage_location",
 
 
 def fct_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    inv, _ = _inventory(spark, source_dir)
+    inv, _ = _inventory(spark, source_dir, rewrite=True)
     return inv.select(*INVENTORY_COLUMNS)
 
 

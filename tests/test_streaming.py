@@ -81,3 +81,36 @@ def test_load_quality_counts_every_received_row(spark, tmp_path):
     ss.load_quality_stream(spark, source_stream(spark, str(landing), "vbap"), table, ck, 2).awaitTermination()
     got = {r.load_day: tuple(r)[1:] for r in ss.load_quality(spark, table).collect()}
     assert got == {dt.date(2024, 6, 1): (2, 2, 0, 2, 0, 0, 2), dt.date(2024, 6, 2): (1, 0, 1, 0, 0, 1, 0)}
+
+
+def test_daily_revenue_stream_retracts_changed_and_returned_lines(spark, tmp_path):
+    landing, root, ck = tmp_path / "landing", str(tmp_path / "rev"), str(tmp_path / "ck")
+    paths = ss.DailyRevenuePaths(root)
+    t0 = dt.datetime(2024, 3, 1, 5)
+    day = dt.date(2024, 3, 1)
+    # Made-up sales documents: two orders on one day, then a changed item and a return.
+    h1 = [("0000000001", "OR", "1000", "10", "10", "C1", day, None, "A", t0),
+          ("0000000002", "OR", "1000", "10", "10", "C2", day, None, "C", t0)]
+    i1 = [("0000000001", "000010", "M1", "x", Decimal("1.000"), "EA", Decimal("10.00"), "EUR", "1000", None, t0),
+          ("0000000001", "000020", "M2", "x", Decimal("1.000"), "EA", Decimal("5.00"), "EUR", "1000", None, t0),
+          ("0000000002", "000010", "M1", "x", Decimal("1.000"), "EA", Decimal("7.00"), "USD", "1000", None, t0)]
+    t1 = t0 + dt.timedelta(days=20)
+    h2 = [("0000000002", "ZRE", "1000", "10", "10", "C2", day, None, "C", t1)]
+    i2 = [("0000000001", "000010", "M1", "x", Decimal("2.000"), "EA", Decimal("20.00"), "EUR", "1000", None, t1)]
+
+    def land(h, i):
+        spark.createDataFrame(h, RAW_SCHEMAS["vbak"]).write.mode("append").parquet(f"{landing}/vbak.parquet")
+        spark.createDataFrame(i, RAW_SCHEMAS["vbap"]).write.mode("append").parquet(f"{landing}/vbap.parquet")
+
+    def run():
+        ss.daily_revenue_stream(spark, source_stream(spark, str(landing), "vbak"),
+                                source_stream(spark, str(landing), "vbap"), paths, ck, 4).awaitTermination()
+        return {(r.order_date, r.currency): (r.lines, r.orders, r.net_value)
+                for r in ss.daily_revenue(spark, paths).collect()}
+
+    land(h1, i1)
+    assert run() == {(day, "EUR"): (2, 1, Decimal("15.00")), (day, "USD"): (1, 1, Decimal("7.00"))}
+    land(h2, i2)
+    # The changed item replaces its earlier value; the returned order leaves the totals.
+    assert run() == {(day, "EUR"): (2, 1, Decimal("25.00"))}
+    assert run() == {(day, "EUR"): (2, 1, Decimal("25.00"))}  # a restart with nothing new
