@@ -381,13 +381,19 @@ def validate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- incremental loads -----------------------------------------------------------------------
 
+def _buckets(spark: SparkSession) -> int:
+    """Hash buckets of keyed tables: one per shuffle partition, so a deployment sizes both
+    together (more partitions for more data means smaller buckets to rewrite)."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8)
+
+
 def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the sales extracts year by year of load time into a fresh keyed line table."""
     vbak, vbap = source_scan(spark, source_dir, "vbak"), source_scan(spark, source_dir, "vbap")
     paths = incremental.SalesLoadPaths(scratch_path(spark, "incremental_sales_load"))
     bounds = incremental.load_boundaries(vbak.select("_loaded_at").unionByName(vbap.select("_loaded_at")))
     for bound in bounds:
-        incremental.load_sales_increment(spark, vbak, vbap, paths, bound)
+        incremental.load_sales_increment(spark, vbak, vbap, paths, bound, _buckets(spark))
     return incremental.sales_lines(spark, paths)
 
 
@@ -396,7 +402,7 @@ def customer_scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     kna1 = source_scan(spark, source_dir, "kna1")
     paths = incremental.CustomerHistoryPaths(scratch_path(spark, "customer_scd2_merge"))
     for bound in incremental.load_boundaries(kna1):
-        incremental.load_customer_increment(spark, kna1, paths, bound)
+        incremental.load_customer_increment(spark, kna1, paths, bound, _buckets(spark))
     return incremental.customer_history(spark, paths)
 
 
@@ -407,7 +413,7 @@ def customer_scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_stock_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_stock_balance")
     q = movement_streams.stock_balance_stream(spark, source_stream(spark, source_dir, "mseg"),
-                                              f"{root}/balances", f"{root}/_checkpoint")
+                                              f"{root}/balances", f"{root}/_checkpoint", _buckets(spark))
     q.awaitTermination()
     return movement_streams.stock_balances(spark, f"{root}/balances")
 
@@ -415,7 +421,7 @@ def stream_stock_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_movement_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream_movement_dedup")
     q = movement_streams.movement_dedup_stream(spark, source_stream(spark, source_dir, "mseg"),
-                                               f"{root}/movements", f"{root}/_checkpoint")
+                                               f"{root}/movements", f"{root}/_checkpoint", _buckets(spark))
     q.awaitTermination()
     return movement_streams.deduplicated_movements(spark, f"{root}/movements")
 
@@ -433,6 +439,6 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = sales_streams.DailyRevenuePaths(root)
     q = sales_streams.daily_revenue_stream(spark, source_stream(spark, source_dir, "vbak"),
                                            source_stream(spark, source_dir, "vbap"), paths,
-                                           f"{root}/_checkpoint")
+                                           f"{root}/_checkpoint", _buckets(spark))
     q.awaitTermination()
     return sales_streams.daily_revenue(spark, paths)
