@@ -25,7 +25,7 @@ def test_job_matches_statement_on_odd_rows(spark, odd_dir, name):
     assert not result, result
 
 
-def test_contract_columns(spark, sf0001):
+def test_result_column_types(spark, sf0001):
     df = jobs.revenue_trend(spark, sf0001)
     types = dict(df.dtypes)
     assert types["gross_revenue"] == "decimal(25,2)"
