@@ -63,35 +63,28 @@ def fct_inventory(mseg: DataFrame, products: DataFrame, as_of: dt.date = DEFAULT
 def inventory_daily(mseg: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Daily balance per position for each day in [start, end] from its first movement on.
 
-    Balances carry over days without movement. Movements before ``start`` are
-    folded into one opening balance per position, so only the range's own days
-    are ever expanded; each position expands to at most (end - start + 1) rows.
+    Per position and movement day, one window gives the running balance and
+    the next movement day; the balance holds from its day until the day before
+    the next one. Each such interval, clipped to the range, expands to its
+    days, so days without movement carry the previous balance and only the
+    range's own days are produced. No join is needed, and a position's window
+    holds at most one row per posting day.
     """
-    mv = signed_movements(mseg, end)
-    daily = mv.groupBy(*POSITION, "budat").agg(F.sum("qty").alias("dq"), F.sum("value").alias("dv"))
-    opening = (daily.groupBy(*POSITION).agg(
-        F.min("budat").alias("first_day"),
-        F.sum(F.when(F.col("budat") < F.lit(start), F.col("dq"))).alias("open_q"),
-        F.sum(F.when(F.col("budat") < F.lit(start), F.col("dv"))).alias("open_v"),
-        F.max(F.when(F.col("budat") < F.lit(start), F.col("budat"))).alias("open_last")))
-    days = opening.select(
-        *POSITION, "open_q", "open_v", "open_last",
-        F.explode(F.sequence(F.greatest(F.col("first_day"), F.lit(start)), F.lit(end))).alias("snapshot_date"))
-    in_range = daily.where(F.col("budat") >= F.lit(start)).withColumnRenamed("budat", "snapshot_date")
-    null_safe = [days[c].eqNullSafe(in_range[c]) for c in POSITION]
-    cond = null_safe[0] & null_safe[1] & null_safe[2] & (days["snapshot_date"] == in_range["snapshot_date"])
-    j = days.join(in_range, cond, "left").select(
-        *[days[c] for c in POSITION], days["snapshot_date"], "open_q", "open_v", "open_last", "dq", "dv")
-    w = (Window.partitionBy(*POSITION).orderBy("snapshot_date")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    moved_day = F.when(F.col("dq").isNotNull(), F.col("snapshot_date"))
-    return j.select(
-        *POSITION, "snapshot_date",
-        (F.coalesce(F.col("open_q"), F.lit(0)) + F.coalesce(F.sum("dq").over(w), F.lit(0)))
-        .cast("decimal(15,3)").alias("quantity_on_hand"),
-        (F.coalesce(F.col("open_v"), F.lit(0)) + F.coalesce(F.sum("dv").over(w), F.lit(0)))
-        .cast("decimal(15,2)").alias("stock_value"),
-        F.coalesce(F.max(moved_day).over(w), F.col("open_last")).alias("last_movement_date"))
+    daily = (signed_movements(mseg, end)
+             .groupBy(*POSITION, "budat").agg(F.sum("qty").alias("dq"), F.sum("value").alias("dv")))
+    w = Window.partitionBy(*POSITION).orderBy("budat")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    held = daily.select(
+        *POSITION, "budat",
+        F.sum("dq").over(running).alias("qoh"), F.sum("dv").over(running).alias("val"),
+        F.coalesce(F.date_sub(F.lead("budat").over(w), 1), F.lit(end)).alias("held_to"))
+    first = F.greatest(F.col("budat"), F.lit(start))
+    last = F.least(F.col("held_to"), F.lit(end))
+    return (held.where(first <= last)
+            .select(*POSITION, F.explode(F.sequence(first, last)).alias("snapshot_date"),
+                    F.col("qoh").cast("decimal(15,3)").alias("quantity_on_hand"),
+                    F.col("val").cast("decimal(15,2)").alias("stock_value"),
+                    F.col("budat").alias("last_movement_date")))
 
 
 def monthly_stock_movements(mseg: DataFrame) -> DataFrame:
