@@ -79,6 +79,10 @@ class Warehouse:
         schema = schema or self.analytics_schema
         self._ensure_schema(schema)
         path = self.table_path(name, schema)
+        if partition_by:
+            # Gather each partition value's rows into few, evenly sized tasks (adaptive
+            # execution splits large values), so partitions get few files, not one per task.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
