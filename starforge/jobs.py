@@ -18,17 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import (
-    cohorts, extracts, inventory, marts, purchasing, quality_checks, revenue, sales_reports,
+    cohorts, extracts, incremental, inventory, marts, purchasing, quality_checks, revenue, sales_reports,
 )
 from starforge.plans.warehouse import BuildSettings, build_marts, build_report, ensure_marts, stage_all
-from starforge.plans import incremental
-from starforge.streaming import movements as movement_streams
-from starforge.streaming import sales as sales_streams
 from starforge.sources.catalog import Warehouse, scratch_path
 from starforge.sources.raw import ALL_SOURCES, WAREHOUSE_SOURCES, source_scan, source_stream
+from starforge.streaming import movements as movement_streams
+from starforge.streaming import sales as sales_streams
 
 SETTINGS = BuildSettings()
 AS_OF = SETTINGS.as_of
+# Days of the daily stock balance report, both inclusive.
+DAILY_BALANCE_RANGE = (dt.date(2026, 7, 1), dt.date(2026, 7, 31))
 
 
 def _raw(spark: SparkSession, source_dir: str, names=WAREHOUSE_SOURCES) -> dict[str, DataFrame]:
@@ -226,7 +227,7 @@ def fct_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def inventory_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     mseg = source_scan(spark, source_dir, "mseg")
-    df = inventory.inventory_daily(mseg, dt.date(2026, 7, 1), dt.date(2026, 7, 31))
+    df = inventory.inventory_daily(mseg, *DAILY_BALANCE_RANGE)
     stored = Warehouse(spark).materialize_table(df, "inventory_daily", partition_by=["snapshot_date"])
     return stored.select("material_id", "plant", "storage_location", "snapshot_date", "quantity_on_hand",
                          "stock_value", "last_movement_date")
