@@ -41,15 +41,16 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 class Warehouse:
     """Names and writes the models of one warehouse.
 
-    ``base`` names the schemas the way a layered SQL project does: staging views
-    belong to ``<base>_staging`` and marts to ``<base>_analytics``.
+    Staging models are session temporary views named after the model (such
+    views carry no schema). Marts are tables of the ``<base>_analytics`` schema;
+    other stored results use ``<base>_intermediate``, ``<base>_quality`` and
+    ``<base>_seeds``. Every schema is a folder under ``root``.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, base: str = "erp"):
         self.spark = spark
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.base = base
-        self.staging_schema = f"{base}_staging"
         self.analytics_schema = f"{base}_analytics"
 
     # -- paths and names ---------------------------------------------------------------
