@@ -177,6 +177,11 @@ def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_reports.open_order_backlog(stg_sales(spark, source_dir))
 
 
+def returns_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir, ("vbak", "vbap"))
+    return sales_reports.returns_by_month(raw["vbak"], raw["vbap"])
+
+
 # -- purchasing ------------------------------------------------------------------------------
 
 def purchase_spend_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:

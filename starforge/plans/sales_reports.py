@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.calendar import year_month
+from starforge.functions.numeric import percent
 from starforge.operators.ranking import cumulative_share_desc
 
 
@@ -32,3 +33,31 @@ def pareto(stg_sales: DataFrame, entity: str, cutoff: float = 0.8) -> DataFrame:
     return ranked.select(entity, "revenue", F.col("rank_position").alias("revenue_rank"),
                          F.col("share").alias("cumulative_share"),
                          (F.col("prev_share") < F.lit(cutoff)).alias("is_core"))
+
+
+# Order types that staging removes: returns and credit memos.
+RETURN_ORDER_TYPE = "ZRE"
+CREDIT_ORDER_TYPE = "ZCR"
+
+
+def returns_by_month(vbak: DataFrame, vbap: DataFrame) -> DataFrame:
+    """Per order month: lines and value of sales, return and credit documents, and the return
+    rate (return value x 100 / sales value, exact, half up).
+
+    Lines pair header and item rows on the raw order number, as staging does;
+    untyped headers count in none of the three classes.
+    """
+    auart = F.col("h.auart")
+    is_return = auart == RETURN_ORDER_TYPE
+    is_credit = auart == CREDIT_ORDER_TYPE
+    is_sale = ~auart.isin(RETURN_ORDER_TYPE, CREDIT_ORDER_TYPE)
+    lines = vbak.alias("h").join(vbap.alias("i"), F.col("h.vbeln") == F.col("i.vbeln"))
+    value = F.col("i.netwr")
+    out = lines.groupBy(year_month(F.col("h.erdat")).alias("year_month")).agg(
+        F.count_if(is_sale).alias("sales_lines"),
+        F.sum(F.when(is_sale, value)).alias("sales_value"),
+        F.count_if(is_return).alias("return_lines"),
+        F.sum(F.when(is_return, value)).alias("return_value"),
+        F.count_if(is_credit).alias("credit_lines"),
+        F.sum(F.when(is_credit, value)).alias("credit_value"))
+    return out.withColumn("return_rate_pct", percent(F.col("return_value"), F.col("sales_value")))
