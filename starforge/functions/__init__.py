@@ -1,0 +1 @@
+"""Column expressions: surrogate keys, code decodes, calendar parts, measures and exact ratios."""

@@ -1,0 +1,2 @@
+"""Reusable DataFrame operators: conforming, dimensional joins, ranking, series windows, checks
+and keyed tables."""

@@ -1,0 +1 @@
+"""Models and analyses of the warehouse, composed from the operators."""

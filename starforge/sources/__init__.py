@@ -1,0 +1 @@
+"""Raw extract schemas and readers, the warehouse catalog and seed files."""
