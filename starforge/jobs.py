@@ -91,7 +91,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _marts(spark, source_dir).mart("fct_sales")
+    return _marts(spark, source_dir).mart("fct_sales").drop(marts.SALES_PARTITION)
 
 
 def fct_purchase_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -376,7 +376,7 @@ def validate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _marts(spark, source_dir)
     wh = b.warehouse
     schema = wh.base + "_quality"
-    checked = quality_checks.sales_line_reasons(b.mart("fct_sales")).withColumn(
+    checked = quality_checks.sales_line_reasons(b.mart("fct_sales").drop(marts.SALES_PARTITION)).withColumn(
         "status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined")))
     wh.materialize_table(checked, "fct_sales_checked", schema=schema, partition_by=["status"])
     wh.register_partition("fct_sales_clean", "fct_sales_checked", "status=clean", schema=schema)

@@ -101,11 +101,21 @@ def monthly_stock_movements(mseg: DataFrame) -> DataFrame:
                       "movements")
 
 
+def add_months(day: dt.date, months: int) -> dt.date:
+    """First day of the month ``months`` away from ``day``'s month."""
+    y, m = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return dt.date(y, m + 1, 1)
+
+
 def _trailing_lines(sales: DataFrame, dates: DataFrame, products: DataFrame, as_of: dt.date,
-                    calendar_rows: int) -> DataFrame:
+                    calendar_rows: int, months: int = 12) -> DataFrame:
     d = bounded_broadcast(trailing_months(dates.select("date_key", "calendar_date", "year_month"),
-                                          "calendar_date", as_of), calendar_rows)
+                                          "calendar_date", as_of, months), calendar_rows)
     p = products.select("product_key", "material_id")
+    if "order_month" in sales.columns:
+        # Implied by the calendar bound; lets a month-partitioned fact skip older partitions.
+        start = add_months(as_of, -months)
+        sales = sales.where(F.col("order_month") >= F.lit(start.year * 100 + start.month))
     return sales.select("date_key", "product_key", "order_quantity").join(d, "date_key").join(p, "product_key")
 
 

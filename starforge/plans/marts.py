@@ -124,27 +124,38 @@ def _sales_measures() -> list[F.Column]:
     ]
 
 
+# Storage column of the sales fact: order month as yyyymm (NULL without an order date). The
+# stored fact is partitioned by it so that time-bounded reads skip older months.
+SALES_PARTITION = "order_month"
+
+
+def order_month() -> F.Column:
+    return (F.year("order_date") * 100 + F.month("order_date")).alias(SALES_PARTITION)
+
+
 SALES_DEGENERATE = ["sales_order_id", "line_item", "order_type", "sales_org", "distribution_channel",
                     "division", "plant", "storage_location", "processing_status"]
 
 
-def _finish_sales(joined: DataFrame) -> DataFrame:
+def _finish_sales(joined: DataFrame, partition_column: bool = False) -> DataFrame:
+    extra = [order_month()] if partition_column else []
     return joined.select(
         surrogate_key("sales_order_id", "line_item").alias("sales_key"),
-        "customer_key", "product_key", "date_key", *SALES_DEGENERATE, *_sales_measures())
+        "customer_key", "product_key", "date_key", *SALES_DEGENERATE, *_sales_measures(), *extra)
 
 
 def fct_sales(stg_sales: DataFrame, customers: DataFrame, products: DataFrame, dates: DataFrame,
-              calendar_rows: int | None = None) -> DataFrame:
+              calendar_rows: int | None = None, partition_column: bool = False) -> DataFrame:
     """Sales line fact: every customer version and product row with the line's business key.
 
     Lines without a match keep NULL keys. The line is dated by ``order_date``.
+    With ``partition_column`` the storage column ``order_month`` is appended.
     """
     bound = calendar_rows if calendar_rows is not None else calendar_row_bound()
     j = lookup_key(stg_sales, customers, "customer_id", "customer_id", ["customer_key"])
     j = lookup_key(j, products, "material_id", "material_id", ["product_key"])
     j = lookup_key(j, dates, "order_date", "calendar_date", ["date_key"], row_bound=bound)
-    return _finish_sales(j)
+    return _finish_sales(j, partition_column)
 
 
 def fct_sales_point_in_time(stg_sales: DataFrame, customers: DataFrame, products: DataFrame,

@@ -80,7 +80,8 @@ def build_marts(spark: SparkSession, source_dir: str, wh: Warehouse,
     customers, products = wh.table("dim_customer"), wh.table("dim_product")
     vendors, dates = wh.table("dim_vendor"), wh.table("dim_date")
     wh.materialize_table(marts.fct_sales(stg["stg_sales"], customers, products, dates,
-                                         settings.calendar_rows), "fct_sales")
+                                         settings.calendar_rows, partition_column=True),
+                         "fct_sales", partition_by=[marts.SALES_PARTITION])
     wh.materialize_table(marts.fct_purchase_orders(stg["stg_purchase_orders"], vendors, products,
                                                    dates, settings.calendar_rows), "fct_purchase_orders")
     spark.conf.set(BUILT_FROM_CONF, source_dir)

@@ -1,13 +1,20 @@
 """Physical plans: filters reach the scan, no Cartesian products, no Python in the hot path,
 and no window that gathers fact-sized data into a single partition."""
 
+import contextlib
+import io
+
 import pytest
 
 from starforge import jobs
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +26,8 @@ def plans(spark, sf0001):
 
 def test_order_type_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(jobs.stg_sales(spark, sf0001))
-    assert "PushedFilters: [" in plan and "auart" in plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters:")]
+    assert any("auart" in line for line in pushed)
 
 
 def test_no_cartesian_or_python(plans):
@@ -40,3 +48,9 @@ def test_top_k_limits_before_the_shuffle(plans):
 
 def test_calendar_is_broadcast(plans):
     assert "BroadcastHashJoin" in plans["revenue_trend"]
+
+
+def test_trailing_demand_prunes_fact_months(spark, sf0001):
+    text = _plan(jobs.sales_velocity(spark, sf0001))
+    scan = text.split("Scan parquet spark_catalog.erp_analytics.fct_sales", 2)[-1]
+    assert "PartitionFilters: [isnotnull(order_month" in scan and ">= 202508" in scan
