@@ -233,7 +233,8 @@ def fct_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 def inventory_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     mseg = source_scan(spark, source_dir, "mseg")
     df = inventory.inventory_daily(mseg, *DAILY_BALANCE_RANGE)
-    stored = Warehouse(spark).materialize_table(df, "inventory_daily", partition_by=["snapshot_date"])
+    stored = Warehouse(spark).materialize_table(df, "inventory_daily", partition_by=["snapshot_date"],
+                                                rebalance=True)
     return stored.select("material_id", "plant", "storage_location", "snapshot_date", "quantity_on_hand",
                          "stock_value", "last_movement_date")
 

@@ -112,10 +112,9 @@ def _trailing_lines(sales: DataFrame, dates: DataFrame, products: DataFrame, as_
     d = bounded_broadcast(trailing_months(dates.select("date_key", "calendar_date", "year_month"),
                                           "calendar_date", as_of, months), calendar_rows)
     p = products.select("product_key", "material_id")
-    if "order_month" in sales.columns:
-        # Implied by the calendar bound; lets a month-partitioned fact skip older partitions.
-        start = add_months(as_of, -months)
-        sales = sales.where(F.col("order_month") >= F.lit(start.year * 100 + start.month))
+    if "order_year" in sales.columns:
+        # Implied by the calendar bound; lets a year-partitioned fact skip older partitions.
+        sales = sales.where(F.col("order_year") >= F.lit(add_months(as_of, -months).year))
     return sales.select("date_key", "product_key", "order_quantity").join(d, "date_key").join(p, "product_key")
 
 

@@ -124,13 +124,14 @@ def _sales_measures() -> list[F.Column]:
     ]
 
 
-# Storage column of the sales fact: order month as yyyymm (NULL without an order date). The
-# stored fact is partitioned by it so that time-bounded reads skip older months.
-SALES_PARTITION = "order_month"
+# Storage column of the sales fact: the order year (NULL without an order date). The stored
+# fact is partitioned by it so that time-bounded reads skip older years; years keep the
+# partition count small even for decades of history.
+SALES_PARTITION = "order_year"
 
 
-def order_month() -> F.Column:
-    return (F.year("order_date") * 100 + F.month("order_date")).alias(SALES_PARTITION)
+def order_year() -> F.Column:
+    return F.year("order_date").alias(SALES_PARTITION)
 
 
 SALES_DEGENERATE = ["sales_order_id", "line_item", "order_type", "sales_org", "distribution_channel",
@@ -138,7 +139,7 @@ SALES_DEGENERATE = ["sales_order_id", "line_item", "order_type", "sales_org", "d
 
 
 def _finish_sales(joined: DataFrame, partition_column: bool = False) -> DataFrame:
-    extra = [order_month()] if partition_column else []
+    extra = [order_year()] if partition_column else []
     return joined.select(
         surrogate_key("sales_order_id", "line_item").alias("sales_key"),
         "customer_key", "product_key", "date_key", *SALES_DEGENERATE, *_sales_measures(), *extra)
@@ -149,7 +150,7 @@ def fct_sales(stg_sales: DataFrame, customers: DataFrame, products: DataFrame, d
     """Sales line fact: every customer version and product row with the line's business key.
 
     Lines without a match keep NULL keys. The line is dated by ``order_date``.
-    With ``partition_column`` the storage column ``order_month`` is appended.
+    With ``partition_column`` the storage column ``order_year`` is appended.
     """
     bound = calendar_rows if calendar_rows is not None else calendar_row_bound()
     j = lookup_key(stg_sales, customers, "customer_id", "customer_id", ["customer_key"])

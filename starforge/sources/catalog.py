@@ -71,18 +71,21 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{self.root}/{schema}'")
 
     def materialize_table(self, df: DataFrame, name: str, schema: str | None = None,
-                          partition_by: Sequence[str] = (), replace_partitions: bool = False) -> DataFrame:
+                          partition_by: Sequence[str] = (), replace_partitions: bool = False,
+                          rebalance: bool = False) -> DataFrame:
         """Write a mart as Parquet and register it; returns a DataFrame over the stored table.
 
         With ``replace_partitions`` only the partitions present in ``df`` are
-        replaced (e.g. one snapshot day); otherwise the whole table is.
+        replaced (e.g. one snapshot day); otherwise the whole table is. With
+        ``rebalance`` the rows are first gathered by partition value into few,
+        evenly sized tasks (adaptive execution splits large values), so that a
+        table with many partition values gets few files per value instead of one
+        per task and value; it costs a shuffle, so coarse layouts skip it.
         """
         schema = schema or self.analytics_schema
         self._ensure_schema(schema)
         path = self.table_path(name, schema)
-        if partition_by:
-            # Gather each partition value's rows into few, evenly sized tasks (adaptive
-            # execution splits large values), so partitions get few files, not one per task.
+        if partition_by and rebalance:
             df = df.hint("rebalance", *partition_by)
         writer = df.write.format("parquet")
         if partition_by:

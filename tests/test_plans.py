@@ -50,7 +50,7 @@ def test_calendar_is_broadcast(plans):
     assert "BroadcastHashJoin" in plans["revenue_trend"]
 
 
-def test_trailing_demand_prunes_fact_months(spark, sf0001):
+def test_trailing_demand_prunes_fact_years(spark, sf0001):
     text = _plan(jobs.sales_velocity(spark, sf0001))
     scan = text.split("Scan parquet spark_catalog.erp_analytics.fct_sales", 2)[-1]
-    assert "PartitionFilters: [isnotnull(order_month" in scan and ">= 202508" in scan
+    assert "PartitionFilters: [isnotnull(order_year" in scan and ">= 2025" in scan
