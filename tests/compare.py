@@ -65,7 +65,7 @@ def duck_rows(con, sql: str):
     return con.execute(sql).fetchall()
 
 
-def diff(spark_result, duck_result, rel: float = 1e-9, limit: int = 5, digits: int | None = None) -> str:
+def diff(spark_result, duck_result, rel: float = 1e-9, limit: int = 5) -> str:
     """Empty when both results hold the same rows; floats match within a relative tolerance."""
     groups: dict = {}
     for side, rows in ((0, spark_result), (1, duck_result)):
