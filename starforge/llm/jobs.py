@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import chat_format, line_quality, secret_scan, source_mixing
+from starforge.llm import chat_format, line_quality, quality_classifier, secret_scan, source_mixing, warc
 from starforge.llm.text import sha256_hex
+from starforge.sources.catalog import scratch_path
 
 
 def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -58,3 +59,38 @@ def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def line_quality_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Quality measures and the line-first verdict of each document."""
     return line_quality.line_quality(_table(spark, corpus_dir, "documents")).drop("cleaned_text")
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed quarter of all documents, kept from training so that scores can be judged."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Quality score of every document by a classifier trained on the labelled ones not held out."""
+    documents = _table(spark, corpus_dir, "documents")
+    labels = _table(spark, corpus_dir, "labels").where(~held_out(F.col("doc_id")))
+    model = quality_classifier.fit_quality_model(documents, labels)
+    return quality_classifier.score_quality(documents, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= quality_classifier.THRESHOLD).cast("int").alias("predicted"))
+
+
+def page_archives(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, read them back and report each capture's payload."""
+    path = scratch_path(spark, "warc")
+    warc.write_archives(_table(spark, corpus_dir, "pages"), path)
+    records = warc.read_records(spark, path)
+    measured = (records.withColumn("read_bytes", F.octet_length("payload"))
+                .withColumn("read_digest", F.when(F.col("record_type") == "response",
+                                                  warc.payload_digest(F.col("payload")))).drop("payload"))
+    captures = warc.assemble_captures(measured)
+    is_revisit = F.col("response.record_type") == "revisit"
+    stored_bytes = F.col("metadata.fields")["payloadlength"].cast("long")
+    return captures.select(
+        F.col("metadata.fields")["pageid"].cast("long").alias("page_id"),
+        F.when(is_revisit, stored_bytes).otherwise(F.col("response.read_bytes")).cast("long").alias("payload_bytes"),
+        F.when(is_revisit, F.substring_index("response.payload_digest", ":", -1))
+        .otherwise(F.col("response.read_digest")).alias("payload_digest"),
+        F.col("response.record_type").alias("record_type"),
+        F.regexp_extract("response.refers_to", r"<urn:page:(\d+):payload>", 1).cast("long").alias("refers_to"))
