@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import chat_format, line_quality, quality_classifier, secret_scan, source_mixing, warc
+from starforge.llm import chat_format, line_quality, near_dedup, quality_classifier, secret_scan, source_mixing, warc
 from starforge.llm.text import sha256_hex
 from starforge.sources.catalog import scratch_path
 
@@ -94,3 +94,8 @@ def page_archives(spark: SparkSession, corpus_dir: str) -> DataFrame:
         .otherwise(F.col("response.read_digest")).alias("payload_digest"),
         F.col("response.record_type").alias("record_type"),
         F.regexp_extract("response.refers_to", r"<urn:page:(\d+):payload>", 1).cast("long").alias("refers_to"))
+
+
+def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, by shingles of four words."""
+    return near_dedup.near_duplicates(_table(spark, corpus_dir, "documents"), shingle_words=4)
