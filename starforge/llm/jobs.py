@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import chat_format, line_quality, near_dedup, quality_classifier, secret_scan, source_mixing, warc
+from starforge.llm import chat_format, decontamination, line_quality, near_dedup, quality_classifier, secret_scan, source_mixing, warc
 from starforge.llm.text import sha256_hex
 from starforge.sources.catalog import scratch_path
 
@@ -99,3 +99,8 @@ def page_archives(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, by shingles of four words."""
     return near_dedup.near_duplicates(_table(spark, corpus_dir, "documents"), shingle_words=4)
+
+
+def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, word for word or with other figures and names."""
+    return decontamination.find_leaks(_table(spark, corpus_dir, "documents"), _table(spark, corpus_dir, "benchmark"))
