@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import chat_format, decontamination, line_quality, near_dedup, quality_classifier, secret_scan, source_mixing, warc
+from starforge.llm import (
+    chat_format, decontamination, line_quality, near_dedup, quality_classifier, repeated_text, secret_scan,
+    source_mixing, warc,
+)
 from starforge.llm.text import sha256_hex
 from starforge.sources.catalog import scratch_path
 
@@ -104,3 +107,9 @@ def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Documents that hold benchmark items, word for word or with other figures and names."""
     return decontamination.find_leaks(_table(spark, corpus_dir, "documents"), _table(spark, corpus_dir, "benchmark"))
+
+
+def repeated_text_removed(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What stays of each document once strings of 200 bytes that occur elsewhere are removed."""
+    return repeated_text.remove_repeats(_table(spark, corpus_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
