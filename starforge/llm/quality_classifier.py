@@ -206,3 +206,15 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return (documents.select("doc_id", F.xxhash64(text_or_empty("text")).alias("text_hash"),
                              text_or_empty("text").cast("binary").alias("text"))
             .mapInArrow(score, f"doc_id {id_type}, text_hash long, score double"))
+
+
+def keep_quality(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``documents`` whose text scores at least ``threshold``, with all their columns unchanged."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array(shared.value.scores(texts) >= threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
