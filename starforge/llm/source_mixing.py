@@ -143,7 +143,8 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     block_start = F.col("block") * BLOCK_WORDS
     words_taken = F.greatest(F.lit(0), F.least(F.col("ends"), block_start + F.col("used"))
                              - F.greatest(F.col("first_word"), block_start))
-    met = pieces.join(slots, ["source_no", "block"], "left").withColumn(
+    # Slots grow with the corpus, which their plan does not show; they must not be broadcast.
+    met = pieces.join(slots.hint("merge"), ["source_no", "block"], "left").withColumn(
         "words_taken", F.when(F.col("used").isNotNull(), words_taken).otherwise(F.lit(0)))
     return (met.groupBy("doc_id", "source", "size", "source_size", "target", "first_word")
             .agg(F.sum("words_taken").cast("long").alias("taken"),
