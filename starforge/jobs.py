@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starforge.plans import (
     cohorts, extracts, incremental, inventory, marts, purchasing, quality_checks, revenue, sales_reports,
 )
-from starforge.plans.warehouse import BuildSettings, build_marts, build_report, ensure_marts, stage_all
+from starforge.plans.warehouse import STAGING_MODELS, BuildSettings, BuiltWarehouse, build_marts, build_report, ensure_marts
 from starforge.sources.catalog import Warehouse, scratch_path
 from starforge.sources.raw import ALL_SOURCES, WAREHOUSE_SOURCES, source_scan, source_stream
 from starforge.streaming import movements as movement_streams
@@ -36,8 +36,9 @@ def _raw(spark: SparkSession, source_dir: str, names=WAREHOUSE_SOURCES) -> dict[
     return {n: source_scan(spark, source_dir, n) for n in names}
 
 
-def _staged(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return stage_all(spark, source_dir, Warehouse(spark), SETTINGS)
+def _build(spark: SparkSession, source_dir: str) -> BuiltWarehouse:
+    """A new build, for jobs whose purpose is to write a model."""
+    return BuiltWarehouse(spark, source_dir, Warehouse(spark), SETTINGS)
 
 
 def _marts(spark: SparkSession, source_dir: str):
@@ -47,23 +48,23 @@ def _marts(spark: SparkSession, source_dir: str):
 # -- staging models -------------------------------------------------------------------------
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _staged(spark, source_dir)["stg_customers"]
+    return _build(spark, source_dir).staged("stg_customers")
 
 
 def stg_materials(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _staged(spark, source_dir)["stg_materials"]
+    return _build(spark, source_dir).staged("stg_materials")
 
 
 def stg_vendors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _staged(spark, source_dir)["stg_vendors"]
+    return _build(spark, source_dir).staged("stg_vendors")
 
 
 def stg_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _staged(spark, source_dir)["stg_sales"]
+    return _build(spark, source_dir).staged("stg_sales")
 
 
 def stg_purchase_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _staged(spark, source_dir)["stg_purchase_orders"]
+    return _build(spark, source_dir).staged("stg_purchase_orders")
 
 
 # -- warehouse build and marts ----------------------------------------------------------------
@@ -75,39 +76,39 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _marts(spark, source_dir).mart("dim_customer")
+    return _build(spark, source_dir).mart("dim_customer")
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _marts(spark, source_dir).mart("dim_product")
+    return _build(spark, source_dir).mart("dim_product")
 
 
 def dim_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _marts(spark, source_dir).mart("dim_vendor")
+    return _build(spark, source_dir).mart("dim_vendor")
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _marts(spark, source_dir).mart("dim_date")
+    return _build(spark, source_dir).mart("dim_date")
 
 
 def fct_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _marts(spark, source_dir).mart("fct_sales").drop(marts.SALES_PARTITION)
+    return _build(spark, source_dir).mart("fct_sales").drop(marts.SALES_PARTITION)
 
 
 def fct_purchase_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _marts(spark, source_dir).mart("fct_purchase_orders")
+    return _build(spark, source_dir).mart("fct_purchase_orders")
 
 
 def fct_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     b = _marts(spark, source_dir)
-    df = marts.fct_sales_point_in_time(b.staging["stg_sales"], b.mart("dim_customer"),
+    df = marts.fct_sales_point_in_time(b.staged("stg_sales"), b.mart("dim_customer"),
                                        b.mart("dim_product"), b.mart("dim_date"), SETTINGS.calendar_rows)
     return b.warehouse.materialize_table(df, "fct_sales_point_in_time")
 
 
 def dim_geography(spark: SparkSession, source_dir: str) -> DataFrame:
-    stg = _staged(spark, source_dir)
-    df = marts.dim_geography(stg["stg_customers"], stg["stg_vendors"])
+    b = _build(spark, source_dir)
+    df = marts.dim_geography(b.staged("stg_customers"), b.staged("stg_vendors"))
     return Warehouse(spark).materialize_table(df, "dim_geography")
 
 
@@ -198,25 +199,16 @@ def negative_lead_time_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- inventory -------------------------------------------------------------------------------
 
-# Session setting naming the source folder and day of the stock snapshot written last.
-INVENTORY_BUILT_CONF = "starforge.inventory.builtFrom"
-
-
 def _inventory(spark: SparkSession, source_dir: str, rewrite: bool = False) -> tuple[DataFrame, object]:
     """Today's stock snapshot from the partitioned inventory mart.
 
     The day's partition is (re)written from the movements unless this session
     already wrote it for the same source folder and day.
     """
-    b = _marts(spark, source_dir)
-    marker = f"{source_dir}|{AS_OF.isoformat()}"
-    wh = b.warehouse
-    if rewrite or spark.conf.get(INVENTORY_BUILT_CONF, None) != marker or not wh.has_table("fct_inventory"):
-        mseg = source_scan(spark, source_dir, "mseg")
-        snap = inventory.fct_inventory(mseg, b.mart("dim_product"), AS_OF)
-        wh.materialize_table(snap, "fct_inventory", partition_by=["snapshot_date"], replace_partitions=True)
-        spark.conf.set(INVENTORY_BUILT_CONF, marker)
-    stored = wh.table("fct_inventory")
+    b = _build(spark, source_dir) if rewrite else _marts(spark, source_dir)
+    stored = b.stored("fct_inventory", lambda: inventory.fct_inventory(
+        source_scan(spark, source_dir, "mseg"), b.mart("dim_product"), AS_OF),
+        partition_by=["snapshot_date"], replace_partitions=True)
     return stored.where(F.col("snapshot_date") == F.lit(AS_OF)), b
 
 
@@ -322,7 +314,7 @@ def load_latency_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def _check_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     b = _marts(spark, source_dir)
     tables = dict(_raw(spark, source_dir))
-    tables.update(b.staging)
+    tables.update({m: b.staged(m) for m in STAGING_MODELS})
     tables.update({m: b.mart(m) for m in ("dim_customer", "dim_product", "dim_vendor", "dim_date",
                                           "fct_sales", "fct_purchase_orders")})
     return tables
@@ -372,18 +364,17 @@ def validate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the sales fact into a clean table and a quarantine table with reasons.
 
     One write, partitioned by status, produces both: every row lands in exactly
-    one partition, and the clean and quarantine tables are registered on them.
+    one partition, and the clean and quarantine tables are views of them.
     """
     b = _marts(spark, source_dir)
     wh = b.warehouse
     schema = wh.base + "_quality"
     checked = quality_checks.sales_line_reasons(b.mart("fct_sales").drop(marts.SALES_PARTITION)).withColumn(
         "status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined")))
-    wh.materialize_table(checked, "fct_sales_checked", schema=schema, partition_by=["status"])
-    wh.register_partition("fct_sales_clean", "fct_sales_checked", "status=clean", schema=schema)
-    quarantined = wh.register_partition("fct_sales_quarantine", "fct_sales_checked", "status=quarantined",
-                                        schema=schema)
-    return quarantined.select("sales_key", "sales_order_id", "line_item", "reasons")
+    stored = wh.materialize_table(checked, "fct_sales_checked", schema=schema, partition_by=["status"])
+    wh.publish_part("fct_sales_clean", "fct_sales_checked", "status", "clean", schema=schema)
+    wh.publish_part("fct_sales_quarantine", "fct_sales_checked", "status", "quarantined", schema=schema)
+    return stored.where("status = 'quarantined'").select("sales_key", "sales_order_id", "line_item", "reasons")
 
 
 # -- incremental loads -----------------------------------------------------------------------

@@ -27,25 +27,10 @@ from pyspark.sql import types as T
 from starforge.sources.catalog import checkpoint_root
 
 
-# Up to this many rows a single value range is ordered in one task; past it the rows are cut
-# into ranges. It bounds the single-task case by a count, not by an estimate.
-SINGLE_RANGE_ROWS = 100_000
-
-
 def default_buckets(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    """``buckets`` when given; else one range for a small (materialized) ``df``, else one range
-    per shuffle partition."""
-    if buckets:
-        return buckets
-    if df.limit(SINGLE_RANGE_ROWS + 1).count() <= SINGLE_RANGE_ROWS:
-        return 1
-    return default_buckets(df.sparkSession)
-
-
 def _splits(df: DataFrame, value_col: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
     qs = df.select(F.col(value_col).cast("double").alias("__v")).where("__v IS NOT NULL") \
@@ -92,7 +77,7 @@ def percent_rank_desc(df: DataFrame, value_col: str, out_col: str = "value_perce
     values = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("__c"))
     checkpoint_root(spark)
     values = values.checkpoint(eager=True)
-    splits = _splits(values, value_col, _bucket_count(values, buckets))
+    splits = _splits(values, value_col, buckets or default_buckets(spark))
     values = values.withColumn("__bucket", _bucket_desc(F.col(value_col), splits))
     totals = values.groupBy("__bucket").agg(F.sum("__c").alias("count")).collect()
     off, total = _offsets(spark, totals, ["count"])
@@ -121,7 +106,7 @@ def cumulative_share_desc(df: DataFrame, value_col: str, tie_cols: Sequence[str]
     spark = df.sparkSession
     checkpoint_root(spark)
     df = df.checkpoint(eager=True)
-    splits = _splits(df, value_col, _bucket_count(df, buckets))
+    splits = _splits(df, value_col, buckets or default_buckets(spark))
     b = df.withColumn("__bucket", _bucket_desc(F.col(value_col), splits))
     totals = b.groupBy("__bucket").agg(F.count(F.lit(1)).alias("count"),
                                        F.sum(value_col).alias("sum")).collect()

@@ -2,14 +2,14 @@
 
 Dimensions are written before facts, and the facts read the stored
 dimensions, so every key a fact carries exists in a table that was really
-written. Every mart is overwritten whole, so a rerun after a stop leaves the
-same marts.
+written. Each query builds only the models it reads.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,15 @@ from starforge.sources.catalog import Warehouse
 from starforge.sources.raw import WAREHOUSE_SOURCES, source_scan
 
 STAGING_MODELS = ("stg_customers", "stg_materials", "stg_vendors", "stg_sales", "stg_purchase_orders")
+STAGING_SOURCES = {
+    "stg_customers": (staging.stg_customers, ("kna1",)),
+    "stg_materials": (staging.stg_materials, ("mara",)),
+    "stg_vendors": (staging.stg_vendors, ("lfa1",)),
+    "stg_sales": (staging.stg_sales, ("vbak", "vbap")),
+    "stg_purchase_orders": (staging.stg_purchase_orders, ("ekko", "ekpo")),
+}
 MART_MODELS = ("dim_customer", "dim_product", "dim_vendor", "dim_date", "fct_sales", "fct_purchase_orders")
 
-# Session setting that remembers which source folder the stored marts were built from.
-BUILT_FROM_CONF = "starforge.warehouse.builtFrom"
 
 
 @dataclass(frozen=True)
@@ -41,51 +46,62 @@ class BuildSettings:
         return marts.calendar_row_bound(self.calendar_start, self.calendar_end)
 
 
-@dataclass
 class BuiltWarehouse:
-    warehouse: Warehouse
-    settings: BuildSettings
-    staging: dict[str, DataFrame] = field(default_factory=dict)
+    """The models of one source folder, each built when it is first asked for.
 
-    def mart(self, name: str) -> DataFrame:
-        return self.warehouse.table(name)
+    A mart is written with the marts it depends on and nothing else, and is then read
+    from the folder it was written to. Staging models are published as session views.
+    """
 
+    def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse,
+                 settings: BuildSettings = BuildSettings()):
+        self.spark, self.source_dir, self.warehouse, self.settings = spark, source_dir, warehouse, settings
+        self._marts: dict[str, DataFrame] = {}
+
+    def staged(self, name: str) -> DataFrame:
+        model, sources = STAGING_SOURCES[name]
+        raw = [source_scan(self.spark, self.source_dir, source) for source in sources]
+        return self.warehouse.materialize_view(model(*raw, self.settings.load_time), name)
+
+    def _model(self, name: str) -> DataFrame:
+        s = self.settings
+        match name:
+            case "dim_customer":
+                return marts.dim_customer(self.staged("stg_customers"))
+            case "dim_product":
+                return marts.dim_product(self.staged("stg_materials"), s.as_of)
+            case "dim_vendor":
+                return marts.dim_vendor(self.staged("stg_vendors"))
+            case "dim_date":
+                return marts.dim_date(self.spark, s.calendar_start, s.calendar_end, s.as_of, s.fiscal_start_month)
+            case "fct_sales":
+                return marts.fct_sales(self.staged("stg_sales"), self.mart("dim_customer"), self.mart("dim_product"),
+                                       self.mart("dim_date"), s.calendar_rows, partition_column=True)
+            case "fct_purchase_orders":
+                return marts.fct_purchase_orders(self.staged("stg_purchase_orders"), self.mart("dim_vendor"),
+                                                 self.mart("dim_product"), self.mart("dim_date"), s.calendar_rows)
+        raise KeyError(name)
+
+    def stored(self, name: str, model: Callable[[], DataFrame], **options) -> DataFrame:
+        """The stored table of that name, written from ``model`` when first asked for."""
+        if name not in self._marts:
+            self._marts[name] = self.warehouse.materialize_table(model(), name, **options)
+        return self._marts[name]
 
-def stage_all(spark: SparkSession, source_dir: str, wh: Warehouse,
-              settings: BuildSettings = BuildSettings()) -> dict[str, DataFrame]:
-    """Read the raw extracts with declared schemas and publish the staging views."""
-    raw = {n: source_scan(spark, source_dir, n) for n in WAREHOUSE_SOURCES}
-    lt = settings.load_time
-    models = {
-        "stg_customers": staging.stg_customers(raw["kna1"], lt),
-        "stg_materials": staging.stg_materials(raw["mara"], lt),
-        "stg_vendors": staging.stg_vendors(raw["lfa1"], lt),
-        "stg_sales": staging.stg_sales(raw["vbak"], raw["vbap"], lt),
-        "stg_purchase_orders": staging.stg_purchase_orders(raw["ekko"], raw["ekpo"], lt),
-    }
-    for name, df in models.items():
-        wh.materialize_view(df, name)
-    return models
+    def mart(self, name: str) -> DataFrame:
+        return self.stored(name, lambda: self._model(name),
+                           partition_by=[marts.SALES_PARTITION] if name == "fct_sales" else [])
 
 
 def build_marts(spark: SparkSession, source_dir: str, wh: Warehouse,
                 settings: BuildSettings = BuildSettings()) -> BuiltWarehouse:
-    stg = stage_all(spark, source_dir, wh, settings)
-    # Dimensions first; the facts below read them back from storage.
-    wh.materialize_table(marts.dim_customer(stg["stg_customers"]), "dim_customer")
-    wh.materialize_table(marts.dim_product(stg["stg_materials"], settings.as_of), "dim_product")
-    wh.materialize_table(marts.dim_vendor(stg["stg_vendors"]), "dim_vendor")
-    wh.materialize_table(marts.dim_date(spark, settings.calendar_start, settings.calendar_end,
-                                        settings.as_of, settings.fiscal_start_month), "dim_date")
-    customers, products = wh.table("dim_customer"), wh.table("dim_product")
-    vendors, dates = wh.table("dim_vendor"), wh.table("dim_date")
-    wh.materialize_table(marts.fct_sales(stg["stg_sales"], customers, products, dates,
-                                         settings.calendar_rows, partition_column=True),
-                         "fct_sales", partition_by=[marts.SALES_PARTITION])
-    wh.materialize_table(marts.fct_purchase_orders(stg["stg_purchase_orders"], vendors, products,
-                                                   dates, settings.calendar_rows), "fct_purchase_orders")
-    spark.conf.set(BUILT_FROM_CONF, source_dir)
-    return BuiltWarehouse(wh, settings, stg)
+    """Build every model now: staging views, then dimensions, then the facts that read them."""
+    built = BuiltWarehouse(spark, source_dir, wh, settings)
+    for name in STAGING_MODELS:
+        built.staged(name)
+    for name in MART_MODELS:
+        built.mart(name)
+    return built
 
 
 def staged_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,11 +145,24 @@ def build_report(spark: SparkSession, built: BuiltWarehouse, source_dir: str) ->
             .select("model", "layer", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 
+def source_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Number, size and latest change of the files of the raw extracts, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source_dir)
+    return tuple(files.select("path", "length", "modificationTime").agg(
+        F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"), F.sum(F.xxhash64("path").cast("decimal(38,0)"))
+    ).first())
+
+
+# The latest build of each source folder in this process, with the state of its files.
+_LATEST: dict[tuple, tuple[tuple, BuiltWarehouse]] = {}
+
+
 def ensure_marts(spark: SparkSession, source_dir: str, wh: Warehouse | None = None,
                  settings: BuildSettings = BuildSettings()) -> BuiltWarehouse:
-    """The stored marts for ``source_dir``: built now unless this session already built them."""
+    """Marts for analyses of ``source_dir``: this application's latest ones if the files are unchanged, else new ones."""
     wh = wh or Warehouse(spark)
-    if spark.conf.get(BUILT_FROM_CONF, None) == source_dir and all(wh.has_table(m) for m in MART_MODELS):
-        stg = stage_all(spark, source_dir, wh, settings)
-        return BuiltWarehouse(wh, settings, stg)
-    return build_marts(spark, source_dir, wh, settings)
+    key = (spark.sparkContext.applicationId, wh.root, wh.base, source_dir, settings)
+    state = source_state(spark, source_dir)
+    if key not in _LATEST or _LATEST[key][0] != state:
+        _LATEST[key] = (state, BuiltWarehouse(spark, source_dir, wh, settings))
+    return _LATEST[key][1]

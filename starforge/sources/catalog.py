@@ -1,9 +1,9 @@
 """Where models live: staging views, mart tables and scratch state.
 
 Staging models are lazy DataFrames published as session views under their own
-names. Marts are Parquet tables registered in the ``<base>_analytics`` schema
-at ``<root>/<schema>/<table>``; a build overwrites them whole, so a rerun after
-a stop leaves the same tables, never partial or doubled ones. The root is an
+names. Marts are Parquet tables registered in the ``<base>_analytics`` schema;
+each build is a new folder under ``<root>/<schema>/<table>`` and becomes the
+table once complete, so a stopped build leaves no trace in it. The root is an
 argument; by default it is the session's ``spark.sql.warehouse.dir``.
 
 Lineage is cut by writing tables or by ``DataFrame.checkpoint()`` into the
@@ -13,13 +13,15 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# A table's name is dropped and created again in two steps that threads must not mix.
+_PUBLISHING = threading.Lock()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -70,13 +72,26 @@ class Warehouse:
     def _ensure_schema(self, schema: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{self.root}/{schema}'")
 
+    def _publish(self, name: str, schema: str, path: str, partitioned: bool) -> None:
+        """Let the table's name point to a finished build."""
+        with _PUBLISHING:
+            self.spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
+            self.spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
+            if partitioned:
+                self.spark.sql(f"MSCK REPAIR TABLE {schema}.{name}")
+
     def materialize_table(self, df: DataFrame, name: str, schema: str | None = None,
                           partition_by: Sequence[str] = (), replace_partitions: bool = False,
                           rebalance: bool = False) -> DataFrame:
-        """Write a mart as Parquet and register it; returns a DataFrame over the stored table.
+        """Write a mart as Parquet and register it; returns a DataFrame over what was written.
+
+        Every build goes to a folder of its own and the table's name moves to it only
+        once it is complete. So builds that run at the same time don't disturb each
+        other, and a result stays readable after later builds. Old builds are left to
+        the platform's retention rules.
 
-        With ``replace_partitions`` only the partitions present in ``df`` are
-        replaced (e.g. one snapshot day); otherwise the whole table is. With
+        With ``replace_partitions`` the table keeps its partitions that ``df`` has no
+        rows for (e.g. other snapshot days); otherwise it is replaced whole. With
         ``rebalance`` the rows are first gathered by partition value into few,
         evenly sized tasks (adaptive execution splits large values), so that a
         table with many partition values gets few files per value instead of one
@@ -84,36 +99,22 @@ class Warehouse:
         """
         schema = schema or self.analytics_schema
         self._ensure_schema(schema)
-        path = self.table_path(name, schema)
+        path = f"{self.table_path(name, schema)}/{uuid.uuid4().hex}"
         if partition_by and rebalance:
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if replace_partitions:
-            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
-            if not self.spark.catalog.tableExists(f"{schema}.{name}"):
-                self.spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
-            if partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {schema}.{name}")
-        else:
-            writer.option("path", path).mode("overwrite").saveAsTable(f"{schema}.{name}")
-        return self.table(name, schema)
-
-    def register_partition(self, name: str, table: str, partition: str,
-                           schema: str | None = None) -> DataFrame:
-        """Register one partition folder of a stored table (e.g. ``status=clean``) as a table."""
+        df.write.partitionBy(*partition_by).parquet(path)
+        if replace_partitions and self.has_table(name, schema):
+            written = self.spark.read.parquet(path).select(*partition_by).distinct()
+            kept = self.table(name, schema).join(written, list(partition_by), "left_anti")
+            kept.select(*df.columns).write.partitionBy(*partition_by).mode("append").parquet(path)
+        self._publish(name, schema, path, bool(partition_by))
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    def publish_part(self, name: str, table: str, column: str, value: str, schema: str | None = None) -> None:
+        """Publish the rows of a stored table with one value of a partition column as a view without that column."""
         schema = schema or self.analytics_schema
-        path = f"{self.table_path(table, schema)}/{partition}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
-        try:
-            self.spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
-        except AnalysisException:
-            # No rows went to this partition: register an empty table of the same columns.
-            cols = self.table(table, schema).drop(partition.split("=")[0])
-            self.spark.createDataFrame([], cols.schema).write.mode("overwrite").parquet(path)
-            self.spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet")
-        return self.spark.table(f"{schema}.{name}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS "
+                       f"SELECT * EXCEPT ({column}) FROM {schema}.{table} WHERE {column} = '{value}'")
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """Read a stored mart (registered in this session, else straight from its folder)."""
