@@ -163,6 +163,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     rows = leaders.select("doc_id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
     members = rows.join(shared.checkpoint(), "bucket").withColumn("component", F.col("doc_id")).checkpoint()
+    # Only members of shared buckets are ever compared; their texts move once and are few.
+    texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
 
     links = None
     for turn in range(LEADER_ROUNDS + 1):
@@ -176,10 +178,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
             sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
             largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
                                                   F.count(F.lit(1)).alias("parts")).where("parts > 1").checkpoint()
-            open_members = members.join(largest, "bucket").checkpoint()
+            open_members = members.join(largest, "bucket").join(
+                leaders.select("doc_id", "bands"), "doc_id").checkpoint()
             outside = open_members.where("component != largest").select(
-                "bucket", F.col("doc_id").alias("other"), F.col("component").alias("other_component"))
-            pairs = open_members.join(outside, "bucket").where("component != other_component").select(
+                F.col("bucket").alias("other_bucket"), F.col("doc_id").alias("other"), F.col("component").alias("other_component"),
+                F.col("bands").alias("other_bands"))
+            # A pair meets in many buckets and is taken in the first it shares.
+            first_shared = F.get(F.array_intersect("bands", "other_bands"), F.lit(0)) == F.col("bucket")
+            met = open_members.join(outside, (F.col("bucket") == F.col("other_bucket"))
+                                    & (F.col("component") != F.col("other_component")) & first_shared)
+            pairs = met.select(
                 F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
         found = _verify(pairs.distinct(), leaders, texts, shingle_words)
         links = found if links is None else links.unionByName(found)
