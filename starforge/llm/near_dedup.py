@@ -78,8 +78,8 @@ def likely_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return keep
 
 
-def _fixed_width(column: pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(len(column), -1)
+def _rows(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
 
 
 def _signatures(documents: DataFrame, width: int) -> DataFrame:
@@ -96,18 +96,18 @@ def _signatures(documents: DataFrame, width: int) -> DataFrame:
                 minima = signature(shingles)
                 both = np.array([np.bitwise_xor.reduce(mix(shingles)), shingles.sum()])
                 sets.append(both.tobytes())
-                rows.append(minima.astype(np.uint16).tobytes())
+                rows.append(minima.astype(np.uint16).view(np.int16))
                 keys = np.arange(BANDS, dtype=np.uint64)
                 for k in range(BAND_ROWS):
                     keys = mix(keys) + minima[k::BAND_ROWS]
                 bands.append(mix(keys).view(np.int64).tolist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-                 pa.array(rows, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                 pa.array(rows, pa.list_(pa.int16())), pa.array(bands, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "set_hash", "signature", "bands"])
 
     return documents.select(F.col("doc_id").cast("long"), text_or_empty("text").cast("binary").alias("text")).mapInArrow(
-        sign, "doc_id long, n_shingles long, set_hash binary, signature binary, bands array<long>")
+        sign, "doc_id long, n_shingles long, set_hash binary, signature array<short>, bands array<long>")
 
 
 def _verify(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -115,7 +115,7 @@ def _verify(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width: in
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                keep = likely_similar(_fixed_width(batch.column("sa"), np.uint16), _fixed_width(batch.column("sb"), np.uint16))
+                keep = likely_similar(_rows(batch.column("sa")), _rows(batch.column("sb")))
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,14 +179,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
             largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
                                                   F.count(F.lit(1)).alias("parts")).where("parts > 1").checkpoint()
             open_members = members.join(largest, "bucket").join(
-                leaders.select("doc_id", "bands"), "doc_id").checkpoint()
+                leaders.select("doc_id", "bands", "signature"), "doc_id").checkpoint()
             outside = open_members.where("component != largest").select(
                 F.col("bucket").alias("other_bucket"), F.col("doc_id").alias("other"), F.col("component").alias("other_component"),
-                F.col("bands").alias("other_bands"))
+                F.col("bands").alias("other_bands"),
+                F.col("signature").alias("other_signature"))
             # A pair meets in many buckets and is taken in the first it shares.
             first_shared = F.get(F.array_intersect("bands", "other_bands"), F.lit(0)) == F.col("bucket")
+            # Groups that stay apart are large where many texts are a little too different; the whole
+            # signature's bound keeps their pairs from being written at all.
+            matches = F.size(F.filter(F.zip_with("signature", "other_signature", lambda a, b: a == b), lambda same: same))
             met = open_members.join(outside, (F.col("bucket") == F.col("other_bucket"))
-                                    & (F.col("component") != F.col("other_component")) & first_shared)
+                                    & (F.col("component") != F.col("other_component")) & first_shared
+                                    & (matches >= int(_BOUNDS[-1])))
             pairs = met.select(
                 F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
         found = _verify(pairs.distinct(), leaders, texts, shingle_words)
