@@ -179,7 +179,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
             largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
                                                   F.count(F.lit(1)).alias("parts")).where("parts > 1").checkpoint()
             open_members = members.join(largest, "bucket").join(
-                leaders.select("doc_id", "bands", "signature"), "doc_id").checkpoint()
+                leaders.select("doc_id", "bands", "signature"), "doc_id")
             outside = open_members.where("component != largest").select(
                 F.col("bucket").alias("other_bucket"), F.col("doc_id").alias("other"), F.col("component").alias("other_component"),
                 F.col("bands").alias("other_bands"),
