@@ -3,35 +3,39 @@
 A byte is repeated when a string of 200 bytes around it also starts somewhere else.
 Sorting all suffixes would answer that, but only buckets with several suffixes matter:
 
-1. Every window of 200 bytes is filed under its least 80-byte gram. Equal windows
+1. Every window of 200 bytes is filed under its least 48-byte gram. Equal windows
    choose the same gram, and neighbouring windows mostly share one, so a text
-   gives one row per run of windows instead of one per byte. These are the initial
+   gives one part per run of windows instead of one per byte. These are the initial
    buckets; a bucket with one member is done.
-2. A bucket is refined by an identifier of what follows and precedes the gram, over
-   the whole run. Runs with equal identifiers are repeated in full.
-3. Where a bucket still holds different runs, its windows are told apart one by one.
-   A window's identifier is put together from the identifiers of the strings that
-   start at its two ends, which one pass over the text gives for all offsets.
+2. A bucket is refined by an identifier of all that its parts cover. Parts with equal
+   identifiers are repeated in full.
+3. Where a bucket still holds different parts, one of each kind is cut into blocks of 16
+   windows, filed under the string that all windows of the block share, and refined in the
+   same way; what is still mixed then is cut into single windows.
 
 Identifiers are 64-bit hashes of content, so a bucket at a later offset is known
-without looking up ranks elsewhere, and each refinement is one shuffle of small rows.
+without looking up ranks elsewhere. Runs are cheap to find and are computed again rather than
+stored; only those in shared buckets move on.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.scratch import Scratch
 from starforge.llm.shingles import mix
 from starforge.llm.text import text_or_empty
-from starforge.sources.catalog import checkpoint_root, scratch_path
+from starforge.sources.catalog import checkpoint_root
 
 LENGTH = 200
-GRAM = 80
+GRAM = 48
+BLOCK = 16
 _BASE = 0x9e3779b97f4a7c15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _PLACE_BITS = 28
@@ -62,9 +66,12 @@ class Identifiers:
 
 
 def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
-    """Runs of windows with the same least gram: (bucket, context, first, last), windows named by their start."""
+    """Runs of windows with the same least gram: (bucket, context, first, last, place).
+
+    Windows are named by their start; ``place`` is where the gram starts.
+    """
     if len(text) < LENGTH:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int32, np.int32, np.int32))
     ids = Identifiers(text)
     starts = np.arange(len(text) - GRAM + 1)
     grams = ids.between(starts, starts + GRAM)
@@ -80,7 +87,28 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
     firsts = np.concatenate(([0], np.flatnonzero(places[1:] != places[:-1]) + 1))
     lasts = np.concatenate((firsts[1:] - 1, [len(places) - 1]))
     context = ids.between(firsts, lasts + LENGTH) + mix((lasts - firsts).astype(np.uint64))
-    return grams[places[firsts]].view(np.int64), context.view(np.int64), firsts, lasts
+    place = places[firsts]
+    return (grams[place].view(np.int64), context.view(np.int64), firsts.astype(np.int32), lasts.astype(np.int32),
+            place.astype(np.int32))
+
+
+def blocks(text: bytes, first: int, last: int, place: int, size: int) -> tuple[np.ndarray, ...]:
+    """Cut a run of windows into blocks: (bucket, context, first, last, place) as for runs.
+
+    ``text`` is what the run covers. Blocks end at fixed distances from the gram, so equal windows of
+    two texts fall into blocks that share the same string, wherever the runs start.
+    """
+    ids = Identifiers(text)
+    block = (place - np.arange(first, last + 1)) // size
+    firsts = np.concatenate(([0], np.flatnonzero(block[1:] != block[:-1]) + 1))
+    lasts = np.concatenate((firsts[1:] - 1, [last - first]))
+    # A whole block starts and ends here; the string between is part of each of its windows.
+    nearest = place - first - block[firsts] * size
+    bucket = ids.between(nearest, nearest - size + 1 + LENGTH) + mix(block[firsts].astype(np.uint64))
+    context = ids.between(firsts, lasts + LENGTH) + mix((nearest - firsts).astype(np.uint64) * np.uint64(size)
+                                                       + (nearest - lasts).astype(np.uint64))
+    return (bucket.view(np.int64), context.view(np.int64), (firsts + first).astype(np.int32),
+            (lasts + first).astype(np.int32), np.full(len(firsts), place, dtype=np.int32))
 
 
 def _columns(batches: Iterator[pa.RecordBatch], names: list[str], work) -> Iterator[pa.RecordBatch]:
@@ -98,52 +126,85 @@ def _columns(batches: Iterator[pa.RecordBatch], names: list[str], work) -> Itera
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names=names)
 
 
+_PARTS = ["row_id", "bucket", "context", "first", "last", "place"]
+_PARTS_SCHEMA = "row_id long, bucket long, context long, first int, last int, place int"
+
+
 def _runs(texts: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _columns(batches, ["row_id", "bucket", "context", "first", "last"], lambda batch, i: (
+        return _columns(batches, _PARTS, lambda batch, i: (
             batch.column("row_id")[i].as_py(), window_runs(batch.column("text")[i].as_py())))
-    return texts.mapInArrow(cut, "row_id long, bucket long, context long, first long, last long")
+    return texts.mapInArrow(cut, _PARTS_SCHEMA)
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """(row_id, window, at) for every window of the runs listed with each text."""
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def one(batch: pa.RecordBatch, i: int) -> tuple[int, tuple[np.ndarray, np.ndarray]]:
-            ids = Identifiers(batch.column("text")[i].as_py())
-            at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in batch.column("runs")[i].as_py()])
-            return batch.column("row_id")[i].as_py(), (ids.between(at, at + LENGTH).view(np.int64), at)
-        return _columns(batches, ["row_id", "window", "at"], one)
-    return texts.mapInArrow(expand, "row_id long, window long, at long")
+def _blocks(pieces: DataFrame, size: int) -> DataFrame:
+    """Cut the windows from ``first`` to ``last`` of each piece; its text starts at byte ``start``."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def one(batch: pa.RecordBatch, i: int) -> tuple[int, tuple[np.ndarray, ...]]:
+            row_id, text, start, first, last, place = (
+                batch.column(c)[i].as_py() for c in ("row_id", "piece", "start", "first", "last", "place"))
+            return row_id, blocks(text[first - start:last - start + LENGTH], first, last, place, size)
+        return _columns(batches, _PARTS, one)
+    return pieces.mapInArrow(cut, _PARTS_SCHEMA)
 
 
-def _store(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.parquet(path)
+def _packed(texts: DataFrame) -> DataFrame:
+    """The texts compressed, for moving them between executors."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [zlib.compress(text.as_py(), 1) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("row_id"), pa.array(packed, pa.binary())], names=["row_id", "packed"])
+    return texts.mapInArrow(pack, "row_id long, packed binary")
+
+
+def _pieces(texts: DataFrame, parts: DataFrame) -> DataFrame:
+    """(row_id, start, last, place, piece): the bytes that each part covers."""
+    listed = parts.groupBy("row_id").agg(F.collect_list(F.struct("first", "last", "place")).alias("runs"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row_id, packed, runs in zip(*(batch.column(c) for c in ("row_id", "packed", "runs")), strict=True):
+                text, runs = zlib.decompress(packed.as_py()), runs.values
+                first, last = runs.field("first"), runs.field("last")
+                piece = [text[a:b + LENGTH] for a, b in zip(first.to_pylist(), last.to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row_id.as_py()] * len(runs), pa.int64()), first, last, runs.field("place"), pa.array(piece, pa.binary())],
+                    names=["row_id", "start", "last", "place", "piece"])
+    return _packed(texts).join(listed, "row_id").select("row_id", "packed", "runs").mapInArrow(
+        cut, "row_id long, start int, last int, place int, piece binary")
+
+
+def _refine(parts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Split buckets by context: the parts that are repeated in full, and one of each kind in mixed buckets."""
+    kinds = scratch.store(parts.groupBy("bucket", "context").agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("row_id", "first", "last", "place")).alias("part")))
+    repeated = parts.join(kinds.where("times > 1").select("bucket", "context"), ["bucket", "context"], "left_semi")
+    mixed = kinds.groupBy("bucket").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("bucket")
+    return repeated.select("row_id", "first", "last"), kinds.join(mixed, "bucket", "left_semi").select("part.*")
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """(row_id, first, last): runs of windows that occur more than once in the texts (row_id, text)."""
-    spark = texts.sparkSession
-    runs = _store(spark, _runs(texts), "repeated_text")
-    shared = (runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("context").alias("low"),
-                                         F.max("context").alias("high")).where("members > 1")
-              .select("bucket", (F.col("low") == F.col("high")).alias("alike")))
-    members = _store(spark, runs.join(shared.checkpoint(), "bucket"), "repeated_text")
-    whole = members.where("alike")
-
-    # One run stands for all with the same context; it is compared window by window.
-    mixed = members.where("NOT alike")
-    contexts = mixed.groupBy("bucket", "context").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("row_id", "first", "last")).alias("run")).checkpoint()
-    again = mixed.join(contexts.where("times > 1").select("bucket", "context"), ["bucket", "context"], "left_semi")
-    listed = contexts.select("run.*").groupBy("row_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    windows = _store(spark, _windows(texts.join(listed, "row_id")), "repeated_text")
-    twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("window")
-    single = windows.join(twice.checkpoint(), "window", "left_semi").select(
-        "row_id", F.col("at").alias("first"), F.col("at").alias("last"))
-    return (whole.select("row_id", "first", "last").unionByName(again.select("row_id", "first", "last"))
-            .unionByName(single))
+    scratch, result = Scratch(texts.sparkSession, "repeated_text"), Scratch(texts.sparkSession, "repeated_spans")
+    runs = _runs(texts)
+    shared = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
+    members = scratch.store(runs.join(shared, "bucket", "left_semi").select(*_PARTS))
+    whole, mixed = _refine(members, scratch)
+
+    pieces = scratch.store(_pieces(texts, mixed))
+    cut = scratch.store(_blocks(pieces.withColumn("first", F.col("start")), BLOCK))
+    in_blocks, mixed = _refine(cut, scratch)
+
+    # The pieces of a text have different grams, so the place of its gram tells a block's piece.
+    block = mixed.select("row_id", "place", "first", "last")
+    parts = pieces.drop("last").join(block, ["row_id", "place"])
+    windows = scratch.store(_blocks(parts, 1).select("row_id", "bucket", "first", "last"))
+    twice = windows.groupBy("bucket").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("bucket")
+    single = windows.join(twice, "bucket", "left_semi").select("row_id", "first", "last")
+
+    spans = result.store(whole.unionByName(in_blocks).unionByName(single))
+    scratch.remove()
+    return spans
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -152,18 +213,19 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Takes (doc_id, text) with integer ids; other columns are ignored. Every byte is removed that lies in
     a 200-byte string which also starts elsewhere, in the same text or another; strings
     are judged on the input, so no copy is spared. NULL texts count as empty; texts
-    shorter than 200 bytes stay whole. Ids must be unique. An empty table gives an empty result.
+    shorter than 200 bytes stay whole. Rows that share an id must be equal and count as copies;
+    rows without an id stay whole and are not compared. An empty table gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("row_id"), text_or_empty("text").cast("binary").alias("text"))
-    spans = repeated_windows(texts).groupBy("row_id").agg(
+    spans = repeated_windows(texts.where("row_id IS NOT NULL")).groupBy("row_id").agg(
         F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row_id, text, runs in zip(*(batch.column(c) for c in ("row_id", "text", "runs")), strict=True):
-                text = text.as_py()
+            for row_id, packed, runs in zip(*(batch.column(c) for c in ("row_id", "packed", "runs")), strict=True):
+                text = zlib.decompress(packed.as_py())
                 data = np.frombuffer(text, dtype=np.uint8)
                 change = np.zeros(len(text) + 1, dtype=np.int64)
                 found = runs.values
@@ -177,5 +239,5 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=[
                     "doc_id", "n_bytes", "n_removed", "n_spans", "kept_text"])
 
-    return texts.join(spans, "row_id", "left").select("row_id", "text", "runs").mapInArrow(
+    return _packed(texts).join(spans, "row_id", "left").select("row_id", "packed", "runs").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary")
