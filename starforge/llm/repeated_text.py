@@ -14,8 +14,7 @@ Sorting all suffixes would answer that, but only buckets with several suffixes m
    same way; what is still mixed then is cut into single windows.
 
 Identifiers are 64-bit hashes of content, so a bucket at a later offset is known
-without looking up ranks elsewhere. Runs are cheap to find and are computed again rather than
-stored; only those in shared buckets move on.
+without looking up ranks elsewhere, and each refinement shuffles small rows.
 """
 
 from __future__ import annotations
@@ -92,23 +91,29 @@ def window_runs(text: bytes) -> tuple[np.ndarray, ...]:
             place.astype(np.int32))
 
 
-def blocks(text: bytes, first: int, last: int, place: int, size: int) -> tuple[np.ndarray, ...]:
-    """Cut a run of windows into blocks: (bucket, context, first, last, place) as for runs.
+def blocks(pieces: list[bytes], start: np.ndarray, first: np.ndarray, last: np.ndarray, place: np.ndarray,
+           size: int) -> tuple[np.ndarray, ...]:
+    """Cut runs of windows into blocks: (run, bucket, context, first, last), where ``run`` counts from 0.
 
-    ``text`` is what the run covers. Blocks end at fixed distances from the gram, so equal windows of
-    two texts fall into blocks that share the same string, wherever the runs start.
+    A piece holds its text's bytes from ``start`` to the end of the run. Blocks end at fixed distances
+    from the gram, so equal windows of two texts fall into blocks that share the same string, wherever
+    the runs start.
     """
-    ids = Identifiers(text)
-    block = (place - np.arange(first, last + 1)) // size
-    firsts = np.concatenate(([0], np.flatnonzero(block[1:] != block[:-1]) + 1))
-    lasts = np.concatenate((firsts[1:] - 1, [last - first]))
-    # A whole block starts and ends here; the string between is part of each of its windows.
-    nearest = place - first - block[firsts] * size
-    bucket = ids.between(nearest, nearest - size + 1 + LENGTH) + mix(block[firsts].astype(np.uint64))
-    context = ids.between(firsts, lasts + LENGTH) + mix((nearest - firsts).astype(np.uint64) * np.uint64(size)
-                                                       + (nearest - lasts).astype(np.uint64))
-    return (bucket.view(np.int64), context.view(np.int64), (firsts + first).astype(np.int32),
-            (lasts + first).astype(np.int32), np.full(len(firsts), place, dtype=np.int32))
+    ids = Identifiers(b"".join(pieces))
+    shift = np.cumsum([0, *map(len, pieces[:-1])]) - start
+    counts = last - first + 1
+    run = np.repeat(np.arange(len(pieces)), counts)
+    window = np.arange(len(run)) + (first - np.cumsum(counts) + counts)[run]
+    block = (place[run] - window) // size
+    ends = np.flatnonzero((block[1:] != block[:-1]) | (run[1:] != run[:-1]))
+    begins, ends = np.concatenate(([0], ends + 1)), np.concatenate((ends, [len(run) - 1]))
+    run, block, firsts, lasts = run[begins], block[begins], window[begins], window[ends]
+    # A whole block ends here; the string from here on is part of each of its windows.
+    nearest, shift = place[run] - block * size, shift[run]
+    bucket = ids.between(shift + nearest, shift + nearest - size + 1 + LENGTH) + mix(block.astype(np.uint64))
+    clipped = (nearest - firsts) * size + nearest - lasts
+    context = ids.between(shift + firsts, shift + lasts + LENGTH) + mix(clipped.astype(np.uint64))
+    return run, bucket.view(np.int64), context.view(np.int64), firsts.astype(np.int32), lasts.astype(np.int32)
 
 
 def _columns(batches: Iterator[pa.RecordBatch], names: list[str], work) -> Iterator[pa.RecordBatch]:
@@ -140,11 +145,14 @@ def _runs(texts: DataFrame) -> DataFrame:
 def _blocks(pieces: DataFrame, size: int) -> DataFrame:
     """Cut the windows from ``first`` to ``last`` of each piece; its text starts at byte ``start``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def one(batch: pa.RecordBatch, i: int) -> tuple[int, tuple[np.ndarray, ...]]:
-            row_id, text, start, first, last, place = (
-                batch.column(c)[i].as_py() for c in ("row_id", "piece", "start", "first", "last", "place"))
-            return row_id, blocks(text[first - start:last - start + LENGTH], first, last, place, size)
-        return _columns(batches, _PARTS, one)
+        for batch in batches:
+            for at in range(0, len(batch), 2000):
+                part = batch.slice(at, 2000)
+                row_id, start, first, last, place = (
+                    part.column(c).to_numpy().astype(np.int64) for c in ("row_id", "start", "first", "last", "place"))
+                run, *found = blocks(part.column("piece").to_pylist(), start, first, last, place, size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (row_id[run], *found, place[run].astype(np.int32))], names=_PARTS)
     return pieces.mapInArrow(cut, _PARTS_SCHEMA)
 
 
@@ -186,7 +194,7 @@ def _refine(parts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """(row_id, first, last): runs of windows that occur more than once in the texts (row_id, text)."""
     scratch, result = Scratch(texts.sparkSession, "repeated_text"), Scratch(texts.sparkSession, "repeated_spans")
-    runs = _runs(texts)
+    runs = scratch.store(_runs(texts))
     shared = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
     members = scratch.store(runs.join(shared, "bucket", "left_semi").select(*_PARTS))
     whole, mixed = _refine(members, scratch)
