@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
+from starforge.llm.scratch import Scratch
 from starforge.llm.shingles import mix, shingle_set
 from starforge.llm.text import text_or_empty
 from starforge.sources.catalog import checkpoint_root
@@ -110,7 +111,7 @@ def _signatures(documents: DataFrame, width: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_hash binary, signature array<short>, bands array<long>")
 
 
-def _verify(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+def _verify(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,12 +135,12 @@ def _verify(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width: in
                                                   pa.binary())], names=["doc_id", "set"])
 
     signed = signatures.select("doc_id", "signature")
-    survivors = (pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b")
-                 .select("a", "b", "sa", "sb").mapInArrow(prune, "a long, b long").checkpoint())
+    survivors = scratch.store(pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b")
+                              .select("a", "b", "sa", "sb").mapInArrow(prune, "a long, b long"))
     needed = survivors.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = texts.join(needed, "doc_id").mapInArrow(shingle, "doc_id long, set binary")
-    return (survivors.join(sets.toDF("a", "ta"), "a").join(sets.toDF("b", "tb"), "b")
-            .select("a", "b", "ta", "tb").mapInArrow(compare, "a long, b long").checkpoint())
+    return scratch.store(survivors.join(sets.toDF("a", "ta"), "a").join(sets.toDF("b", "tb"), "b")
+                         .select("a", "b", "ta", "tb").mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -152,33 +153,34 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     each other and share their verdict. An empty table gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
-    signed = _signatures(documents, shingle_words).checkpoint()
+    scratch, result = (Scratch(documents.sparkSession, name) for name in ("near_duplicates", "duplicate_groups"))
+    signed = scratch.store(_signatures(documents, shingle_words))
     # Equal sets are one class, led by its least id.
-    classes = (signed.where("set_hash IS NOT NULL").groupBy("set_hash", "n_shingles")
-               .agg(F.min("doc_id").alias("class_id")).checkpoint())
+    classes = scratch.store(signed.where("set_hash IS NOT NULL").groupBy("set_hash", "n_shingles")
+                            .agg(F.min("doc_id").alias("class_id")))
     leaders = signed.join(classes.select("class_id").distinct(), F.col("doc_id") == F.col("class_id"), "left_semi")
     leaders = leaders.dropDuplicates(["doc_id"])
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").cast("binary").alias("text"))
 
     rows = leaders.select("doc_id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("bucket")
-    members = rows.join(shared.checkpoint(), "bucket").withColumn("component", F.col("doc_id")).checkpoint()
+    members = scratch.store(rows.join(shared, "bucket").withColumn("component", F.col("doc_id")))
     # Only members of shared buckets are ever compared; their texts move once and are few.
-    texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
+    texts = scratch.store(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
 
     links = None
     for turn in range(LEADER_ROUNDS + 1):
         if turn < LEADER_ROUNDS:
             # One leader per bucket, picked by a hash so that a group's buckets have different ones.
             chosen = members.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "component"), F.xxhash64(
-                "doc_id", "bucket", F.lit(turn))).alias("leader")).checkpoint()
+                "doc_id", "bucket", F.lit(turn))).alias("leader"))
             pairs = members.join(chosen, "bucket").where("component != leader.component").select(
                 F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"))
         else:
             sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
             largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
-                                                  F.count(F.lit(1)).alias("parts")).where("parts > 1").checkpoint()
-            open_members = members.join(largest, "bucket").join(
+                                                  F.count(F.lit(1)).alias("parts")).where("parts > 1")
+            open_members = members.join(scratch.store(largest), "bucket").join(
                 leaders.select("doc_id", "bands", "signature"), "doc_id")
             outside = open_members.where("component != largest").select(
                 F.col("bucket").alias("other_bucket"), F.col("doc_id").alias("other"), F.col("component").alias("other_component"),
@@ -194,17 +196,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
                                     & (matches >= int(_BOUNDS[-1])))
             pairs = met.select(
                 F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
-        found = _verify(pairs.distinct(), leaders, texts, shingle_words)
+        found = _verify(pairs.distinct(), leaders, texts, shingle_words, scratch)
         links = found if links is None else links.unionByName(found)
-        grouped = connected_components(links).checkpoint()
+        grouped = scratch.store(connected_components(links))
         if turn < LEADER_ROUNDS:
-            members = (members.drop("component").join(grouped, F.col("doc_id") == F.col("node"), "left")
-                       .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint())
-
-    of_class = (classes.join(grouped, F.col("class_id") == F.col("node"), "left")
-                .select(F.col("set_hash").alias("hash"), F.col("n_shingles").alias("n"),
-                        F.coalesce("component", "class_id").alias("component_id")).checkpoint())
-    return (signed.select("doc_id", "n_shingles", "set_hash")
-            .join(of_class, (F.col("set_hash") == F.col("hash")) & (F.col("n_shingles") == F.col("n")), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            members = scratch.store(members.drop("component").join(grouped, F.col("doc_id") == F.col("node"), "left")
+                                    .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+
+    of_class = classes.join(grouped, F.col("class_id") == F.col("node"), "left").select(
+        F.col("set_hash").alias("hash"), F.col("n_shingles").alias("n"), F.coalesce("component", "class_id").alias("component_id"))
+    groups = result.store(
+        signed.select("doc_id", "n_shingles", "set_hash")
+        .join(of_class, (F.col("set_hash") == F.col("hash")) & (F.col("n_shingles") == F.col("n")), "left")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    scratch.remove()
+    return groups
