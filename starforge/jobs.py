@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import (
-    cohorts, extracts, incremental, inventory, marts, purchasing, quality_checks, revenue, sales_reports,
+    cohorts, extracts, incremental, inventory, marts, purchasing, quality_checks, reservations, revenue,
+    sales_reports,
 )
 from starforge.plans.warehouse import STAGING_MODELS, BuildSettings, BuiltWarehouse, build_marts, build_report, ensure_marts
 from starforge.sources.catalog import Warehouse, scratch_path
@@ -222,6 +223,10 @@ def fct_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return inv.select(*INVENTORY_COLUMNS)
 
 
+def inventory_reservations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reservations.inventory_reservations(source_scan(spark, source_dir, "resb"), _inventory(spark, source_dir)[0])
+
+
 def inventory_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     mseg = source_scan(spark, source_dir, "mseg")
     df = inventory.inventory_daily(mseg, *DAILY_BALANCE_RANGE)

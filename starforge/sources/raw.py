@@ -71,6 +71,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("menge", T.DecimalType(13, 3)), ("dmbtr", T.DecimalType(13, 2)), ("waers", _S),
         ("_loaded_at", _TS),
     ),
+    # stock reservations (items)
+    "resb": _schema(
+        ("rsnum", T.LongType()), ("rspos", T.LongType()), ("matnr", _S), ("werks", _S), ("lgort", _S),
+        ("bdter", _D), ("bdmng", T.DecimalType(13, 3)), ("enmng", T.DecimalType(13, 3)), ("meins", _S),
+        ("kzear", _B), ("xloek", _B), ("_loaded_at", _TS),
+    ),
 }
 
 # Document key of each extract: what identifies one business record.
