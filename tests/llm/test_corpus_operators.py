@@ -163,3 +163,10 @@ def test_empty_tables_give_empty_results(spark):
     for operator in (repeated_text.remove_repeats, near_dedup.near_duplicates, source_mixing.mix_sources,
                      secret_scan.scan_secrets, line_quality.line_quality):
         assert operator(none).count() == 0
+
+
+def test_repeated_strings_in_equal_rows_and_rows_without_id(spark):
+    text = prose(random.Random(9), 100)
+    rows = [(1, text), (1, text), (None, prose(random.Random(10), 100)), (None, text), (2, "short")]
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (0, 0), (1, len(text)), (1, len(text)), (2, 0)]
