@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
 from starforge.llm.scratch import Scratch
-from starforge.llm.shingles import mix, shingle_set
+from starforge.llm.shingles import mix, shingle_set, shingle_sets
 from starforge.llm.text import text_or_empty
 from starforge.sources.catalog import checkpoint_root
 
@@ -33,18 +33,33 @@ BANDS = 30
 BAND_ROWS = 5
 MISS_PROBABILITY = 1e-6
 LEADER_ROUNDS = 2
+TOGETHER = 200_000
 
 _SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0x9e3779b97f4a7c15)) | np.uint64(1)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The least of each of 150 hash orders over a set of shingles."""
-    out = np.empty(len(_SEEDS), dtype=np.uint32)
+def least_hashes(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The least of each of 150 hash orders over sets of shingles that follow each other; none is empty."""
+    begins = np.cumsum(counts) - counts
+    out = np.empty((len(counts), len(_SEEDS)), dtype=np.uint32)
     for i, seed in enumerate(_SEEDS):
-        out[i] = ((shingles * seed) >> np.uint64(32)).min()
+        out[:, i] = np.minimum.reduceat(shingles * seed, begins) >> np.uint64(32)
     return out
 
 
+def _groups(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about TOGETHER bytes."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1])
+        if size >= TOGETHER:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def least_matches(batch: int, compared: int) -> np.ndarray:
     """After each batch of signature rows, the matches below which a pair is too unlikely to be similar.
 
@@ -87,25 +102,26 @@ def _signatures(documents: DataFrame, width: int) -> DataFrame:
     """(doc_id, n_shingles, set_hash, signature, bands): the signature in 16 bits a row, bands in 64."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, rows, bands = [], [], [], []
-            for text in batch.column("text"):
-                shingles = shingle_set(text.as_py(), width)
-                sizes.append(len(shingles))
-                if not len(shingles):
-                    sets.append(None), rows.append(None), bands.append(None)
-                    continue
-                minima = signature(shingles)
-                both = np.array([np.bitwise_xor.reduce(mix(shingles)), shingles.sum()])
-                sets.append(both.tobytes())
-                rows.append(minima.astype(np.uint16).view(np.int16))
-                keys = np.arange(BANDS, dtype=np.uint64)
-                for k in range(BAND_ROWS):
-                    keys = mix(keys) + minima[k::BAND_ROWS]
-                bands.append(mix(keys).view(np.int64).tolist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-                 pa.array(rows, pa.list_(pa.int16())), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_hash", "signature", "bands"])
+            at = 0
+            for texts in _groups(batch.column("text")):
+                shingles, sizes = shingle_sets(texts, width)
+                full = np.flatnonzero(sizes)
+                sets, rows, bands = ([None] * len(texts) for _ in range(3))
+                if len(full):
+                    begins = (np.cumsum(sizes) - sizes)[full]
+                    both = np.stack([np.bitwise_xor.reduceat(mix(shingles), begins), np.add.reduceat(shingles, begins)], axis=1)
+                    minima = least_hashes(shingles, sizes[full])
+                    keys = np.arange(BANDS, dtype=np.uint64)
+                    for k in range(BAND_ROWS):
+                        keys = mix(keys) + minima[:, k::BAND_ROWS]
+                    for i, pair, row, band in zip(full, both, minima.astype(np.uint16).view(np.int16), mix(keys).view(np.int64),
+                                                  strict=True):
+                        sets[i], rows[i], bands[i] = pair.tobytes(), row, band
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(at, len(texts)), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
+                     pa.array(rows, pa.list_(pa.int16())), pa.array(bands, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "set_hash", "signature", "bands"])
+                at += len(texts)
 
     return documents.select(F.col("doc_id").cast("long"), text_or_empty("text").cast("binary").alias("text")).mapInArrow(
         sign, "doc_id long, n_shingles long, set_hash binary, signature array<short>, bands array<long>")

@@ -24,14 +24,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, out=out)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A hash of each word in order, with A-Z read as a-z."""
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its hash with A-Z read as a-z."""
     data = _LOWER[np.frombuffer(b" " + text + b" ", dtype=np.uint8)]
     blank = _IS_BLANK[data]
     edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
     starts, ends = edges[0::2], edges[1::2]
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
+        return starts, np.zeros(0, dtype=np.uint64)
     # Polynomial hash per word by Horner's rule over all words at once; most words are short.
     lengths = ends - starts
     order = np.argsort(-lengths, kind="stable")
@@ -50,17 +50,37 @@ def word_hashes(text: bytes) -> np.ndarray:
         hashes[longest:alive] = hashes[longest:alive] * np.uint64(_PRIME) + data[begins[longest:alive] + at] + np.uint64(1)
     out = np.empty_like(hashes)
     out[order] = hashes
-    return mix(out)
+    return starts - 1, mix(out)
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """Sorted distinct shingles of ``width`` words; a shorter text is one shingle, an empty one none."""
-    words = word_hashes(text)
-    if not len(words):
-        return words
-    width = min(width, len(words))
+def _rolled(words: np.ndarray, width: int) -> np.ndarray:
     size = len(words) - width + 1
     hashes = np.full(size, width, dtype=np.uint64)
     for k in range(width):
         hashes = hashes * np.uint64(_PRIME) + words[k:k + size]
-    return np.unique(mix(hashes))
+    return mix(hashes)
+
+
+def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct shingles of ``width`` words of each text, one text after the other, and their counts.
+
+    A text with fewer words is one shingle, one without words has none. The texts are
+    hashed together, since most are short.
+    """
+    starts, words = word_hashes(b" ".join(texts))
+    begins = np.cumsum([0] + [len(text) + 1 for text in texts])
+    edges = np.searchsorted(starts, begins)
+    rolled = _rolled(words, width) if len(words) >= width else words[:0]
+    sets = []
+    for first, end in zip(edges[:-1], edges[1:], strict=True):
+        if end - first >= width:
+            found = np.sort(rolled[first:end - width + 1])
+            sets.append(found[np.concatenate(([True], found[1:] != found[:-1]))])
+        else:
+            sets.append(_rolled(words[first:end], end - first) if end > first else words[:0])
+    return np.concatenate(sets), np.array([len(found) for found in sets])
+
+
+def shingle_set(text: bytes, width: int) -> np.ndarray:
+    """Sorted distinct shingles of one text."""
+    return shingle_sets([text], width)[0]
