@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.plans import (
-    cohorts, extracts, incremental, inventory, marts, purchasing, quality_checks, reservations, revenue,
-    sales_reports,
+    cohorts, currency, extracts, incremental, inventory, marts, purchasing, quality_checks, reservations,
+    restatement, revenue, sales_reports, stock_age,
 )
 from starforge.plans.warehouse import STAGING_MODELS, BuildSettings, BuiltWarehouse, build_marts, build_report, ensure_marts
 from starforge.sources.catalog import Warehouse, scratch_path
@@ -139,6 +139,15 @@ def approx_revenue_distinct_counts(spark: SparkSession, source_dir: str) -> Data
     return revenue.approx_revenue_distinct_counts(*_star_inputs(spark, source_dir), SETTINGS.calendar_rows)
 
 
+def currency_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    rates = currency.daily_rates(source_scan(spark, source_dir, "tcurr"), SETTINGS.calendar_start, SETTINGS.calendar_end)
+    return currency.currency_conversion(*_star_inputs(spark, source_dir), rates, SETTINGS.calendar_rows)
+
+
+def revenue_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    return restatement.revenue_as_known(source_scan(spark, source_dir, "vbak"), source_scan(spark, source_dir, "vbap"))
+
+
 def fiscal_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     s, d, c, _ = _star_inputs(spark, source_dir)
     return revenue.fiscal_revenue_summary(s, d, c, SETTINGS.calendar_rows)
@@ -227,6 +236,10 @@ def inventory_reservations(spark: SparkSession, source_dir: str) -> DataFrame:
     return reservations.inventory_reservations(source_scan(spark, source_dir, "resb"), _inventory(spark, source_dir)[0])
 
 
+def stock_age_fifo(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock_age.stock_age_fifo(source_scan(spark, source_dir, "mseg"), AS_OF)
+
+
 def inventory_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     mseg = source_scan(spark, source_dir, "mseg")
     df = inventory.inventory_daily(mseg, *DAILY_BALANCE_RANGE)

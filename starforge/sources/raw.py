@@ -77,6 +77,11 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("bdter", _D), ("bdmng", T.DecimalType(13, 3)), ("enmng", T.DecimalType(13, 3)), ("meins", _S),
         ("kzear", _B), ("xloek", _B), ("_loaded_at", _TS),
     ),
+    # exchange rates
+    "tcurr": _schema(
+        ("entry", T.LongType()), ("kurst", _S), ("fcurr", _S), ("tcurr", _S), ("gdatu", _D),
+        ("ukurs", T.DecimalType(15, 8)), ("_loaded_at", _TS),
+    ),
 }
 
 # Document key of each extract: what identifies one business record.

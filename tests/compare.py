@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("kna1", "mara", "lfa1", "vbak", "vbap", "ekko", "ekpo", "mseg", "resb")
+RAW_TABLES = ("kna1", "mara", "lfa1", "vbak", "vbap", "ekko", "ekpo", "mseg", "resb", "tcurr")
 
 
 def duckdb_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
