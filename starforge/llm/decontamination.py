@@ -4,8 +4,11 @@ Texts are reduced to templates: numbers, names and units become typed placeholde
 case and closing punctuation go. Windows of five template words are joined by hash
 with those of the benchmark. Where windows hold placeholders, their values must fit
 together: within one occurrence, each value of the item must be replaced by one and
-the same value, as in a question that was asked again with other figures. A document
-leaks an item when it holds at least four fifths of the item's windows.
+the same value, as in a question that was asked again with other figures.
+
+The words that windows cover decide. A document leaks an item when it holds four fifths of
+its words, with any values; or half of its words with the same values, as an edited or
+shortened copy does; or a long passage of it.
 """
 
 from __future__ import annotations
@@ -18,6 +21,11 @@ from starforge.sources.catalog import checkpoint_root
 
 WINDOW_WORDS = 5
 LEAST_SHARE = 0.8
+LEAST_SAME_SHARE = 0.5
+# Fewer words than this are a common phrase, unless they are the whole item.
+LEAST_WORDS = 8
+# So many equal words in one place are a copied passage, however long the item is.
+PASSAGE_WORDS = 30
 UNITS = ("%", "°C", "cm", "ft", "g", "h", "hours", "kg", "km", "lb", "m", "miles", "min", "minutes", "ml", "mm", "s",
          "seconds", "€", "$", "£")
 # Benchmarks with up to this many windows are sent to every task, larger ones are joined by shuffling.
@@ -34,8 +42,11 @@ def template(text: Column) -> Column:
     return F.lower(F.regexp_replace(numbered, r"(?<=\S)[.,;:!?\"')\]]+(?=\s|$)", ""))
 
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, start, hash, form, said): hashed template windows; form and said only in texts with placeholders."""
+def _windows(texts: DataFrame, key: str, places: bool = False) -> DataFrame:
+    """(key, start, hash, slots): hashed template windows, with the placeholders' values in texts that have any.
+
+    With ``places``, slots also tell at which word each value stands.
+    """
     split = (texts.select(key, text_or_empty("text").alias("text")).withColumn("template", template(F.col("text")))
              .withColumn("form", words(F.col("template")))
              .withColumn("said", F.when(F.col("template").rlike("<(?:name|unit|num)>"), words(F.col("text")))))
@@ -45,6 +56,9 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
         said = F.slice("said", start, F.lit(WINDOW_WORDS))
         slots = F.when(F.col("said").isNotNull(), F.filter(
             F.zip_with(form, said, lambda f, s: F.when(f.startswith("<"), s)), lambda s: s.isNotNull()))
+        if places:
+            at = F.filter(F.transform(form, lambda f, i: F.when(f.startswith("<"), start + i)), lambda i: i.isNotNull())
+            slots = F.zip_with(at, slots, lambda i, s: F.struct(i.alias("at"), s.alias("value")))
         return F.struct(start.alias("start"), F.xxhash64(form).alias("hash"), slots.alias("slots"))
 
     starts = F.sequence(F.lit(1), F.size("form") - (WINDOW_WORDS - 1))
@@ -56,26 +70,40 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, share and changed.
 
     Takes (doc_id, text) and (item_id, text); other columns are ignored. ``share`` is
-    the part of the item's distinct windows found; ``changed`` tells whether placeholder values
-    differ from the item's. NULL and empty texts, and items of fewer than five words,
-    match nothing. Repeated rows count once. Empty tables give an empty result.
+    the part of the item's words found; ``changed`` tells whether placeholder values
+    differ from the item's where most of it was found. NULL and empty texts, and items of
+    fewer than five words, match nothing. Repeated rows count once. Empty tables give an empty result.
     """
     checkpoint_root(documents.sparkSession)
-    items = _windows(benchmark, "item_id").select(
+    items = _windows(benchmark, "item_id", places=True).select(
         "item_id", F.col("start").alias("item_start"), "hash", F.col("slots").alias("item_slots")).checkpoint()
-    totals = items.groupBy("item_id").agg(F.countDistinct("hash").alias("windows"))
+    totals = items.groupBy("item_id").agg((F.max("item_start") + (WINDOW_WORDS - 1)).alias("words"))
     small = items.count() <= MOST_BROADCAST_WINDOWS
     met = _windows(documents, "doc_id").join(F.broadcast(items) if small else items, "hash")
-    # Slots of one window as (item's value, document's value).
-    pairs = F.when(F.col("slots").isNotNull(), F.zip_with("item_slots", "slots", lambda i, d: F.struct(
-        i.alias("item"), d.alias("document"))))
+    # Slots of one window as (place in the item, item's value, document's value).
+    pairs = F.zip_with("item_slots", "slots", lambda i, d: F.struct(
+        i["at"].alias("at"), i["value"].alias("item"), d.alias("document")))
     # An occurrence is a run of windows at the same distance; an item's length bounds what is collected.
     runs = met.groupBy("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift")).agg(
-        F.collect_set("hash").alias("hashes"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    consistent = F.size(F.array_distinct("pairs.item")) == F.size("pairs")
-    changed = F.exists("pairs", lambda p: p["item"] != p["document"])
-    found = (runs.where(consistent).groupBy("doc_id", "item_id")
-             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("hashes")))).alias("found"),
-                  F.max(changed).alias("changed")))
-    return (found.join(totals, "item_id").withColumn("share", F.col("found") / F.col("windows"))
-            .where(F.col("share") >= LEAST_SHARE).select("doc_id", "item_id", "share", "changed"))
+        F.collect_set("item_start").alias("starts"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+    values = F.array_distinct(F.transform("pairs", lambda p: F.struct(p["item"], p["document"])))
+    consistent = F.size(F.array_distinct("pairs.item")) == F.size(values)
+    replaced = F.filter("pairs", lambda p: p["item"] != p["document"])
+    covered = (runs.where(consistent)
+               .withColumn("covered", F.array_distinct(F.flatten(F.transform(
+                   "starts", lambda s: F.sequence(s, s + (WINDOW_WORDS - 1))))))
+               .withColumn("replaced", replaced)
+               .withColumn("same", F.array_except("covered", "replaced.at")))
+
+    def together(places: str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(places))))
+
+    found = covered.groupBy("doc_id", "item_id").agg(
+        together("covered").alias("found"), together("same").alias("same"), F.max(F.size("same")).alias("passage"),
+        F.max(F.struct(F.size("covered").alias("n"), (F.size("replaced") > 0).alias("changed")))["changed"].alias("changed"))
+    least = F.least(F.lit(LEAST_WORDS), "words")
+    leaked = (((F.col("found") >= F.col("words") * LEAST_SHARE) & (F.col("found") >= least))
+              | ((F.col("same") >= F.col("words") * LEAST_SAME_SHARE) & (F.col("same") >= least))
+              | (F.col("passage") >= PASSAGE_WORDS))
+    return (found.join(totals, "item_id").where(leaked)
+            .select("doc_id", "item_id", (F.col("found") / F.col("words")).alias("share"), "changed"))

@@ -129,7 +129,21 @@ def test_leaks_with_other_figures(spark):
     frame = spark.createDataFrame([(1, f"So: {other} Tell me.", "a", ""), (2, item.replace("far", "fast or slow"), "a", ""),
                                    (3, None, "a", "")], DOCS)
     benchmark = spark.createDataFrame([(7, item), (8, None)], "item_id int, text string")
-    assert [(r.doc_id, r.item_id, r.changed) for r in decontamination.find_leaks(frame, benchmark).collect()] == [(1, 7, True)]
+    found = decontamination.find_leaks(frame, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(1, 7, True), (2, 7, False)]
+
+
+def test_leaks_edited_or_cut_off(spark):
+    rng = random.Random(3)
+    item, long = prose(rng, 24).split(), prose(rng, 200).split()
+    edited = {k: " ".join([*item[:k], "edited", *item[k + 1:]]) for k in range(24)}
+    twice = " ".join([*item[:8], "edited", *item[9:15], "again", *item[16:]])
+    rows = [*edited.items(), (30, twice), (31, " ".join(item[:18])), (32, " ".join(long[50:90])),
+            (33, " ".join(item[:7]) + " and so on"), (34, " ".join(long[:20]))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(long))], "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame, benchmark).collect()}
+    assert found == {(k, 7) for k in [*edited, 30, 31]} | {(32, 8)}
 
 
 def test_classifier_on_held_out_texts():
