@@ -4,7 +4,8 @@ Texts are reduced to templates: numbers, names and units become typed placeholde
 case and closing punctuation go. Windows of five template words are joined by hash
 with those of the benchmark. Where windows hold placeholders, their values must fit
 together: within one occurrence, each value of the item must be replaced by one and
-the same value, as in a question that was asked again with other figures.
+the same value, as in a question that was asked again with other figures. Windows with
+another value than the most frequent one are left out.
 
 The words that windows cover decide. A document leaks an item when it holds four fifths of
 its words, with any values; or half of its words with the same values, as an edited or
@@ -28,6 +29,7 @@ LEAST_WORDS = 8
 PASSAGE_WORDS = 30
 UNITS = ("%", "°C", "cm", "ft", "g", "h", "hours", "kg", "km", "lb", "m", "miles", "min", "minutes", "ml", "mm", "s",
          "seconds", "€", "$", "£")
+CLOSING = r"(?<=\S)[.,;:!?\"')\]]+(?=\s|$)"
 # Benchmarks with up to this many windows are sent to every task, larger ones are joined by shuffling.
 MOST_BROADCAST_WINDOWS = 1_000_000
 
@@ -39,7 +41,7 @@ def template(text: Column) -> Column:
     units = "|".join(u.replace("$", r"\$") for u in UNITS)
     measured = F.regexp_replace(named, rf"(?<=\d )(?:{units})(?=[\s.,;!?]|$)", "<unit>")
     numbered = F.regexp_replace(measured, r"\d+(?:[.,]\d+)*", "<num>")
-    return F.lower(F.regexp_replace(numbered, r"(?<=\S)[.,;:!?\"')\]]+(?=\s|$)", ""))
+    return F.lower(F.regexp_replace(numbered, CLOSING, ""))
 
 
 def _windows(texts: DataFrame, key: str, places: bool = False) -> DataFrame:
@@ -66,6 +68,24 @@ def _windows(texts: DataFrame, key: str, places: bool = False) -> DataFrame:
             .select(key, F.explode(F.transform(starts, window)).alias("window")).select(key, "window.*"))
 
 
+def _fitting(windows: Column, pairs: Column) -> Column:
+    """The windows of an occurrence whose values fit together.
+
+    A value of the item that met several values keeps the most frequent one, of equally frequent ones its own.
+    """
+    said = F.transform(pairs, lambda p: F.struct(p["item"], p["document"]))
+    values = F.array_distinct(said)
+    counted = F.transform(values, lambda v: F.struct(
+        v["item"].alias("item"), F.size(F.filter(said, lambda s: s == v)).alias("n"),
+        (v["item"] == v["document"]).alias("same"), v["document"].alias("document")))
+    rare = F.filter(counted, lambda v: F.exists(counted, lambda o: (o["item"] == v["item"]) & (o > v)))
+    unfit = F.transform(rare, lambda v: F.struct(v["item"], v["document"]))
+    fitting = F.filter(windows, lambda w: ~F.exists(
+        w["pairs"], lambda p: F.array_contains(unfit, F.struct(p["item"], p["document"]))))
+    return F.when(F.size(F.array_distinct(F.transform(values, lambda v: v["item"]))) == F.size(values), windows).otherwise(
+        fitting)
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, share and changed.
 
@@ -80,18 +100,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     totals = items.groupBy("item_id").agg((F.max("item_start") + (WINDOW_WORDS - 1)).alias("words"))
     small = items.count() <= MOST_BROADCAST_WINDOWS
     met = _windows(documents, "doc_id").join(F.broadcast(items) if small else items, "hash")
-    # Slots of one window as (place in the item, item's value, document's value).
+    # Slots of one window as (place in the item, item's value, document's value), without closing punctuation.
     pairs = F.zip_with("item_slots", "slots", lambda i, d: F.struct(
-        i["at"].alias("at"), i["value"].alias("item"), d.alias("document")))
+        i["at"].alias("at"), F.regexp_replace(i["value"], CLOSING, "").alias("item"),
+        F.regexp_replace(d, CLOSING, "").alias("document")))
+    window = F.struct(F.col("item_start").alias("start"), F.coalesce(pairs, F.array()).alias("pairs"))
     # An occurrence is a run of windows at the same distance; an item's length bounds what is collected.
     runs = met.groupBy("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift")).agg(
-        F.collect_set("item_start").alias("starts"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    values = F.array_distinct(F.transform("pairs", lambda p: F.struct(p["item"], p["document"])))
-    consistent = F.size(F.array_distinct("pairs.item")) == F.size(values)
+        F.collect_set(window).alias("windows")).withColumn("pairs", F.array_distinct(F.flatten("windows.pairs")))
     replaced = F.filter("pairs", lambda p: p["item"] != p["document"])
-    covered = (runs.where(consistent)
+    covered = (runs.withColumn("fitting", _fitting(F.col("windows"), F.col("pairs")))
                .withColumn("covered", F.array_distinct(F.flatten(F.transform(
-                   "starts", lambda s: F.sequence(s, s + (WINDOW_WORDS - 1))))))
+                   "fitting", lambda w: F.sequence(w["start"], w["start"] + (WINDOW_WORDS - 1))))))
                .withColumn("replaced", replaced)
                .withColumn("same", F.array_except("covered", "replaced.at")))
 

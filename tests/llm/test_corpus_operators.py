@@ -146,6 +146,17 @@ def test_leaks_edited_or_cut_off(spark):
     assert found == {(k, 7) for k in [*edited, 30, 31]} | {(32, 8)}
 
 
+def test_leaks_with_one_value_that_differs(spark):
+    item = ("They say that Paris, in spring, is lovely while others like Paris, in autumn, for 12 days "
+            "or even 12 weeks if nothing else is planned")
+    rows = [(1, item.replace("Paris, in autumn", "Paris in autumn")), (2, item.replace("like Paris", "like Rome")),
+            (3, item.replace("12 weeks", "15 weeks")), (4, item.replace("Paris", "Rome").replace("12 weeks", "15 weeks"))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id int, text string")
+    found = decontamination.find_leaks(frame, benchmark).collect()
+    assert {r.doc_id: r.changed for r in found} == {1: False, 2: True, 3: True, 4: True}
+
+
 def test_classifier_on_held_out_texts():
     rng = random.Random(1)
     # Made-up classes: prose against one word said over and over.
