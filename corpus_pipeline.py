@@ -7,13 +7,21 @@ reads it again for the next stage, so a lost executor never sends work back by m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import decontamination, near_dedup, quality_classifier, secret_scan, source_mixing
+from starforge.llm.scratch import Scratch
+from starforge.llm.text import text_or_empty
 from starforge.sources.catalog import scratch_path
 
 
+def _key() -> Column:
+    """The document's id; without one, a number made from its text, above all ids in use."""
+    of_text = F.shiftrightunsigned(F.xxhash64(text_or_empty("text")), 2) + F.lit(2 ** 62)
+    return F.coalesce(F.col("doc_id").cast("long"), of_text)
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labelled ones scores below its threshold."""
     model = quality_classifier.fit_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -21,16 +29,27 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
-    copies = near_dedup.near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    """Keep the document with the least id of each group of near-duplicates, and repeated rows once."""
+    keyed = docs.withColumn("__key", _key())
+    groups = near_dedup.near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"))
+    # Ids only: those of copies, and those that several rows share.
+    seen = (groups.groupBy(F.col("doc_id").alias("seen")).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+            .where("NOT kept OR n > 1").checkpoint())
+    once = keyed.join(seen, keyed["__key"] == seen["seen"], "left_anti")
+    repeated = seen.where("kept")
+    if not repeated.isEmpty():
+        once = once.unionByName(keyed.join(repeated, keyed["__key"] == repeated["seen"], "left_semi")
+                                .dropDuplicates(["__key", "text"]))
+    return once.drop("__key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also with other figures or names."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    keyed = docs.withColumn("__key", _key())
+    leaks = decontamination.find_leaks(keyed.select(F.col("__key").alias("doc_id"), "text"),
+                                       spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     leaked = leaks.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")
+    return keyed.join(leaked, keyed["__key"] == leaked["leaked_id"], "left_anti").drop("__key")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +59,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents the mix takes, with how many of their words it takes and when they first come up."""
-    mix = source_mixing.mix_sources(docs).where("taken > 0").select(
-        F.col("doc_id").alias("mixed_id"), "size", "target", "taken", "first_visit")
-    return docs.join(mix, docs["doc_id"] == mix["mixed_id"]).select(docs["*"], "size", "target", "taken", "first_visit")
+    # Stored, so that both sides of the join see the same numbers.
+    rows = Scratch(spark, "mixed_rows").store(docs.withColumn("__row", F.monotonically_increasing_id()))
+    mix = source_mixing.mix_sources(rows, key="__row").where("taken > 0").select(
+        F.col("__row").alias("__mixed"), "size", "target", "taken", "first_visit")
+    return rows.join(mix, rows["__row"] == mix["__mixed"]).drop("__row", "__mixed")
 
 
 STAGES = [

@@ -113,13 +113,14 @@ def _schedule(sources: DataFrame) -> DataFrame:
                          used.alias("used"))
 
 
-def mix_sources(documents: DataFrame) -> DataFrame:
+def mix_sources(documents: DataFrame, key: str | None = None) -> DataFrame:
     """One row per document: how much of it the mix takes, and when it first comes up.
 
     Takes (doc_id, source, text); other columns are ignored. Returns doc_id, source,
     size (words), source_size, target (words the source should give), taken (words
     the mix takes of the document, repeats counted) and first_visit (the time of its first
-    block in the schedule, NULL if none is taken).
+    block in the schedule, NULL if none is taken). ``key`` names a column that tells rows
+    apart; it is returned as well.
 
     A NULL source is a source of its own, the last. NULL and empty texts have size 0
     and are never taken. A source gives its rounded target exactly. Order depends on
@@ -128,7 +129,8 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     # Numbers only from here on; writing them keeps the texts from being read again.
-    sized = documents.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")).checkpoint()
+    keys = [key] if key else []
+    sized = documents.select(*keys, "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")).checkpoint()
     sources = _sources(sized).checkpoint()
     numbered = sized.join(sources.select(F.col("source").alias("__source"), "source_no", "source_size", "target"),
                           F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
@@ -146,7 +148,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     # Slots grow with the corpus, which their plan does not show; they must not be broadcast.
     met = pieces.join(slots.hint("merge"), ["source_no", "block"], "left").withColumn(
         "words_taken", F.when(F.col("used").isNotNull(), words_taken).otherwise(F.lit(0)))
-    return (met.groupBy("doc_id", "source", "size", "source_size", "target", "first_word")
+    return (met.groupBy(*keys, "doc_id", "source", "size", "source_size", "target", "first_word")
             .agg(F.sum("words_taken").cast("long").alias("taken"),
                  F.min(F.when(F.col("words_taken") > 0, F.col("visited_at"))).alias("first_visit"))
             .drop("first_word"))

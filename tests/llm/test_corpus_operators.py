@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starforge.llm import (
     chat_format, decontamination, line_quality, near_dedup, quality_classifier, repeated_text, secret_scan,
     source_mixing, warc,
@@ -195,3 +196,18 @@ def test_repeated_strings_in_equal_rows_and_rows_without_id(spark):
     rows = [(1, text), (1, text), (None, prose(random.Random(10), 100)), (None, text), (2, "short")]
     found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (0, 0), (1, len(text)), (1, len(text)), (2, 0)]
+
+
+def test_pipeline_stages_on_repeated_rows_and_rows_without_id(spark, tmp_path):
+    rng = random.Random(11)
+    a, b, c = (prose(rng, 100) for _ in range(3))
+    texts = [a, a, a, b, b, c, a]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in zip([1, 1, 1, None, None, None, 2], texts, strict=True)],
+                                 "doc_id long, text string, source string")
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in once) == sorted([(1, a), (0, b), (0, c)])
+    spark.createDataFrame([(7, b)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert Counter(r.text for r in clean) == {a: 4, c: 1}
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
+    assert Counter(r.text for r in mixed) == Counter(texts) and sum(r.taken for r in mixed) == 1050
