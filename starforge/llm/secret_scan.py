@@ -2,9 +2,10 @@
 
 Patterns find three kinds of credential, and a fourth, looser kind: long opaque
 strings that mix capitals, small letters and digits. How a value spreads over the
-corpus then says what it is. A value held by several owners is a copied example
-(documentation keys, tutorial passwords); a value only one owner holds looks
-live. Loose candidates count as secrets only when they look live.
+corpus then says what it is. A value that many different texts of several owners hold
+is a copied example (documentation keys, tutorial passwords); any other looks live.
+Copies of one text say nothing about its values, so they count as one text of one owner.
+Loose candidates count as secrets only when they look live.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ OPAQUE = (r"[A-Za-z0-9+/_-]{24,}", 0, 24)
 KINDS = {"assign": ASSIGNED, "access": ACCESS, "hex": HEX, "opaque": OPAQUE}
 BASE_KINDS = ("assign", "access", "hex")
 
-# A value found with this many owners is a widely copied example.
-COPIED_OWNERS = 2
+# A value found in this many different texts, with this many owners, is a widely copied example.
+COPIED_TEXTS = 10
+COPIED_OWNERS = 3
 MASK = "[secret]"
 
 
@@ -68,14 +70,14 @@ def _candidates(text: Column) -> Column:
     return F.struct(named.alias("named"), opaque.alias("opaque"))
 
 
-def scan_secrets(documents: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
+def scan_secrets(documents: DataFrame, owner: str = "source") -> DataFrame:
     """One row per document: doc_id, text_hash and its secrets, ordered by position.
 
-    Takes (doc_id, text) and the columns that name a text's repository and owner;
-    others are ignored. ``secrets`` holds start, end (code points, end exclusive),
-    kind, secret_start (where the value itself begins), owners and repositories
-    (how many hold the same value) and live (a single owner holds it). Spans of the
-    three named kinds are always returned; opaque ones only when live.
+    Takes (doc_id, text) and the column that names a text's owner; others are
+    ignored. ``secrets`` holds start, end (code points, end exclusive), kind,
+    secret_start (where the value itself begins), owners and texts (how many hold the
+    same value, copies of a text counted once) and live (it is not a widely copied
+    example). Spans of the three named kinds are always returned; opaque ones only when live.
 
     NULL texts hold nothing; a NULL owner counts as one more owner. Repeated rows
     each get their result; an empty table gives an empty one. Values leave this
@@ -85,28 +87,29 @@ def scan_secrets(documents: DataFrame, repository: str = "doc_id", owner: str =
     checkpoint_root(spark)
     text = text_or_empty("text")
     found = documents.select(
-        "doc_id", F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
-        F.struct(F.col(owner)).alias("owner"), F.xxhash64(text).alias("text_hash"), _candidates(text).alias("spans"))
+        "doc_id", F.struct(F.col(owner)).alias("owner"), F.xxhash64(text).alias("text_hash"),
+        _candidates(text).alias("spans"))
     apart = F.filter("spans.opaque", lambda o: ~F.exists(
         "spans.named", lambda n: (n["start"] < o["end"]) & (o["start"] < n["end"])))
     # Small rows without texts. Writing them fixes the row ids and keeps the patterns from running twice.
-    found = (found.select("doc_id", "repository", "owner", "text_hash",
-                          F.concat("spans.named", apart).alias("spans"))
+    found = (found.select("doc_id", "owner", "text_hash", F.concat("spans.named", apart).alias("spans"))
              .withColumn("row_id", F.monotonically_increasing_id()).checkpoint())
 
     spans = found.where(F.size("spans") > 0).select(
-        "row_id", "doc_id", "text_hash", "repository", "owner", F.explode("spans").alias("span"))
-    # Repositories are counted within each owner first, so that a value copied everywhere is
+        "row_id", "doc_id", "text_hash", "owner", F.explode("spans").alias("span"))
+    # A text with several owners counts for one of them, picked by a hash so that many such texts spread over all.
+    holders = (spans.groupBy(F.col("span.hash").alias("hash"), "text_hash")
+               .agg(F.min_by("owner", F.xxhash64("owner", "text_hash")).alias("owner")))
+    # Texts are counted within each owner first, so that a value copied everywhere is
     # a few rows per task before it moves.
-    spread = (spans.select(F.col("span.hash").alias("hash"), "owner", "repository").distinct()
-              .groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-              .groupBy("hash").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+    spread = (holders.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("texts"))
+              .groupBy("hash").agg(F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("owners"))
               .checkpoint())
     judged = (spans.join(spread, spans["span.hash"] == spread["hash"])
-              .withColumn("live", F.col("owners") < COPIED_OWNERS)
+              .withColumn("live", (F.col("owners") < COPIED_OWNERS) | (F.col("texts") < COPIED_TEXTS))
               .where(F.col("live") | (F.col("span.kind") != "opaque")))
     secret = F.struct("span.start", "span.rank", "span.end", "span.kind", "span.secret_start", "owners",
-                      "repositories", "live")
+                      "texts", "live")
     with_secrets = judged.groupBy("row_id").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     return (found.select("row_id", "doc_id", "text_hash").join(with_secrets, "row_id", "left")
             .select("doc_id", "text_hash", F.coalesce("secrets", F.array().cast(

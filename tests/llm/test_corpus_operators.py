@@ -101,17 +101,30 @@ def test_mix_meets_targets(documents, texts):
 
 
 def test_secrets_are_judged_by_their_owners(spark):
-    # Made-up credentials: one copied by two owners, one held by a single one.
+    # Made-up credentials: one in ten texts of three owners, one held by a single one.
     copied, own = "password: abcdefabcdef1234", "api_key='Zz9Zz9Zz9Zz9Zz9'"
     frame = spark.createDataFrame([(1, f"é {copied}", "a", ""), (2, copied, "b", ""), (3, f"see {own}", "a", ""),
-                                   (4, None, None, ""), (5, "token: short", "a", "")], DOCS)
+                                   (4, None, None, ""), (5, "token: short", "a", "")]
+                                  + [(i, f"{i} {copied}", "abc"[i % 3], "") for i in range(10, 40)], DOCS)
     got = {r.doc_id: [(s.kind, s.start, s.end, s.live) for s in r.secrets] for r in secret_scan.scan_secrets(frame).collect()}
     assert got[1] == [("assign", 2, 28, False), ("hex", 12, 28, False)] and got[4] == got[5] == []
     assert got[3] == [("assign", 4, 28, True)]
-    masked = {r.doc_id: r.text for r in secret_scan.mask_live_secrets(frame).collect()}
+    masked = {r.doc_id: r.text for r in secret_scan.mask_live_secrets(frame).collect() if r.doc_id < 10}
     assert masked == {1: f"é {copied}", 2: copied, 3: "see api_key='[secret]'", 4: None, 5: "token: short"}
 
 
+def test_secrets_in_copied_texts_and_in_two_texts_are_live(spark):
+    # Made-up credentials: one in a text that twelve owners copied, one in two texts of two owners.
+    copy, shared = "see api_key='Zz9Zz9Zz9Zz9Zz9'", "password: abcdefabcdef1234"
+    frame = spark.createDataFrame([(i, copy, f"s{i}", "") for i in range(12)]
+                                  + [(20, f"one {shared}", "a", ""), (21, f"two {shared}", "b", "")], DOCS)
+    found = secret_scan.scan_secrets(frame).collect()
+    assert all(r.secrets and all(s.live for s in r.secrets) for r in found)
+    assert {r.secrets[0].texts for r in found if r.doc_id < 20} == {1}
+    masked = {r.doc_id: r.text for r in secret_scan.mask_live_secrets(frame).collect()}
+    assert masked[3] == "see api_key='[secret]'" and masked[20] == "one password: [secret]"
+
+
 def test_lines_are_judged_one_by_one(spark):
     good = "This sentence has plenty of ordinary words in it and ends well."
     other = "Another line says something else, at about the same length, and stops here."
