@@ -221,18 +221,22 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Takes (doc_id, text) with integer ids; other columns are ignored. Every byte is removed that lies in
     a 200-byte string which also starts elsewhere, in the same text or another; strings
     are judged on the input, so no copy is spared. NULL texts count as empty; texts
-    shorter than 200 bytes stay whole. Rows that share an id must be equal and count as copies;
-    rows without an id stay whole and are not compared. An empty table gives an empty result.
+    shorter than 200 bytes stay whole. Every row is compared, with or without an id, and repeated
+    rows are copies of each other. An empty table gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long").alias("row_id"), text_or_empty("text").cast("binary").alias("text"))
-    spans = repeated_windows(texts.where("row_id IS NOT NULL")).groupBy("row_id").agg(
-        F.collect_list(F.struct("first", "last")).alias("runs"))
+    # Stored, so that every later step sees the same row numbers.
+    rows = Scratch(documents.sparkSession, "repeated_rows").store(documents.select(
+        F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"),
+        text_or_empty("text").cast("binary").alias("text")))
+    texts = rows.select("row_id", "text")
+    spans = repeated_windows(texts).groupBy("row_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    spans = rows.select("row_id", "doc_id").join(spans, "row_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row_id, packed, runs in zip(*(batch.column(c) for c in ("row_id", "packed", "runs")), strict=True):
+            for doc_id, packed, runs in zip(*(batch.column(c) for c in ("doc_id", "packed", "runs")), strict=True):
                 text = zlib.decompress(packed.as_py())
                 data = np.frombuffer(text, dtype=np.uint8)
                 change = np.zeros(len(text) + 1, dtype=np.int64)
@@ -242,10 +246,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                     np.add.at(change, found.field("last").to_numpy() + LENGTH, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 n_spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(len(gone) > 0 and gone[0])
-                rows.append((row_id.as_py(), len(text), int(gone.sum()), n_spans, data[~gone].tobytes()))
+                rows.append((doc_id.as_py(), len(text), int(gone.sum()), n_spans, data[~gone].tobytes()))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=[
+                ids, *columns = zip(*rows)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *map(pa.array, columns)], names=[
                     "doc_id", "n_bytes", "n_removed", "n_spans", "kept_text"])
 
-    return _packed(texts).join(spans, "row_id", "left").select("row_id", "packed", "runs").mapInArrow(
+    return _packed(texts).join(spans, "row_id").select("doc_id", "packed", "runs").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary")

@@ -208,7 +208,14 @@ def test_repeated_strings_in_equal_rows_and_rows_without_id(spark):
     text = prose(random.Random(9), 100)
     rows = [(1, text), (1, text), (None, prose(random.Random(10), 100)), (None, text), (2, "short")]
     found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (0, 0), (1, len(text)), (1, len(text)), (2, 0)]
+    assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [
+        (0, 0), (0, len(text)), (1, len(text)), (1, len(text)), (2, 0)]
+
+
+def test_repeated_string_in_a_row_without_id_and_a_document(spark):
+    text = prose(random.Random(12), 100)
+    frame = spark.createDataFrame([(None, text), (1, text)], "doc_id long, text string")
+    assert [r.n_removed for r in repeated_text.remove_repeats(frame).collect()] == [len(text)] * 2
 
 
 def test_pipeline_stages_on_repeated_rows_and_rows_without_id(spark, tmp_path):
