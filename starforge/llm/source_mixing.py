@@ -129,8 +129,9 @@ def mix_sources(documents: DataFrame, key: str | None = None) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     # Numbers only from here on; writing them keeps the texts from being read again.
-    keys = [key] if key else []
-    sized = documents.select(*keys, "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")).checkpoint()
+    row = key or "__row"
+    numbered = documents if key else documents.withColumn(row, F.monotonically_increasing_id())
+    sized = numbered.select(row, "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")).checkpoint()
     sources = _sources(sized).checkpoint()
     numbered = sized.join(sources.select(F.col("source").alias("__source"), "source_no", "source_size", "target"),
                           F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
@@ -148,7 +149,7 @@ def mix_sources(documents: DataFrame, key: str | None = None) -> DataFrame:
     # Slots grow with the corpus, which their plan does not show; they must not be broadcast.
     met = pieces.join(slots.hint("merge"), ["source_no", "block"], "left").withColumn(
         "words_taken", F.when(F.col("used").isNotNull(), words_taken).otherwise(F.lit(0)))
-    return (met.groupBy(*keys, "doc_id", "source", "size", "source_size", "target", "first_word")
+    return (met.groupBy(row, "doc_id", "source", "size", "source_size", "target", "first_word")
             .agg(F.sum("words_taken").cast("long").alias("taken"),
                  F.min(F.when(F.col("words_taken") > 0, F.col("visited_at"))).alias("first_visit"))
-            .drop("first_word"))
+            .drop("first_word", *([] if key else [row])))

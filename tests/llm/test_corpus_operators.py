@@ -100,6 +100,12 @@ def test_mix_meets_targets(documents, texts):
     assert abs(sum(target.values()) - 1.5 * sum(size.values())) < 1e-6
 
 
+def test_mix_returns_every_repeated_row(spark):
+    rows = [(1, "", "a"), (1, "", "a"), (2, None, "a"), (2, None, "a"), (3, "some words", "a"), (3, "some words", "a")]
+    found = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id, r.size) for r in found) == [(1, 0), (1, 0), (2, 0), (2, 0), (3, 2), (3, 2)]
+
+
 def test_secrets_are_judged_by_their_owners(spark):
     # Made-up credentials: one in ten texts of three owners, one held by a single one.
     copied, own = "password: abcdefabcdef1234", "api_key='Zz9Zz9Zz9Zz9Zz9'"
