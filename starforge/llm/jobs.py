@@ -8,12 +8,14 @@ are small enough to compare between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (
-    chat_format, decontamination, line_quality, near_dedup, quality_classifier, repeated_text, secret_scan,
-    source_mixing, warc,
+    byte_pair_codec, chat_format, decontamination, line_quality, near_dedup, quality_classifier, repeated_text,
+    secret_scan, source_divergence, source_mixing, warc, whitening,
 )
 from starforge.llm.text import sha256_hex
 from starforge.sources.catalog import scratch_path
@@ -113,3 +115,24 @@ def repeated_text_removed(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """What stays of each document once strings of 200 bytes that occur elsewhere are removed."""
     return repeated_text.remove_repeats(_table(spark, corpus_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """All embeddings whitened on their sixteen leading components."""
+    return whitening.whiten(_table(spark, corpus_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").cast("long"))
+
+
+def token_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = byte_pair_codec.encode_texts(_table(spark, corpus_dir, "documents"), tokenizer)
+    return byte_pair_codec.decode_ids(encoded, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        sha256_hex(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        sha256_hex(F.col("text")).alias("decoded_sha256"))
+
+
+def source_divergence_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the words that set each one off."""
+    return source_divergence.audit_sources(_table(spark, corpus_dir, "documents"))
