@@ -22,10 +22,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starforge.llm.fragments import SLICE_BYTES, gather_runs, number_fragments, text_bytes, text_slices
+from starforge.llm.fragments import gather_runs, number_fragments, text_bytes, text_slices
 
 # Distinct fragments whose ids a process remembers.
-MOST_REMEMBERED = 1_000_000
+MOST_REMEMBERED = 200_000
+# Texts are worked on in slices of about this size, so that the arrays beside them stay small.
+SLICE_BYTES = 1 << 20
 
 
 def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
@@ -153,7 +155,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
-        for part in text_slices(batches):
+        for part in text_slices(batches, SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), codec.encode(part.column("text"))],
                                              names=["doc_id", "ids"])
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 24
+GATHERED = 1 << 18
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -42,5 +43,11 @@ def number_fragments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
 def gather_runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The runs of ``values`` with the given starts and sizes, one after the other."""
     ends = np.cumsum(sizes)
-    total = int(ends[-1]) if len(ends) else 0
-    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(total)]
+    out = np.empty(int(ends[-1]) if len(ends) else 0, dtype=values.dtype)
+    # The places of all values take eight bytes each, so they are made for some runs at a time.
+    steps = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(out), GATHERED)), len(ends)))
+    for first, last in zip(steps[:-1], steps[1:]):
+        begin, end = ends[first] - sizes[first], ends[last - 1]
+        shift = starts[first:last] - ends[first:last] + sizes[first:last]
+        out[begin:end] = values[np.repeat(shift, sizes[first:last]) + np.arange(begin, end)]
+    return out

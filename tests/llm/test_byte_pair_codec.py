@@ -3,10 +3,11 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from starforge.llm import byte_pair_codec
+from starforge.llm import byte_pair_codec, fragments
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +50,13 @@ def test_documents_round_trip(spark, tokenizer_file):
     decoded = byte_pair_codec.decode_ids(byte_pair_codec.encode_texts(documents, tokenizer_file), tokenizer_file)
     assert sorted((r.doc_id or 0, r.text) for r in decoded.collect()) == [(i, t or "") for i, t in enumerate(texts)]
     assert byte_pair_codec.encode_texts(documents.limit(0), tokenizer_file).count() == 0
+
+
+def test_runs_are_gathered_in_steps(monkeypatch):
+    monkeypatch.setattr(fragments, "GATHERED", 4)
+    rng = np.random.default_rng(0)
+    values = np.arange(100)
+    for count in range(12):
+        starts, sizes = rng.integers(0, 90, count), rng.integers(0, 10, count)
+        expected = [v for a, n in zip(starts, sizes) for v in values[a:a + n]]
+        assert fragments.gather_runs(values, starts, sizes).tolist() == expected
