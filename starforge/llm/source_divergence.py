@@ -28,7 +28,7 @@ LEAST_DOCUMENTS = 10
 MOST_TERMS_LISTED = 10
 SCALE = 1_000_000_000
 # Postings that one task compares, and pairs of postings that it holds at once.
-BLOCK_POSTINGS = 1_000_000
+BLOCK_POSTINGS = 50_000
 HELD_PAIRS = 1 << 20
 
 # A term is a run of ASCII letters and of characters beyond ASCII; only A-Z are lower-cased.
