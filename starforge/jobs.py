@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.keyed_tables import KeyedStore
 from starforge.plans import (
     cohorts, currency, extracts, incremental, inventory, marts, purchasing, quality_checks, reservations,
     restatement, revenue, sales_reports, stock_age,
@@ -397,29 +398,28 @@ def validate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- incremental loads -----------------------------------------------------------------------
 
-def _buckets(spark: SparkSession) -> int:
-    """Hash buckets of keyed tables: one per shuffle partition, so a deployment sizes both
+def _new_store(spark: SparkSession, job: str) -> KeyedStore:
+    """Keyed tables of one run, with a bucket per shuffle partition, so a deployment sizes both
     together (more partitions for more data means smaller buckets to rewrite)."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8)
+    return KeyedStore(spark, scratch_path(spark, job), max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8))
 
 
 def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the sales extracts year by year of load time into a fresh keyed line table."""
     vbak, vbap = source_scan(spark, source_dir, "vbak"), source_scan(spark, source_dir, "vbap")
-    paths = incremental.SalesLoadPaths(scratch_path(spark, "incremental_sales_load"))
-    bounds = incremental.load_boundaries(vbak.select("_loaded_at").unionByName(vbap.select("_loaded_at")))
-    for bound in bounds:
-        incremental.load_sales_increment(spark, vbak, vbap, paths, bound, _buckets(spark))
-    return incremental.sales_lines(spark, paths)
+    store = _new_store(spark, "incremental_sales_load")
+    for bound in incremental.load_boundaries(vbak.select("_loaded_at").unionByName(vbap.select("_loaded_at"))):
+        incremental.load_sales_increment(vbak, vbap, store, bound)
+    return incremental.sales_lines(store)
 
 
 def customer_scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the customer extract year by year of load time into a fresh type-2 history."""
     kna1 = source_scan(spark, source_dir, "kna1")
-    paths = incremental.CustomerHistoryPaths(scratch_path(spark, "customer_scd2_merge"))
+    store = _new_store(spark, "customer_scd2_merge")
     for bound in incremental.load_boundaries(kna1):
-        incremental.load_customer_increment(spark, kna1, paths, bound, _buckets(spark))
-    return incremental.customer_history(spark, paths)
+        incremental.load_customer_increment(kna1, store, bound)
+    return incremental.customer_history(store)
 
 
 # -- streams ---------------------------------------------------------------------------------
@@ -427,34 +427,28 @@ def customer_scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 # processes everything available, and returns the kept table.
 
 def stream_stock_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_stock_balance")
-    q = movement_streams.stock_balance_stream(spark, source_stream(spark, source_dir, "mseg"),
-                                              f"{root}/balances", f"{root}/_checkpoint", _buckets(spark))
-    q.awaitTermination()
-    return movement_streams.stock_balances(spark, f"{root}/balances")
+    store = _new_store(spark, "stream_stock_balance")
+    movement_streams.stock_balance_stream(source_stream(spark, source_dir, "mseg"), store,
+                                          f"{store.root}/_checkpoint").awaitTermination()
+    return movement_streams.stock_balances(store)
 
 
 def stream_movement_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_movement_dedup")
-    q = movement_streams.movement_dedup_stream(spark, source_stream(spark, source_dir, "mseg"),
-                                               f"{root}/movements", f"{root}/_checkpoint", _buckets(spark))
-    q.awaitTermination()
-    return movement_streams.deduplicated_movements(spark, f"{root}/movements")
+    store = _new_store(spark, "stream_movement_dedup")
+    movement_streams.movement_dedup_stream(source_stream(spark, source_dir, "mseg"), store,
+                                           f"{store.root}/_checkpoint").awaitTermination()
+    return movement_streams.deduplicated_movements(store)
 
 
 def stream_load_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_load_quality")
-    q = sales_streams.load_quality_stream(spark, source_stream(spark, source_dir, "vbap"),
-                                          f"{root}/load_quality", f"{root}/_checkpoint")
-    q.awaitTermination()
-    return sales_streams.load_quality(spark, f"{root}/load_quality")
+    store = _new_store(spark, "stream_load_quality")
+    sales_streams.load_quality_stream(source_stream(spark, source_dir, "vbap"), store,
+                                      f"{store.root}/_checkpoint").awaitTermination()
+    return sales_streams.load_quality(store)
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = scratch_path(spark, "stream_daily_revenue")
-    paths = sales_streams.DailyRevenuePaths(root)
-    q = sales_streams.daily_revenue_stream(spark, source_stream(spark, source_dir, "vbak"),
-                                           source_stream(spark, source_dir, "vbap"), paths,
-                                           f"{root}/_checkpoint", _buckets(spark))
-    q.awaitTermination()
-    return sales_streams.daily_revenue(spark, paths)
+    store = _new_store(spark, "stream_daily_revenue")
+    sales_streams.daily_revenue_stream(source_stream(spark, source_dir, "vbak"), source_stream(spark, source_dir, "vbap"),
+                                       store, f"{store.root}/_checkpoint").awaitTermination()
+    return sales_streams.daily_revenue(store)

@@ -1,24 +1,23 @@
 """Incremental loads: sales lines upserted by load time, and a merged type-2 customer history.
 
 Both read only rows loaded after the last committed watermark, merge them into
-keyed tables (see ``operators.keyed_tables``) and commit the new watermark last.
-Every merge keeps the latest version per key over stored and new rows, so the
-final tables do not depend on how the loads were split into batches, and a
+keyed tables (see ``operators.keyed_tables``) and commit these together with the new
+watermark. Every merge keeps the latest version per key over stored and new rows, so
+the final tables do not depend on how the loads were split into batches, and a
 replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.operators import keyed_tables as kt
 from starforge.operators.conform import typed_columns
 from starforge.operators.dimensional import latest_per_key
+from starforge.operators.keyed_tables import Change, KeyedStore
 from starforge.plans import staging
 from starforge.sources.raw import RAW_SCHEMAS
 
@@ -26,26 +25,10 @@ SALES_LINE_COLUMNS = ["sales_order_id", "line_item", "order_type", "sales_org",
                       "division", "customer_id", "material_id", "order_date", "document_date",
                       "order_quantity", "sales_unit", "net_value", "currency", "plant",
                       "storage_location", "processing_status", "_loaded_at"]
+HEADERS, LINES = "sales_headers", "sales_lines"
 
 
-@dataclass(frozen=True)
-class SalesLoadPaths:
-    root: str
-
-    @property
-    def headers(self) -> str:
-        return f"{self.root}/sales_headers_latest"
-
-    @property
-    def lines(self) -> str:
-        return f"{self.root}/sales_lines"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/_commits"
-
-
-def _line_table_schema() -> T.StructType:
+def line_table_schema() -> T.StructType:
     item = RAW_SCHEMAS["vbap"]
     derived = [T.StructField(c, T.StringType()) for c in ("sales_order_id", "line_item", "order_type",
                                                          "sales_org", "distribution_channel", "division",
@@ -75,48 +58,44 @@ def derive_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
         is_line.alias("is_sales_line"),
         *line_cols,
         F.greatest(F.col("h._loaded_at"), F.col("i._loaded_at")).alias("line_loaded_at"))
-    return out.select(*_line_table_schema().fieldNames())
+    return out.select(*line_table_schema().fieldNames())
 
 
-def merge_sales_batch(spark: SparkSession, vbak_batch: DataFrame, vbap_batch: DataFrame,
-                      paths: SalesLoadPaths, buckets: int) -> None:
-    """Merge one batch of header and item rows into the keyed tables (touched buckets only)."""
+def merge_sales_batch(change: Change, vbak_batch: DataFrame, vbap_batch: DataFrame) -> list[int]:
+    """Merge one batch of header and item rows into the keyed tables; returns the buckets it touched."""
     keys = vbak_batch.select("vbeln").unionByName(vbap_batch.select("vbeln"))
-    touched = kt.touched_buckets(keys, ["vbeln"], buckets)
+    touched = change.touched(keys, ["vbeln"])
     if not touched:
-        return
-    header_schema = RAW_SCHEMAS["vbak"]
-    old_headers = kt.read_buckets(spark, paths.headers, header_schema, touched)
+        return touched
+    header_schema, item_schema = RAW_SCHEMAS["vbak"], RAW_SCHEMAS["vbap"]
+    old_headers = change.read(HEADERS, header_schema, touched)
     headers = latest_per_key(old_headers.unionByName(vbak_batch.select(*header_schema.fieldNames())),
                              ["vbeln"], "_loaded_at")
-    item_schema = RAW_SCHEMAS["vbap"]
-    old_items = kt.read_buckets(spark, paths.lines, _line_table_schema(), touched).select(
-        *item_schema.fieldNames())
+    old_items = change.read(LINES, item_schema, touched)
     items = latest_per_key(old_items.unionByName(vbap_batch.select(*item_schema.fieldNames())),
                            ["vbeln", "posnr"], "_loaded_at")
-    # Dynamic partition overwrite stages the new buckets and swaps them in at job commit, so a
-    # job may read the buckets it replaces. The lines then read the merged headers afresh.
-    kt.write_buckets(headers, paths.headers, ["vbeln"], buckets)
-    merged_headers = kt.read_buckets(spark, paths.headers, header_schema, touched)
-    kt.write_buckets(derive_lines(items, merged_headers), paths.lines, ["vbeln"], buckets)
-
-
-def load_sales_increment(spark: SparkSession, vbak: DataFrame, vbap: DataFrame, paths: SalesLoadPaths,
-                         up_to: dt.datetime, buckets: int = 64) -> int:
-    """Merge rows loaded after the committed watermark and up to ``up_to``; returns the batch id."""
-    last_id, watermark = kt.last_commit(spark, paths.commits)
-    cond = F.col("_loaded_at") <= F.lit(up_to)
-    if watermark is not None:
-        cond = cond & (F.col("_loaded_at") > F.lit(watermark))
-    merge_sales_batch(spark, vbak.where(cond), vbap.where(cond), paths, buckets)
-    kt.commit(spark, paths.commits, last_id + 1, up_to)
-    return last_id + 1
-
-
-def sales_lines(spark: SparkSession, paths: SalesLoadPaths) -> DataFrame:
+    change.replace(HEADERS, headers, ["vbeln"], touched)
+    merged_headers = change.read(HEADERS, header_schema, touched)
+    change.replace(LINES, derive_lines(items, merged_headers), ["vbeln"], touched)
+    return touched
+
+
+def _after(watermark: dt.datetime | None, up_to: dt.datetime) -> Column:
+    loaded = F.col("_loaded_at") <= F.lit(up_to)
+    return loaded if watermark is None else loaded & (F.col("_loaded_at") > F.lit(watermark))
+
+
+def load_sales_increment(vbak: DataFrame, vbap: DataFrame, store: KeyedStore, up_to: dt.datetime) -> None:
+    """Merge rows loaded after the committed watermark and up to ``up_to``."""
+    change = store.change()
+    new = _after(change.before.loaded_until, up_to)
+    merge_sales_batch(change, vbak.where(new), vbap.where(new))
+    change.commit(watermark=up_to)
+
+
+def sales_lines(store: KeyedStore) -> DataFrame:
     """The current keyed sales line table: one row per (sales_order_id, line_item)."""
-    t = kt.read_table(spark, paths.lines, _line_table_schema())
-    return t.where(F.col("is_sales_line")).select(
+    return store.read(LINES, line_table_schema()).where(F.col("is_sales_line")).select(
         *[c for c in SALES_LINE_COLUMNS if c != "_loaded_at"], F.col("line_loaded_at").alias("_loaded_at"))
 
 
@@ -142,21 +121,11 @@ HISTORY_SCHEMA = T.StructType(
     + [T.StructField("_loaded_at", T.TimestampType())])
 
 
-@dataclass(frozen=True)
-class CustomerHistoryPaths:
-    root: str
-
-    @property
-    def history(self) -> str:
-        return f"{self.root}/customer_rows"
-
-    @property
-    def dimension(self) -> str:
-        return f"{self.root}/dim_customer_history"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/_commits"
+DIMENSION_SCHEMA = T.StructType(
+    [T.StructField("customer_id", T.StringType()), T.StructField("version_number", T.IntegerType()),
+     T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType()),
+     T.StructField("is_current", T.BooleanType())] + [T.StructField(c, T.StringType()) for c in TRACKED])
+CUSTOMER_ROWS, CUSTOMER_VERSIONS = "customer_rows", "customer_versions"
 
 
 def staged_customer_rows(kna1_batch: DataFrame) -> DataFrame:
@@ -186,36 +155,20 @@ def versions_from_history(history: DataFrame) -> DataFrame:
         nxt.isNull().alias("is_current"), *TRACKED)
 
 
-def merge_customer_batch(spark: SparkSession, kna1_batch: DataFrame, paths: CustomerHistoryPaths,
-                         buckets: int) -> None:
-    rows = staged_customer_rows(kna1_batch)
-    touched = kt.touched_buckets(rows.select("customer_id"), ["customer_id"], buckets)
-    if not touched:
-        return
-    old = kt.read_buckets(spark, paths.history, HISTORY_SCHEMA, touched)
-    # Per customer and day only the latest load counts; ties resolve repeatably.
-    history = latest_per_key(old.unionByName(rows), ["customer_id", "erdat"], "_loaded_at")
-    kt.write_buckets(history, paths.history, ["customer_id"], buckets)
-    merged = kt.read_buckets(spark, paths.history, HISTORY_SCHEMA, touched)
-    kt.write_buckets(versions_from_history(merged), paths.dimension, ["customer_id"], buckets)
-
-
-def load_customer_increment(spark: SparkSession, kna1: DataFrame, paths: CustomerHistoryPaths,
-                            up_to: dt.datetime, buckets: int = 64) -> int:
-    last_id, watermark = kt.last_commit(spark, paths.commits)
-    cond = F.col("_loaded_at") <= F.lit(up_to)
-    if watermark is not None:
-        cond = cond & (F.col("_loaded_at") > F.lit(watermark))
-    merge_customer_batch(spark, kna1.where(cond), paths, buckets)
-    kt.commit(spark, paths.commits, last_id + 1, up_to)
-    return last_id + 1
-
-
-def customer_history(spark: SparkSession, paths: CustomerHistoryPaths) -> DataFrame:
-    schema = T.StructType([T.StructField("customer_id", T.StringType()),
-                           T.StructField("version_number", T.IntegerType()),
-                           T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType()),
-                           T.StructField("is_current", T.BooleanType())]
-                          + [T.StructField(c, T.StringType()) for c in TRACKED])
-    return kt.read_table(spark, paths.dimension, schema)
+def load_customer_increment(kna1: DataFrame, store: KeyedStore, up_to: dt.datetime) -> None:
+    """Merge customer rows loaded after the committed watermark and up to ``up_to``."""
+    change = store.change()
+    rows = staged_customer_rows(kna1.where(_after(change.before.loaded_until, up_to)))
+    touched = change.touched(rows, ["customer_id"])
+    if touched:
+        # Per customer and day only the latest load counts; ties resolve repeatably.
+        history = latest_per_key(change.read(CUSTOMER_ROWS, HISTORY_SCHEMA, touched).unionByName(rows),
+                                 ["customer_id", "erdat"], "_loaded_at")
+        change.replace(CUSTOMER_ROWS, history, ["customer_id"], touched)
+        merged = change.read(CUSTOMER_ROWS, HISTORY_SCHEMA, touched)
+        change.replace(CUSTOMER_VERSIONS, versions_from_history(merged), ["customer_id"], touched)
+    change.commit(watermark=up_to)
+
 
+def customer_history(store: KeyedStore) -> DataFrame:
+    return store.read(CUSTOMER_VERSIONS, DIMENSION_SCHEMA)

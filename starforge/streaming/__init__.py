@@ -1,8 +1,7 @@
 """Structured Streaming jobs over landed extract files.
 
-Each job reads an extract as a file stream, keeps its results in keyed Parquet
-tables through ``foreachBatch`` upserts, and checkpoints its progress in the
-given checkpoint location, so a restarted query resumes without loss or
-double counting: upserts write absolute values per key, so a replayed
-micro-batch rewrites the same rows.
+Each job reads an extract as a file stream and folds its micro-batches into a store of keyed tables,
+which takes each batch whole and once: the number of the batch is committed together with the
+tables. A restarted query replays the batch it was stopped in; if that batch was committed already,
+nothing changes.
 """

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions.calendar import utc_date
-from starforge.operators import keyed_tables as kt
+from starforge.operators.keyed_tables import Change, KeyedStore
 from starforge.plans import incremental
-from starforge.sources.catalog import checkpoint_root
 from starforge.sources.raw import RAW_SCHEMAS
+from starforge.streaming.batches import start_folding
+
+LOAD_QUALITY, DAILY_REVENUE = "load_quality", "daily_revenue"
 
 QUALITY_SCHEMA = T.StructType([T.StructField("load_day", T.DateType())] + [
     T.StructField(c, T.LongType()) for c in ("rows", "null_material", "null_quantity", "zero_quantity",
                                              "negative_quantity", "null_value", "negative_value")])
 
 
-def load_quality_stream(spark: SparkSession, items: DataFrame, table_path: str, checkpoint_location: str,
-                        buckets: int = 8, available_now: bool = True) -> StreamingQuery:
+def load_quality_stream(items: DataFrame, store: KeyedStore, checkpoint_location: str,
+                        available_now: bool = True) -> StreamingQuery:
     """Per load day (UTC date of the load time), count received item rows and their defects."""
-    checkpoint_root(spark)
     q, v = F.col("kwmeng"), F.col("netwr")
     counts = items.groupBy(utc_date("_loaded_at").alias("load_day")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -34,90 +33,60 @@ def load_quality_stream(spark: SparkSession, items: DataFrame, table_path: str,
         F.count_if(v.isNull()).alias("null_value"),
         F.count_if(v < 0).alias("negative_value"))
 
-    def upsert_days(batch: DataFrame, batch_id: int) -> None:
-        kt.upsert(batch.sparkSession, batch, table_path, QUALITY_SCHEMA, ["load_day"], ["load_day"], buckets)
+    def upsert_days(change: Change, days: DataFrame) -> None:
+        change.upsert(LOAD_QUALITY, days, QUALITY_SCHEMA, ["load_day"], ["load_day"])
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_days)
-              .option("checkpointLocation", checkpoint_location))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_folding(counts, store, upsert_days, checkpoint_location, available_now, output_mode="update")
 
 
-def load_quality(spark: SparkSession, table_path: str) -> DataFrame:
-    return kt.read_table(spark, table_path, QUALITY_SCHEMA)
+def load_quality(store: KeyedStore) -> DataFrame:
+    return store.read(LOAD_QUALITY, QUALITY_SCHEMA)
 
 
-ORDER_SCHEMA = T.StructType([
-    T.StructField("order_date", T.DateType()), T.StructField("currency", T.StringType()),
-    T.StructField("sales_order_id", T.StringType()), T.StructField("lines", T.LongType()),
-    T.StructField("net_value", T.DecimalType(25, 2))])
+GROUP = ["order_date", "currency"]
 DAILY_SCHEMA = T.StructType([
     T.StructField("order_date", T.DateType()), T.StructField("currency", T.StringType()),
     T.StructField("lines", T.LongType()), T.StructField("orders", T.LongType()),
-    T.StructField("net_value", T.DecimalType(25, 2))])
-GROUP = ["order_date", "currency"]
-
+    # Lines with a value: without any, a day's value is NULL and not 0.
+    T.StructField("valued_lines", T.LongType()), T.StructField("net_value", T.DecimalType(25, 2))])
 
-@dataclass(frozen=True)
-class DailyRevenuePaths:
-    root: str
 
-    @property
-    def sales(self) -> incremental.SalesLoadPaths:
-        return incremental.SalesLoadPaths(f"{self.root}/sales")
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*GROUP).agg(
+        *[F.sum(c).alias(c) for c in ("lines", "orders", "valued_lines")],
+        F.sum("net_value").cast("decimal(25,2)").alias("net_value"))
 
-    @property
-    def orders(self) -> str:
-        return f"{self.root}/order_day_totals"
 
-    @property
-    def daily(self) -> str:
-        return f"{self.root}/daily_revenue"
+def _share_of_days(lines: DataFrame, sign: int) -> DataFrame:
+    """What the orders of ``lines`` add to their days, or take off them."""
+    per_order = lines.where("is_sales_line").groupBy(*GROUP, "sales_order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("net_value").alias("valued_lines"),
+        F.coalesce(F.sum("net_value"), F.lit(0)).alias("net_value"))
+    return per_order.select(*GROUP, (sign * F.col("lines")).alias("lines"), F.lit(sign).cast("long").alias("orders"),
+                            (sign * F.col("valued_lines")).alias("valued_lines"),
+                            (sign * F.col("net_value")).cast("decimal(25,2)").alias("net_value"))
 
 
-def _order_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*GROUP, "sales_order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("net_value").cast("decimal(25,2)").alias("net_value"))
+def fold_revenue(change: Change, rows: DataFrame) -> None:
+    """Merge header and item rows into the line table and move the days' totals by the difference.
 
-
-def _active_lines_of(spark: SparkSession, paths: incremental.SalesLoadPaths, buckets: list[int]) -> DataFrame:
-    t = kt.read_buckets(spark, paths.lines, incremental._line_table_schema(), buckets)
-    return t.where(F.col("is_sales_line"))
-
-
-def merge_revenue_batch(spark: SparkSession, headers: DataFrame, items: DataFrame, paths: DailyRevenuePaths,
-                        buckets: int) -> None:
-    """Fold one batch of header and item rows into the line, order and daily tables.
-
-    All lines of an order share its order-number bucket, so the order totals
-    before and after the merge come from the touched buckets alone; orders
-    that lose all lines are written with zero lines, and so are emptied days,
-    which readers skip.
+    All lines of an order share a bucket, so the touched buckets hold what its orders counted
+    before and count now. The earlier lines are those of the last commit, which a stopped attempt at
+    this batch can't have changed.
     """
-    keys = headers.select("vbeln").unionByName(items.select("vbeln"))
-    touched = kt.touched_buckets(keys, ["vbeln"], buckets)
+    touched = incremental.merge_sales_batch(change, rows.where("kind = 'h'").select("header.*"),
+                                            rows.where("kind = 'i'").select("item.*"))
     if not touched:
         return
-    before = _order_totals(_active_lines_of(spark, paths.sales, touched)).checkpoint(eager=True)
-    incremental.merge_sales_batch(spark, headers, items, paths.sales, buckets)
-    after = _order_totals(_active_lines_of(spark, paths.sales, touched))
-    order_key = GROUP + ["sales_order_id"]
-    gone = (before.join(after, kt.null_safe_keys(before, after, order_key), "left_anti")
-            .select(*GROUP, "sales_order_id", F.lit(0).cast("long").alias("lines"),
-                    F.lit(None).cast("decimal(25,2)").alias("net_value")))
-    changes = after.unionByName(gone).checkpoint(eager=True)
-    kt.upsert(spark, changes, paths.orders, ORDER_SCHEMA, GROUP + ["sales_order_id"], GROUP, buckets)
-    affected = changes.select(*GROUP).distinct()
-    group_buckets = kt.touched_buckets(affected, GROUP, buckets)
-    orders = kt.read_buckets(spark, paths.orders, ORDER_SCHEMA, group_buckets)
-    orders = orders.join(affected, kt.null_safe_keys(orders, affected, GROUP), "left_semi")
-    live = orders.where(F.col("lines") > 0)
-    totals = live.groupBy(*GROUP).agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"),
-                                      F.sum("net_value").cast("decimal(25,2)").alias("net_value"))
-    emptied = (affected.join(totals, kt.null_safe_keys(affected, totals, GROUP), "left_anti")
-               .select(*GROUP, F.lit(0).cast("long").alias("lines"), F.lit(0).cast("long").alias("orders"),
-                       F.lit(None).cast("decimal(25,2)").alias("net_value")))
-    kt.upsert(spark, totals.unionByName(emptied), paths.daily, DAILY_SCHEMA, GROUP, GROUP, buckets)
+    schema = incremental.line_table_schema()
+    before = change.committed().read(incremental.LINES, schema, touched)
+    after = change.read(incremental.LINES, schema, touched)
+    moved = _totals(_share_of_days(after, 1).unionByName(_share_of_days(before, -1))).where(
+        "lines != 0 OR orders != 0 OR valued_lines != 0 OR net_value != 0")
+    days = change.touched(moved, GROUP)
+    if days:
+        old = change.read(DAILY_REVENUE, DAILY_SCHEMA, days)
+        change.replace(DAILY_REVENUE, _totals(old.unionByName(moved)).where("lines > 0"), GROUP, days)
 
 
 def tagged_sales_stream(headers: DataFrame, items: DataFrame) -> DataFrame:
@@ -131,25 +100,12 @@ def tagged_sales_stream(headers: DataFrame, items: DataFrame) -> DataFrame:
     return h.unionByName(i)
 
 
-def daily_revenue_stream(spark: SparkSession, headers: DataFrame, items: DataFrame, paths: DailyRevenuePaths,
-                         checkpoint_location: str, buckets: int = 64,
+def daily_revenue_stream(headers: DataFrame, items: DataFrame, store: KeyedStore, checkpoint_location: str,
                          available_now: bool = True) -> StreamingQuery:
     """Daily revenue per currency kept current as header and item files land, late rows included."""
-    checkpoint_root(spark)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        try:
-            merge_revenue_batch(batch.sparkSession, b.where("kind = 'h'").select("header.*"),
-                                b.where("kind = 'i'").select("item.*"), paths, buckets)
-        finally:
-            b.unpersist()
-
-    writer = (tagged_sales_stream(headers, items).writeStream.foreachBatch(fold)
-              .option("checkpointLocation", checkpoint_location))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_folding(tagged_sales_stream(headers, items), store, fold_revenue, checkpoint_location, available_now)
 
 
-def daily_revenue(spark: SparkSession, paths: DailyRevenuePaths) -> DataFrame:
-    return kt.read_table(spark, paths.daily, DAILY_SCHEMA).where(F.col("lines") > 0)
+def daily_revenue(store: KeyedStore) -> DataFrame:
+    return store.read(DAILY_REVENUE, DAILY_SCHEMA).select(
+        *GROUP, "lines", "orders", F.when(F.col("valued_lines") > 0, F.col("net_value")).alias("net_value"))

@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from compare import normalize
-from starforge.operators import keyed_tables as kt
+from starforge.operators.keyed_tables import KeyedStore
 from starforge.plans import incremental
 
 T0 = dt.datetime(2024, 1, 1, 8)
@@ -44,10 +44,10 @@ def _frames(spark):
 
 def _load(spark, tmp_path, name, bounds, buckets=4):
     vbak, vbap = _frames(spark)
-    paths = incremental.SalesLoadPaths(str(tmp_path / name))
+    store = KeyedStore(spark, str(tmp_path / name), buckets)
     for b in bounds:
-        incremental.load_sales_increment(spark, vbak, vbap, paths, b, buckets)
-    return paths, normalize(tuple(r) for r in incremental.sales_lines(spark, paths).collect())
+        incremental.load_sales_increment(vbak, vbap, store, b)
+    return store, normalize(tuple(r) for r in incremental.sales_lines(store).collect())
 
 
 def test_sales_load_independent_of_batches(spark, tmp_path):
@@ -65,18 +65,20 @@ def test_sales_load_independent_of_batches(spark, tmp_path):
 
 
 def test_sales_load_replay_and_restart(spark, tmp_path):
-    paths, first = _load(spark, tmp_path, "r", [_ts(50)])
+    store, first = _load(spark, tmp_path, "r", [_ts(50)])
     vbak, vbap = _frames(spark)
     # Replaying the committed range changes nothing.
-    incremental.merge_sales_batch(spark, vbak.where(f"_loaded_at <= '{_ts(50)}'"),
-                                  vbap.where(f"_loaded_at <= '{_ts(50)}'"), paths, 4)
-    again = normalize(tuple(r) for r in incremental.sales_lines(spark, paths).collect())
+    change = store.change()
+    incremental.merge_sales_batch(change, vbak.where(f"_loaded_at <= '{_ts(50)}'"),
+                                  vbap.where(f"_loaded_at <= '{_ts(50)}'"))
+    change.commit()
+    again = normalize(tuple(r) for r in incremental.sales_lines(store).collect())
     assert again == first
     # A restart continues after the committed watermark.
-    assert kt.last_commit(spark, paths.commits)[1] == _ts(50)
-    incremental.load_sales_increment(spark, vbak, vbap, paths, _ts(400), 4)
+    assert store.current().loaded_until == _ts(50)
+    incremental.load_sales_increment(vbak, vbap, store, _ts(400))
     _, full = _load(spark, tmp_path, "full", [_ts(400)])
-    assert normalize(tuple(r) for r in incremental.sales_lines(spark, paths).collect()) == full
+    assert normalize(tuple(r) for r in incremental.sales_lines(store).collect()) == full
 
 
 # Made-up customer master rows: an unchanged re-extract, an address change, a late row
@@ -102,10 +104,10 @@ CUSTOMERS = [
 def _history(spark, tmp_path, name, bounds):
     from starforge.sources.raw import RAW_SCHEMAS
     kna1 = spark.createDataFrame(CUSTOMERS, RAW_SCHEMAS["kna1"])
-    paths = incremental.CustomerHistoryPaths(str(tmp_path / name))
+    store = KeyedStore(spark, str(tmp_path / name), 4)
     for b in bounds:
-        incremental.load_customer_increment(spark, kna1, paths, b, 4)
-    return sorted(tuple(r) for r in incremental.customer_history(spark, paths).collect())
+        incremental.load_customer_increment(kna1, store, b)
+    return sorted(tuple(r) for r in incremental.customer_history(store).collect())
 
 
 def test_customer_history_independent_of_batches(spark, tmp_path):

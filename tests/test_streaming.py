@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from compare import normalize
+from starforge.operators.keyed_tables import KeyedStore
 from starforge.sources.raw import RAW_SCHEMAS, source_stream
 from starforge.streaming import movements as ms
 from starforge.streaming import sales as ss
@@ -46,25 +47,25 @@ def _expected_balances(rows):
 
 
 def test_stock_balance_stream_restarts_without_double_counting(spark, tmp_path):
-    landing, table, ck = tmp_path / "landing", str(tmp_path / "balances"), str(tmp_path / "ck")
+    landing, table, ck = tmp_path / "landing", KeyedStore(spark, str(tmp_path / "balances"), 4), str(tmp_path / "ck")
     _land(spark, landing, FIRST, 0)
-    ms.stock_balance_stream(spark, source_stream(spark, str(landing), "mseg"), table, ck, buckets=4).awaitTermination()
-    assert normalize(tuple(r) for r in ms.stock_balances(spark, table).collect()) == _expected_balances(FIRST)
+    ms.stock_balance_stream(source_stream(spark, str(landing), "mseg"), table, ck).awaitTermination()
+    assert normalize(tuple(r) for r in ms.stock_balances(table).collect()) == _expected_balances(FIRST)
     _land(spark, landing, SECOND, 1)
-    ms.stock_balance_stream(spark, source_stream(spark, str(landing), "mseg"), table, ck, buckets=4).awaitTermination()
+    ms.stock_balance_stream(source_stream(spark, str(landing), "mseg"), table, ck).awaitTermination()
     # A restart with nothing new changes nothing.
-    ms.stock_balance_stream(spark, source_stream(spark, str(landing), "mseg"), table, ck, buckets=4).awaitTermination()
-    got = normalize(tuple(r) for r in ms.stock_balances(spark, table).collect())
+    ms.stock_balance_stream(source_stream(spark, str(landing), "mseg"), table, ck).awaitTermination()
+    got = normalize(tuple(r) for r in ms.stock_balances(table).collect())
     assert got == _expected_balances(FIRST + SECOND)
 
 
 def test_movement_dedup_keeps_first_seen_line(spark, tmp_path):
-    landing, table, ck = tmp_path / "landing", str(tmp_path / "dedup"), str(tmp_path / "ck")
+    landing, table, ck = tmp_path / "landing", KeyedStore(spark, str(tmp_path / "dedup"), 4), str(tmp_path / "ck")
     _land(spark, landing, FIRST, 0)
-    ms.movement_dedup_stream(spark, source_stream(spark, str(landing), "mseg"), table, ck, 4).awaitTermination()
+    ms.movement_dedup_stream(source_stream(spark, str(landing), "mseg"), table, ck).awaitTermination()
     _land(spark, landing, SECOND, 1)
-    ms.movement_dedup_stream(spark, source_stream(spark, str(landing), "mseg"), table, ck, 4).awaitTermination()
-    rows = ms.deduplicated_movements(spark, table).collect()
+    ms.movement_dedup_stream(source_stream(spark, str(landing), "mseg"), table, ck).awaitTermination()
+    rows = ms.deduplicated_movements(table).collect()
     keys = [(r.mblnr, r.mjahr, r.zeile) for r in rows]
     assert len(keys) == len(set(keys)) == 5
     m4 = [r for r in rows if r.mblnr == "4900000004"][0]
@@ -72,20 +73,20 @@ def test_movement_dedup_keeps_first_seen_line(spark, tmp_path):
 
 
 def test_load_quality_counts_every_received_row(spark, tmp_path):
-    landing, table, ck = tmp_path / "landing", str(tmp_path / "q"), str(tmp_path / "ck")
+    landing, table, ck = tmp_path / "landing", KeyedStore(spark, str(tmp_path / "q"), 2), str(tmp_path / "ck")
     t = dt.datetime(2024, 6, 1, 23, 59)
     items = [("1", "000010", None, "x", Decimal("0.000"), "EA", Decimal("-1.00"), "EUR", "1000", None, t),
              ("1", "000010", None, "x", Decimal("0.000"), "EA", Decimal("-1.00"), "EUR", "1000", None, t),
              ("2", "000010", "M", "x", None, "EA", None, "EUR", "1000", None, t + dt.timedelta(minutes=2))]
     spark.createDataFrame(items, RAW_SCHEMAS["vbap"]).write.parquet(f"{landing}/vbap.parquet")
-    ss.load_quality_stream(spark, source_stream(spark, str(landing), "vbap"), table, ck, 2).awaitTermination()
-    got = {r.load_day: tuple(r)[1:] for r in ss.load_quality(spark, table).collect()}
+    ss.load_quality_stream(source_stream(spark, str(landing), "vbap"), table, ck).awaitTermination()
+    got = {r.load_day: tuple(r)[1:] for r in ss.load_quality(table).collect()}
     assert got == {dt.date(2024, 6, 1): (2, 2, 0, 2, 0, 0, 2), dt.date(2024, 6, 2): (1, 0, 1, 0, 0, 1, 0)}
 
 
 def test_daily_revenue_stream_retracts_changed_and_returned_lines(spark, tmp_path):
-    landing, root, ck = tmp_path / "landing", str(tmp_path / "rev"), str(tmp_path / "ck")
-    paths = ss.DailyRevenuePaths(root)
+    landing, ck = tmp_path / "landing", str(tmp_path / "ck")
+    store = KeyedStore(spark, str(tmp_path / "rev"), 4)
     t0 = dt.datetime(2024, 3, 1, 5)
     day = dt.date(2024, 3, 1)
     # Made-up sales documents: two orders on one day, then a changed item and a return.
@@ -103,10 +104,10 @@ def test_daily_revenue_stream_retracts_changed_and_returned_lines(spark, tmp_pat
         spark.createDataFrame(i, RAW_SCHEMAS["vbap"]).write.mode("append").parquet(f"{landing}/vbap.parquet")
 
     def run():
-        ss.daily_revenue_stream(spark, source_stream(spark, str(landing), "vbak"),
-                                source_stream(spark, str(landing), "vbap"), paths, ck, 4).awaitTermination()
+        ss.daily_revenue_stream(source_stream(spark, str(landing), "vbak"), source_stream(spark, str(landing), "vbap"),
+                                store, ck).awaitTermination()
         return {(r.order_date, r.currency): (r.lines, r.orders, r.net_value)
-                for r in ss.daily_revenue(spark, paths).collect()}
+                for r in ss.daily_revenue(store).collect()}
 
     land(h1, i1)
     assert run() == {(day, "EUR"): (2, 1, Decimal("15.00")), (day, "USD"): (1, 1, Decimal("7.00"))}
