@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.keyed_tables import KeyedStore
 from starforge.plans import (
-    cohorts, currency, extracts, incremental, inventory, marts, purchasing, quality_checks, reservations,
+    baskets, cohorts, currency, extracts, incremental, inventory, marts, purchasing, quality_checks, reservations,
     restatement, revenue, sales_reports, stock_age,
 )
 from starforge.plans.warehouse import STAGING_MODELS, BuildSettings, BuiltWarehouse, build_marts, build_report, ensure_marts
@@ -185,6 +185,10 @@ def pareto_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_reports.pareto(stg_sales(spark, source_dir), "customer_id")
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.products_bought_together(stg_sales(spark, source_dir))
+
+
 def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_reports.open_order_backlog(stg_sales(spark, source_dir))
 
