@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from starforge.operators.keyed_tables import KeyedStore
 from starforge.plans import (
-    baskets, cohorts, currency, extracts, incremental, inventory, marts, purchasing, quality_checks, reservations,
-    restatement, revenue, sales_reports, stock_age,
+    baskets, cohorts, currency, extracts, forecast, incremental, inventory, marts, purchasing, quality_checks,
+    reservations, restatement, revenue, sales_reports, stock_age,
 )
 from starforge.plans.warehouse import STAGING_MODELS, BuildSettings, BuiltWarehouse, build_marts, build_report, ensure_marts
 from starforge.sources.catalog import Warehouse, scratch_path
@@ -268,6 +268,10 @@ def _policy(spark: SparkSession, source_dir: str, monthly: bool = False,
     return inventory.inventory_policy(inv, p, demand, AS_OF, critical_first=critical_first)
 
 
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.demand_forecast(stg_sales(spark, source_dir), AS_OF)
+
+
 def inventory_policy(spark: SparkSession, source_dir: str) -> DataFrame:
     return _policy(spark, source_dir)
 
