@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starforge.functions.numeric import whole_quotient
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -51,10 +53,13 @@ def inventory_turnover(sold: str | Column, on_hand: str | Column) -> Column:
     return F.when((h > 0) & (n > 0), F.round(n / h, 2)).otherwise(F.lit(0)).cast("decimal(20,2)")
 
 
-def days_of_supply(on_hand: str | Column, mean_demand: str | Column, none: int = 999) -> Column:
-    """On hand / (mean demand / 30) to whole days when demand is positive, else ``none``."""
-    h, m = _col(on_hand), _col(mean_demand)
-    return F.when(m > 0, F.round(F.lit(30.0) * h.cast("double") / m, 0)).otherwise(F.lit(none)).cast("bigint")
+def days_of_supply(on_hand: str | Column, demand: str | Column, observations: str | Column, none: int = 999) -> Column:
+    """On hand / (mean demand / 30) to whole days when demand is positive, else ``none``.
+
+    The mean is ``demand`` / ``observations``. All is divided once, so that exact halves round up.
+    """
+    needed = _col(on_hand) * F.lit(30) * _col(observations).cast("decimal(10,0)")
+    return F.when(_col(demand) > 0, whole_quotient(needed, _col(demand))).otherwise(F.lit(none)).cast("bigint")
 
 
 def _safety_term(sd: Column, z: float, lead: float) -> Column:

@@ -264,7 +264,7 @@ def _policy(spark: SparkSession, source_dir: str, monthly: bool = False,
     inv, b = _inventory(spark, source_dir)
     s, d, p = b.mart("fct_sales"), b.mart("dim_date"), b.mart("dim_product")
     demand = (inventory.monthly_demand(s, d, p, SETTINGS.calendar_rows, AS_OF) if monthly
-              else inventory.sales_velocity(s, d, p, SETTINGS.calendar_rows, AS_OF))
+              else inventory.line_demand(s, d, p, SETTINGS.calendar_rows, AS_OF))
     return inventory.inventory_policy(inv, p, demand, AS_OF, critical_first=critical_first)
 
 

@@ -131,7 +131,7 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFram
 
 
 def first_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Collapse rows that share a key to one (for dimensions whose repeats are identical)."""
+    """Collapse rows that share a key to the least of them, comparing the other columns in order, NULLs first."""
     others = [c for c in df.columns if c != key]
     best = F.min(F.struct(*[F.col(c) for c in others])).alias("__best")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"__best.{c}").alias(c) for c in others])

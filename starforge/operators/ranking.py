@@ -1,14 +1,14 @@
 """Global ranks and running shares without moving every row into one partition.
 
-A window with no ``partitionBy`` sorts the whole input in one task. Instead,
-rows are cut into value ranges ("buckets") whose order is known:
+A window with no ``partitionBy`` sorts the whole input in one task. Instead, rows are dealt into
+ranges of the wanted order ("buckets"):
 
-1. ``approxQuantile`` picks split points; they only affect balance, not results.
-2. Each row gets the bucket of its value; tied values always share a bucket.
-3. Per-bucket counts and sums (one row per bucket, a bounded table) become
-   offsets on the driver and are broadcast back.
-4. A window *partitioned by bucket* finishes the order inside each bucket;
-   the global position is the bucket offset plus the position inside it.
+1. Spark's range partitioning samples the values and gives each task a range; the rows are stored
+   with the number of theirs.
+2. Per-range counts and sums (one row per range, a bounded table) become offsets on the driver
+   and are broadcast back.
+3. A window *partitioned by range* finishes the order inside each one; the global position is
+   the offset plus the position inside it.
 
 For percent ranks the rows are first reduced to distinct values with their
 multiplicities, so a value held by a third of all rows is one row, not a hot
@@ -31,21 +31,11 @@ def default_buckets(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
 
 
-def _splits(df: DataFrame, value_col: str, buckets: int) -> list[float]:
-    probs = [i / buckets for i in range(1, buckets)]
-    qs = df.select(F.col(value_col).cast("double").alias("__v")).where("__v IS NOT NULL") \
-        .stat.approxQuantile("__v", probs, 1.0 / (4 * buckets)) if probs else []
-    return sorted(set(q for q in qs if q is not None))
-
-
-def _bucket_desc(value: Column, splits: list[float]) -> Column:
-    """Bucket index for descending order with NULLs first: NULL 0, then largest values 1, ..."""
-    v = value.cast("double")
-    expr = F.when(value.isNull(), F.lit(0))
-    n = len(splits)
-    for i, s in enumerate(reversed(splits)):
-        expr = expr.when(v > F.lit(s), F.lit(i + 1))
-    return expr.otherwise(F.lit(n + 1))
+def _in_ranges(df: DataFrame, order: Sequence[Column], buckets: int | None) -> DataFrame:
+    """The rows, stored, with the range of the given order that each falls into; ranges count upwards."""
+    checkpoint_root(df.sparkSession)
+    return (df.repartitionByRange(buckets or default_buckets(df.sparkSession), *order)
+            .withColumn("__bucket", F.spark_partition_id()).checkpoint(eager=True))
 
 
 def _offsets(spark: SparkSession, totals: list, cols: Sequence[str]) -> tuple[DataFrame, dict]:
@@ -75,10 +65,7 @@ def percent_rank_desc(df: DataFrame, value_col: str, out_col: str = "value_perce
     """
     spark = df.sparkSession
     values = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("__c"))
-    checkpoint_root(spark)
-    values = values.checkpoint(eager=True)
-    splits = _splits(values, value_col, buckets or default_buckets(spark))
-    values = values.withColumn("__bucket", _bucket_desc(F.col(value_col), splits))
+    values = _in_ranges(values, [F.desc_nulls_first(value_col)], buckets)
     totals = values.groupBy("__bucket").agg(F.sum("__c").alias("count")).collect()
     off, total = _offsets(spark, totals, ["count"])
     n = total["count"]
@@ -99,36 +86,33 @@ def cumulative_share_desc(df: DataFrame, value_col: str, tie_cols: Sequence[str]
     """Order rows by ``value_col`` descending (ties by ``tie_cols`` ascending, NULLs first).
 
     Adds ``rank_position`` (1-based), ``running_total`` (sum up to and including the
-    row), ``share`` = running / total and ``prev_share`` = the share before
-    the row, all computed without a single-partition window. Rows with a NULL
-    value should be removed by the caller.
+    row), ``total`` (of all rows) and ``share`` = running / total, all computed without a
+    single-partition window. Rows with a NULL value should be removed by the caller.
+    To compare a share with a limit, use ``starts_below``, which is exact.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    df = df.checkpoint(eager=True)
-    splits = _splits(df, value_col, buckets or default_buckets(spark))
-    b = df.withColumn("__bucket", _bucket_desc(F.col(value_col), splits))
+    order = [F.desc_nulls_first(value_col)] + [F.asc_nulls_first(c) for c in tie_cols]
+    b = _in_ranges(df, order, buckets)
     totals = b.groupBy("__bucket").agg(F.count(F.lit(1)).alias("count"),
                                        F.sum(value_col).alias("sum")).collect()
     off, total = _offsets(spark, totals, ["count", "sum"])
     grand = total["sum"]
-    order = [F.desc_nulls_first(value_col)] + [F.asc_nulls_first(c) for c in tie_cols]
     w = Window.partitionBy("__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = (b.withColumn("__pos_in", F.row_number().over(w))
            .withColumn("__run_in", F.sum(value_col).over(w))
            .join(off, "__bucket")
            .withColumn("rank_position", (F.col("__off_count") + F.col("__pos_in")).cast("long"))
            .withColumn("running_total", F.col("__off_sum") + F.col("__run_in")))
-    if grand:
-        g = F.lit(float(grand))
-        out = (out.withColumn("share", F.col("running_total").cast("double") / g)
-               .withColumn("prev_share", (F.col("running_total") - F.col(value_col)).cast("double") / g))
-    else:
-        out = out.withColumn("share", F.lit(None).cast("double")).withColumn(
-            "prev_share", F.lit(None).cast("double"))
+    out = out.withColumn("total", F.lit(grand).cast("decimal(38,6)")).withColumn(
+        "share", F.col("running_total").cast("double") / F.lit(float(grand) or None))
     return out.drop("__bucket", "__pos_in", "__run_in", "__off_count", "__off_sum")
 
 
+def starts_below(value_col: str, percent: int) -> Column:
+    """Whether the rows before this one have less than ``percent`` % of the total, without rounding."""
+    return (F.col("running_total") - F.col(value_col)) * 100 < F.col("total") * percent
+
+
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
                     position_col: str = "position") -> DataFrame:
     """The first ``k`` rows of each group in the given order.

@@ -19,7 +19,7 @@ from starforge.functions.decode import stock_movement_class
 from starforge.functions.keys import surrogate_key
 from starforge.operators.conform import trailing_months
 from starforge.operators.dimensional import bounded_broadcast, snapshot_at
-from starforge.operators.ranking import cumulative_share_desc, percent_rank_desc
+from starforge.operators.ranking import cumulative_share_desc, percent_rank_desc, starts_below
 
 POSITION = ["material_id", "plant", "storage_location"]
 DEFAULT_AS_OF = dt.date(2026, 8, 1)
@@ -121,9 +121,16 @@ def _trailing_lines(sales: DataFrame, dates: DataFrame, products: DataFrame, as_
 def sales_velocity(sales: DataFrame, dates: DataFrame, products: DataFrame, calendar_rows: int,
                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per product over the trailing twelve months: active months and line-level demand statistics."""
+    return line_demand(sales, dates, products, calendar_rows, as_of).drop("observations")
+
+
+def line_demand(sales: DataFrame, dates: DataFrame, products: DataFrame, calendar_rows: int,
+                as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """``sales_velocity`` with the number of quantities that its mean is over."""
     lines = _trailing_lines(sales, dates, products, as_of, calendar_rows)
     return lines.groupBy("product_key", "material_id").agg(
         F.count_distinct("year_month").alias("active_months"),
+        F.count("order_quantity").alias("observations"),
         F.sum("order_quantity").alias("total_qty_sold_12m"),
         F.avg(F.col("order_quantity").cast("double")).alias("avg_monthly_qty"),
         F.stddev_samp(F.col("order_quantity").cast("double")).alias("stddev_monthly_qty"))
@@ -135,7 +142,7 @@ def monthly_demand(sales: DataFrame, dates: DataFrame, products: DataFrame, cale
     lines = _trailing_lines(sales, dates, products, as_of, calendar_rows)
     per_month = lines.groupBy("material_id", "year_month").agg(F.sum("order_quantity").alias("mq"))
     return per_month.groupBy("material_id").agg(
-        F.sum("mq").alias("total_qty_sold_12m"),
+        F.sum("mq").alias("total_qty_sold_12m"), F.count("mq").alias("observations"),
         F.avg(F.col("mq").cast("double")).alias("avg_monthly_qty"),
         F.stddev_samp(F.col("mq").cast("double")).alias("stddev_monthly_qty"))
 
@@ -173,28 +180,27 @@ def inventory_policy(inventory: DataFrame, products: DataFrame, demand: DataFram
     """Turnover, cover, safety stock, reorder point, classes and action per stock row.
 
     ``demand`` has one row per material with total_qty_sold_12m (n),
-    avg_monthly_qty (m) and stddev_monthly_qty (s). The ABC percentile is a
-    global rank computed in value buckets rather than in one partition.
+    avg_monthly_qty (m), stddev_monthly_qty (s) and observations, the number of quantities in the mean. The ABC
+    percentile is a global rank computed in value ranges rather than in one partition, before demand is joined.
     """
     stock = (snapshot_at(inventory, as_of)
              .select("product_key", "plant", "quantity_on_hand", "stock_value", "last_movement_date"))
     prod = products.select("product_key", "material_id", "material_type_desc", "product_category")
-    dm = demand.select("material_id", F.col("total_qty_sold_12m").alias("n"),
+    dm = demand.select("material_id", F.col("total_qty_sold_12m").alias("n"), "observations",
                        F.col("avg_monthly_qty").alias("m"), F.col("stddev_monthly_qty").alias("s"))
-    rows = stock.join(prod, "product_key").join(dm, "material_id", "left")
-    rows = rows.select(
+    ranked = percent_rank_desc(stock.join(prod, "product_key"), "stock_value", "value_percentile")
+    rows = ranked.join(dm, "material_id", "left").select(
         "material_id", "material_type_desc", "product_category", "plant", "quantity_on_hand",
-        "stock_value",
+        "stock_value", "value_percentile",
         measures.days_since("last_movement_date", as_of).alias("days_since_movement"),
         measures.default_zero("m").alias("avg_monthly_demand"),
         measures.default_zero("s").alias("demand_variability"),
         measures.inventory_turnover("n", "quantity_on_hand").alias("inventory_turnover"),
-        measures.days_of_supply("quantity_on_hand", "m").alias("days_of_supply"),
+        measures.days_of_supply("quantity_on_hand", "n", "observations").alias("days_of_supply"),
         measures.safety_stock("s").alias("safety_stock"),
         measures.reorder_point("m", "s").alias("reorder_point"),
     ).withColumn("stock_movement_class", stock_movement_class("days_since_movement"))
-    ranked = percent_rank_desc(rows, "stock_value", "value_percentile")
-    out = (ranked.withColumn("abc_class", abc_class(F.col("value_percentile")))
+    out = (rows.withColumn("abc_class", abc_class(F.col("value_percentile")))
            .withColumn("action_recommendation", stock_action(critical_first)))
     return out.select(*POLICY_COLUMNS).orderBy(F.desc_nulls_first("stock_value"))
 
@@ -203,10 +209,9 @@ def stock_value_pareto(inventory: DataFrame) -> DataFrame:
     """ABC classes by cumulative share of positive stock value (A to 80%, B to 95%)."""
     pos = inventory.where(F.col("stock_value") > 0).select(*POSITION, "stock_value")
     ranked = cumulative_share_desc(pos, "stock_value", POSITION)
-    prev = F.col("prev_share")
     return ranked.select(
         *POSITION, "stock_value", F.col("share").alias("cumulative_share"),
-        F.when(prev < 0.8, "A").when(prev < 0.95, "B").otherwise("C").alias("value_class"))
+        F.when(starts_below("stock_value", 80), "A").when(starts_below("stock_value", 95), "B").otherwise("C").alias("value_class"))
 
 
 def dead_stock_report(inventory: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -199,14 +199,14 @@ def sales_enriched(sales: DataFrame, customers: DataFrame, products: DataFrame,
                    dates: DataFrame, calendar_rows: int | None = None) -> DataFrame:
     """Sales lines widened with customer, product and calendar attributes; every line is kept.
 
-    Product rows sharing a key are identical, so they are collapsed to one row
-    per key first and never multiply a line.
+    Product rows can share a key and differ. The least of them, comparing all columns in order with
+    NULLs first, gives the attributes, so they never multiply a line.
     """
     bound = calendar_rows if calendar_rows is not None else calendar_row_bound()
     cust = customers.select("customer_key", "customer_id", "customer_name", "customer_segment",
                             "sales_region")
-    prod = first_per_key(products.select("product_key", "material_id", "material_type_desc",
-                                         "product_category", "weight_category"), "product_key")
+    prod = first_per_key(products, "product_key").select(
+        "product_key", "material_id", "material_type_desc", "product_category", "weight_category")
     cal_ = dates.select("date_key", "calendar_date", "year_month", "fiscal_year", "fiscal_quarter")
     j = lookup_key(sales, cust, "customer_key", "customer_key",
                    ["customer_id", "customer_name", "customer_segment", "sales_region"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.calendar import year_month
 from starforge.functions.numeric import percent
-from starforge.operators.ranking import cumulative_share_desc
+from starforge.operators.ranking import cumulative_share_desc, starts_below
 
 
 def open_order_backlog(stg_sales: DataFrame) -> DataFrame:
@@ -20,11 +20,11 @@ def open_order_backlog(stg_sales: DataFrame) -> DataFrame:
                 F.sum("net_value").alias("backlog_value")))
 
 
-def pareto(stg_sales: DataFrame, entity: str, cutoff: float = 0.8) -> DataFrame:
+def pareto(stg_sales: DataFrame, entity: str, cutoff: int = 80) -> DataFrame:
     """Entities by descending revenue with cumulative share; ``is_core`` marks the shortest
-    prefix reaching ``cutoff`` of the revenue of all entities with positive revenue.
+    prefix reaching ``cutoff`` % of the revenue of all entities with positive revenue.
 
-    The running total is computed in value buckets, never in a single partition.
+    The running total is computed in value ranges, never in a single partition.
     """
     rev = (stg_sales.where(F.col(entity).isNotNull()).groupBy(entity)
            .agg(F.sum("net_value").alias("revenue"))
@@ -32,7 +32,7 @@ def pareto(stg_sales: DataFrame, entity: str, cutoff: float = 0.8) -> DataFrame:
     ranked = cumulative_share_desc(rev, "revenue", [entity])
     return ranked.select(entity, "revenue", F.col("rank_position").alias("revenue_rank"),
                          F.col("share").alias("cumulative_share"),
-                         (F.col("prev_share") < F.lit(cutoff)).alias("is_core"))
+                         starts_below("revenue", cutoff).alias("is_core"))
 
 
 # Order types that staging removes: returns and credit memos.

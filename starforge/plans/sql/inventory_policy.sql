@@ -1,7 +1,7 @@
 -- Inventory policy per stock row on 2026-08-01: turnover, cover, safety stock, reorder point,
 -- movement class, ABC class by percent rank of value, and the first matching action.
 WITH velocity AS (
-    SELECT p.material_id, sum(f.order_quantity) AS n,
+    SELECT p.material_id, sum(f.order_quantity) AS n, count(f.order_quantity) AS k,
            avg(CAST(f.order_quantity AS DOUBLE)) AS m,
            stddev_samp(CAST(f.order_quantity AS DOUBLE)) AS s
     FROM fct_sales f JOIN dim_date d ON f.date_key = d.date_key
@@ -11,7 +11,7 @@ WITH velocity AS (
 ),
 base AS (
     SELECT p.material_id, p.material_type_desc, p.product_category, i.plant,
-           i.quantity_on_hand AS h, i.stock_value, i.last_movement_date, v.n, v.m, v.s
+           i.quantity_on_hand AS h, i.stock_value, i.last_movement_date, v.n, v.k, v.m, v.s
     FROM fct_inventory i JOIN dim_product p ON i.product_key = p.product_key
     LEFT JOIN velocity v ON p.material_id = v.material_id
     WHERE i.snapshot_date = DATE '2026-08-01'
@@ -25,7 +25,8 @@ calc AS (
                      * ((200 * abs(CAST(n * 1000 AS HUGEINT)) + abs(CAST(h * 1000 AS HUGEINT)))
                         // (2 * abs(CAST(h * 1000 AS HUGEINT)))) AS DECIMAL(38,0)) * 0.01
                 ELSE 0 END AS DECIMAL(20,2)) AS inventory_turnover,
-           CAST(CASE WHEN m > 0 THEN round(30.0 * CAST(h AS DOUBLE) / m, 0) ELSE 999 END AS BIGINT) AS days_of_supply,
+           CAST(CASE WHEN n > 0 THEN sign(h) * ((60 * k * abs(CAST(h * 1000 AS HUGEINT)) + CAST(n * 1000 AS HUGEINT))
+                                                // (2 * CAST(n * 1000 AS HUGEINT))) ELSE 999 END AS BIGINT) AS days_of_supply,
            CAST(CASE WHEN s > 0 THEN round(1.65 * s * sqrt(2.0), 0) ELSE 0 END AS BIGINT) AS safety_stock,
            CAST(CASE WHEN m > 0 THEN round(m / 2 + 1.65 * s * sqrt(2.0), 0) ELSE 0 END AS BIGINT) AS reorder_point,
            CASE WHEN DATE '2026-08-01' - last_movement_date > 365 THEN 'Dead Stock'

@@ -11,5 +11,5 @@ r AS (
 )
 SELECT customer_id, CAST(revenue AS DECIMAL(25,2)) AS revenue, CAST(revenue_rank AS BIGINT) AS revenue_rank,
        CAST(running AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
-       CAST(running - revenue AS DOUBLE) / CAST(total AS DOUBLE) < 0.8 AS is_core
+       (running - revenue) * 100 < total * 80 AS is_core
 FROM r

@@ -4,8 +4,16 @@ WITH prod AS (
     SELECT product_key, material_id, material_type_desc, product_category, weight_category
     FROM (SELECT *, row_number() OVER (
               PARTITION BY product_key
-              ORDER BY material_id ASC NULLS FIRST, material_type_desc ASC NULLS FIRST,
-                       product_category ASC NULLS FIRST, weight_category ASC NULLS FIRST) AS rn
+              ORDER BY material_id NULLS FIRST, material_type NULLS FIRST,
+                       industry_sector NULLS FIRST, material_group NULLS FIRST,
+                       base_unit_of_measure NULLS FIRST, order_unit NULLS FIRST,
+                       weight_unit NULLS FIRST, net_weight NULLS FIRST, gross_weight NULLS FIRST,
+                       division NULLS FIRST, product_hierarchy NULLS FIRST,
+                       material_type_desc NULLS FIRST, product_category NULLS FIRST,
+                       product_subcategory NULLS FIRST, product_line NULLS FIRST,
+                       weight_category NULLS FIRST, created_date NULLS FIRST,
+                       last_changed_date NULLS FIRST, days_since_creation NULLS FIRST,
+                       _loaded_at NULLS FIRST) AS rn
           FROM dim_product) t
     WHERE rn = 1
 )

@@ -9,7 +9,7 @@ r AS (
 )
 SELECT material_id, plant, storage_location, stock_value,
        CAST(running AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
-       CASE WHEN CAST(running - stock_value AS DOUBLE) / CAST(total AS DOUBLE) < 0.8 THEN 'A'
-            WHEN CAST(running - stock_value AS DOUBLE) / CAST(total AS DOUBLE) < 0.95 THEN 'B'
+       CASE WHEN (running - stock_value) * 100 < total * 80 THEN 'A'
+            WHEN (running - stock_value) * 100 < total * 95 THEN 'B'
             ELSE 'C' END AS value_class
 FROM r
