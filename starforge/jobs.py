@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starforge.operators.keyed_tables import KeyedStore
 from starforge.plans import (
     baskets, cohorts, currency, extracts, forecast, incremental, inventory, marts, purchasing, quality_checks,
-    reservations, restatement, revenue, sales_reports, stock_age,
+    reservations, restatement, revenue, sales_reports, stock_age, stock_snapshots,
 )
 from starforge.plans.warehouse import STAGING_MODELS, BuildSettings, BuiltWarehouse, build_marts, build_report, ensure_marts
 from starforge.sources.catalog import Warehouse, scratch_path
@@ -32,6 +32,7 @@ SETTINGS = BuildSettings()
 AS_OF = SETTINGS.as_of
 # Days of the daily stock balance report, both inclusive.
 DAILY_BALANCE_RANGE = (dt.date(2026, 7, 1), dt.date(2026, 7, 31))
+QUARTER_ENDS = (dt.date(2025, 9, 30), dt.date(2025, 12, 31), dt.date(2026, 3, 31), dt.date(2026, 6, 30))
 
 
 def _raw(spark: SparkSession, source_dir: str, names=WAREHOUSE_SOURCES) -> dict[str, DataFrame]:
@@ -430,6 +431,18 @@ def customer_scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.customer_history(store)
 
 
+def quarter_end_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Close the last four quarters, each with what was loaded by then, and correct them by what came later."""
+    mseg = source_scan(spark, source_dir, "mseg")
+    store = _new_store(spark, "quarter_end_stock")
+    for day in QUARTER_ENDS:
+        stock_snapshots.keep_stock_days(mseg, store, dt.datetime.combine(day, dt.time.max), [day])
+    latest = mseg.agg(F.max("_loaded_at")).first()[0]
+    if latest:
+        stock_snapshots.keep_stock_days(mseg, store, max(latest, store.current().loaded_until))
+    return stock_snapshots.stock_days(store)
+
+
 # -- streams ---------------------------------------------------------------------------------
 # Each run starts a fresh stream over the landed files with its own checkpoint,
 # processes everything available, and returns the kept table.
