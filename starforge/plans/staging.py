@@ -131,11 +131,17 @@ def stg_vendors(lfa1: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME) ->
     return audit_stamp(cast_rename(drop_flagged(lfa1, "loevm"), VENDOR_COLUMNS), load_time)
 
 
+# Columns of a joined header (``h``) and item (``i``), in the order of the staged lines.
+SALES_LINE = [("h", SALES_HEADER_COLUMNS), ("i", SALES_ITEM_KEY), ("h", SALES_HEADER_ATTRS), ("i", SALES_ITEM_MATERIAL),
+              ("h", SALES_HEADER_DATES), ("i", SALES_ITEM_MEASURES)]
+PURCHASE_LINE = [("h", PURCHASE_HEADER_KEY), ("i", PURCHASE_ITEM_KEY), ("h", PURCHASE_HEADER_ATTRS),
+                 ("i", PURCHASE_ITEM_MATERIAL), ("h", PURCHASE_DATES_H), ("i", PURCHASE_DATES_I),
+                 ("i", PURCHASE_ITEM_MEASURES)]
+
+
 def sales_line_columns(load_col: F.Column) -> list[F.Column]:
     """Projection of a joined sales header (``h``) and item (``i``) to a staged sales line."""
-    return (typed_columns(SALES_HEADER_COLUMNS, "h") + typed_columns(SALES_ITEM_KEY, "i")
-            + typed_columns(SALES_HEADER_ATTRS, "h") + typed_columns(SALES_ITEM_MATERIAL, "i")
-            + typed_columns(SALES_HEADER_DATES, "h") + typed_columns(SALES_ITEM_MEASURES, "i")
+    return ([c for side, columns in SALES_LINE for c in typed_columns(columns, side)]
             + [sales_status(F.col("h.gbstk")).alias("processing_status"), load_col.alias("_loaded_at")])
 
 
@@ -150,10 +156,7 @@ def stg_purchase_orders(ekko: DataFrame, ekpo: DataFrame,
                         load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Purchase lines of headers without a deletion indicator, with decoded status."""
     headers = keep_blank(ekko, "loekz")
-    cols = (typed_columns(PURCHASE_HEADER_KEY, "h") + typed_columns(PURCHASE_ITEM_KEY, "i")
-            + typed_columns(PURCHASE_HEADER_ATTRS, "h") + typed_columns(PURCHASE_ITEM_MATERIAL, "i")
-            + typed_columns(PURCHASE_DATES_H, "h") + typed_columns(PURCHASE_DATES_I, "i")
-            + typed_columns(PURCHASE_ITEM_MEASURES, "i")
+    cols = ([c for side, columns in PURCHASE_LINE for c in typed_columns(columns, side)]
             + [purchase_status(F.col("h.statu")).alias("po_status"),
                F.lit(load_time).cast("timestamp").alias("_loaded_at")])
     return header_item_join(headers, ekpo, "ebeln").select(*cols)

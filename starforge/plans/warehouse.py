@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from starforge.operators.conform import drop_flagged, exclude_codes, keep_blank
 from starforge.operators.dimensional import pair_count
 from starforge.plans import marts, staging
+from starforge.plans.staging_views import publish_staging_views
 from starforge.sources.catalog import Warehouse
 from starforge.sources.raw import WAREHOUSE_SOURCES, source_scan
 
@@ -97,6 +98,7 @@ def build_marts(spark: SparkSession, source_dir: str, wh: Warehouse,
                 settings: BuildSettings = BuildSettings()) -> BuiltWarehouse:
     """Build every model now: staging views, then dimensions, then the facts that read them."""
     built = BuiltWarehouse(spark, source_dir, wh, settings)
+    publish_staging_views(spark, source_dir, wh, settings.load_time)
     for name in STAGING_MODELS:
         built.staged(name)
     for name in MART_MODELS:

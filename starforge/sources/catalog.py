@@ -1,7 +1,7 @@
 """Where models live: staging views, mart tables and scratch state.
 
 Staging models are lazy DataFrames published as session views under their own
-names. Marts are Parquet tables registered in the ``<base>_analytics`` schema;
+names; a full build also publishes them as persistent views of the ``<base>_staging`` schema. Marts are Parquet tables registered in the ``<base>_analytics`` schema;
 each build is a new folder under ``<root>/<schema>/<table>`` and becomes the
 table once complete, so a stopped build leaves no trace in it. The root is an
 argument; by default it is the session's ``spark.sql.warehouse.dir``.
@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # A table's name is dropped and created again in two steps that threads must not mix.
@@ -54,6 +55,7 @@ class Warehouse:
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.base = base
         self.analytics_schema = f"{base}_analytics"
+        self.staging_schema = f"{base}_staging"
 
     # -- paths and names ---------------------------------------------------------------
     def table_path(self, name: str, schema: str | None = None) -> str:
@@ -68,6 +70,19 @@ class Warehouse:
         df.createOrReplaceTempView(name)
         return df
 
+    def publish_view(self, name: str, query: str, schema: str | None = None) -> None:
+        """Publish a query as a persistent view, which other sessions of the catalog see too."""
+        schema = schema or self.staging_schema
+        self._ensure_schema(schema)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
+
+    def register_files(self, name: str, path: str, columns: StructType, schema: str) -> None:
+        """Name landed Parquet files as an external table with declared columns; they stay where they are."""
+        self._ensure_schema(schema)
+        with _PUBLISHING:
+            self.spark.sql(f"DROP TABLE IF EXISTS {schema}.{name}")
+            self.spark.catalog.createTable(f"{schema}.{name}", path=path, source="parquet", schema=columns)
+
     # -- mart tables -------------------------------------------------------------------
     def _ensure_schema(self, schema: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION '{self.root}/{schema}'")
@@ -91,7 +106,8 @@ class Warehouse:
         the platform's retention rules.
 
         With ``replace_partitions`` the table keeps its partitions that ``df`` has no
-        rows for (e.g. other snapshot days); otherwise it is replaced whole. With
+        rows for (e.g. other snapshot days); otherwise it is replaced whole. Each partition has
+        a location of its own in the catalog, so the others are neither read nor written. With
         ``rebalance`` the rows are first gathered by partition value into few,
         evenly sized tasks (adaptive execution splits large values), so that a
         table with many partition values gets few files per value instead of one
@@ -103,12 +119,26 @@ class Warehouse:
         if partition_by and rebalance:
             df = df.hint("rebalance", *partition_by)
         df.write.partitionBy(*partition_by).parquet(path)
-        if replace_partitions and self.has_table(name, schema):
-            written = self.spark.read.parquet(path).select(*partition_by).distinct()
-            kept = self.table(name, schema).join(written, list(partition_by), "left_anti")
-            kept.select(*df.columns).write.partitionBy(*partition_by).mode("append").parquet(path)
-        self._publish(name, schema, path, bool(partition_by))
-        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        written = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        if replace_partitions:
+            self._publish_partitions(name, schema, path, written, partition_by)
+        else:
+            self._publish(name, schema, path, bool(partition_by))
+        return written
+
+    def _publish_partitions(self, name: str, schema: str, path: str, written: DataFrame,
+                            partition_by: Sequence[str]) -> None:
+        """Let the partitions just written take their places in the table; their values are dates, numbers or codes."""
+        table = f"{schema}.{name}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in written.schema)
+        with _PUBLISHING:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+                           f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{self.table_path(name, schema)}'")
+            for row in written.select(*partition_by).distinct().collect():
+                values = ", ".join(f"{c} = '{row[c]}'" for c in partition_by)
+                folder = "/".join([path, *(f"{c}={row[c]}" for c in partition_by)])
+                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({values}) LOCATION '{folder}'")
+                self.spark.sql(f"ALTER TABLE {table} PARTITION ({values}) SET LOCATION '{folder}'")
 
     def publish_part(self, name: str, table: str, column: str, value: str, schema: str | None = None) -> None:
         """Publish the rows of a stored table with one value of a partition column as a view without that column."""
