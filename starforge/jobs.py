@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starforge.operators.keyed_tables import KeyedStore
 from starforge.plans import (
     baskets, cohorts, currency, extracts, forecast, incremental, inventory, marts, purchasing, quality_checks,
-    reservations, restatement, revenue, sales_reports, stock_age, stock_snapshots,
+    replenishment, reservations, restatement, revenue, sales_reports, stock_age, stock_snapshots,
 )
 from starforge.plans.warehouse import STAGING_MODELS, BuildSettings, BuiltWarehouse, build_marts, build_report, ensure_marts
 from starforge.sources.catalog import Warehouse, scratch_path
@@ -242,6 +242,12 @@ def inventory_reservations(spark: SparkSession, source_dir: str) -> DataFrame:
     return reservations.inventory_reservations(source_scan(spark, source_dir, "resb"), _inventory(spark, source_dir)[0])
 
 
+def replenishment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return replenishment.replenishment_plan(
+        _marts(spark, source_dir).mart("dim_product"), inventory_reservations(spark, source_dir),
+        sales_velocity(spark, source_dir), _raw(spark, source_dir, ("vbak", "vbap", "ekko", "ekpo")))
+
+
 def stock_age_fifo(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock_age.stock_age_fifo(source_scan(spark, source_dir, "mseg"), AS_OF)
 
