@@ -8,8 +8,10 @@ the chosen miss probability are dropped. Survivors are verified on their full se
 
 A band's bucket may hold very many classes, so its pairs are never all listed. Two
 rounds link each member to one leader of its bucket, a different one in each band. What
-is linked by then needs no further comparison; only members outside the largest linked
-group of their bucket are compared with those they are not yet linked to.
+is linked by then needs no further comparison; only members of one bucket that are in different groups
+are still compared. Small buckets are joined with themselves. A large one, such as many texts that are
+all a little too different, is dealt into blocks: each two blocks meet in a task of their own with
+their full sets, compare there, and leave one link for each two groups they join.
 """
 
 from __future__ import annotations
@@ -34,6 +36,11 @@ BAND_ROWS = 5
 MISS_PROBABILITY = 1e-6
 LEADER_ROUNDS = 2
 TOGETHER = 200_000
+# Buckets with more members are compared in blocks of at most so many members and, on average, shingles.
+MOST_JOINED = 32
+BLOCK_MEMBERS = 400
+BLOCK_SHINGLES = 400_000
+COUNTED_SHINGLES = 4096
 
 _SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0x9e3779b97f4a7c15)) | np.uint64(1)
 
@@ -98,6 +105,79 @@ def _rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share."""
+    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, number, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle that one set holds alone counts only there.
+    common = holders > 1
+    place = np.cumsum(common) - 1
+    kept = common[number]
+    owner, place = owner[kept], place[number[kept]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    counts = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for first in range(0, int(np.count_nonzero(common)), COUNTED_SHINGLES):
+        held = np.zeros((len(sets), COUNTED_SHINGLES), dtype=np.float32)
+        part = slice(*np.searchsorted(place, [first, first + COUNTED_SHINGLES]))
+        held[owner[part], place[part] - first] = 1
+        counts += held @ held.T
+    return counts
+
+
+def links_between_groups(cell: pa.Table) -> pa.Table:
+    """One link (a, b) for each two groups that similar members of two blocks of a bucket join."""
+    signature, bands = (_rows(cell[c].combine_chunks()) for c in ("signature", "bands"))
+    component, block, ids = (cell[c].to_numpy() for c in ("component", "block", "doc_id"))
+    band = int(np.argmax(bands[0] == cell["bucket"][0].as_py()))
+    left, right = [], []
+    for i in range(len(ids) - 1):
+        rest = slice(i + 1, None)
+        # Two members of one block meet where that block meets itself, and any two in the first bucket they share.
+        new = (component[rest] != component[i]) & ((cell["low"][0] == cell["high"][0]) | (block[rest] != block[i]))
+        new &= ~(bands[rest, :band] == bands[i, :band]).any(axis=1)
+        others = i + 1 + np.flatnonzero(new)
+        others = others[likely_similar(np.broadcast_to(signature[i], (len(others), signature.shape[1])), signature[others])]
+        left.append(np.full(len(others), i)), right.append(others)
+    left, right = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
+    used, place = np.unique(np.concatenate((left, right)), return_inverse=True)
+    if not len(used):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    sets = [np.frombuffer(cell["set"][int(i)].as_py(), np.uint64) for i in used]
+    sizes = np.array(list(map(len, sets)))
+    a, b = place[:len(left)], place[len(left):]
+    both = shared_counts(sets)[a, b].astype(np.int64)
+    similar = 100 * both >= SIMILARITY_PERCENT * (sizes[a] + sizes[b] - both)
+    left, right = left[similar], right[similar]
+    groups = np.sort(np.stack((component[left], component[right]), axis=1), axis=1)
+    one = np.unique(groups, axis=0, return_index=True)[1]
+    return pa.table({"a": ids[left[one]], "b": ids[right[one]]})
+
+
+def _compare_blocks(members: DataFrame, leaders: DataFrame, texts: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+    """Links between the groups in large buckets, found block by block."""
+    signed = leaders.select("doc_id", "n_shingles", "signature", "bands")
+    members = members.join(signed, "doc_id")
+    blocks = members.groupBy("bucket").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    sets = texts.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(_shingler(width), "doc_id long, set binary")
+    cells = (members.join(blocks, "bucket").join(sets, "doc_id")
+             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    return scratch.store(cells.select("bucket", "low", "high", "block", "doc_id", "component", "signature", "bands", "set")
+                         .groupBy("bucket", "low", "high").applyInArrow(links_between_groups, "a long, b long"))
+
+
+def _shingler(width: int):
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([shingle_set(t.as_py(), width).tobytes() for t in batch.column("text")],
+                                                  pa.binary())], names=["doc_id", "set"])
+    return shingle
+
+
 def _signatures(documents: DataFrame, width: int) -> DataFrame:
     """(doc_id, n_shingles, set_hash, signature, bands): the signature in 16 bits a row, bands in 64."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,17 +224,11 @@ def _verify(pairs: DataFrame, signatures: DataFrame, texts: DataFrame, width: in
                 keep.append(100 * both >= SIMILARITY_PERCENT * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([shingle_set(t.as_py(), width).tobytes() for t in batch.column("text")],
-                                                  pa.binary())], names=["doc_id", "set"])
-
     signed = signatures.select("doc_id", "signature")
     survivors = scratch.store(pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b")
                               .select("a", "b", "sa", "sb").mapInArrow(prune, "a long, b long"))
     needed = survivors.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(needed, "doc_id").mapInArrow(shingle, "doc_id long, set binary")
+    sets = texts.join(needed, "doc_id").mapInArrow(_shingler(width), "doc_id long, set binary")
     return scratch.store(survivors.join(sets.toDF("a", "ta"), "a").join(sets.toDF("b", "tb"), "b")
                          .select("a", "b", "ta", "tb").mapInArrow(compare, "a long, b long"))
 
@@ -195,8 +269,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
         else:
             sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
             largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
-                                                  F.count(F.lit(1)).alias("parts")).where("parts > 1")
-            open_members = members.join(scratch.store(largest), "bucket").join(
+                                                  F.count(F.lit(1)).alias("parts"), F.sum("n").alias("members")).where("parts > 1")
+            unsettled = scratch.store(members.join(largest, "bucket"))
+            in_blocks = _compare_blocks(unsettled.where(F.col("members") > MOST_JOINED).select("bucket", "doc_id", "component"),
+                                        leaders, texts, shingle_words, scratch)
+            links = links.unionByName(in_blocks)
+            open_members = unsettled.where(F.col("members") <= MOST_JOINED).join(
                 leaders.select("doc_id", "bands", "signature"), "doc_id")
             outside = open_members.where("component != largest").select(
                 F.col("bucket").alias("other_bucket"), F.col("doc_id").alias("other"), F.col("component").alias("other_component"),
