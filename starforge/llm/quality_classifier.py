@@ -140,16 +140,22 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(units, 1) + self.bias, -30, 30)))
 
 
+def text_units(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text's units and the share of each: at most one entry per bucket, however long the text."""
+    units = [b[b > 0] for p in _pieces(text) for b in unit_buckets(np.frombuffer(b" " + p + b" ", np.uint8))]
+    buckets, counts = np.unique(np.concatenate(units), return_counts=True)
+    return buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
+
+
 def train(texts: list[bytes], labels: list[int], seed: int = 7) -> QualityModel:
+    return learn([text_units(text) for text in texts], labels, seed)
+
+
+def learn(documents: list[tuple[np.ndarray, np.ndarray]], labels: list[int], seed: int = 7) -> QualityModel:
     """Fit vectors and softmax layer. Without examples of both classes the model is the smoothed share of good ones."""
     good = sum(labels)
     if good in (0, len(labels)):
         return QualityModel(np.zeros(BUCKETS), float(np.log((good + 1) / (len(labels) - good + 1))))
-    documents = []
-    for text in texts:
-        units = [b[b > 0] for p in _pieces(text) for b in unit_buckets(np.frombuffer(b" " + p + b" ", np.uint8))]
-        buckets, counts = np.unique(np.concatenate(units), return_counts=True)
-        documents.append((buckets, (counts / max(counts.sum(), 1)).astype(np.float32)))
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
@@ -175,16 +181,37 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = SAM
     """Learn from at most ``sample`` of the labelled documents, chosen by a hash of their ids.
 
     ``labels`` has (doc_id, quality), 1 for good; rows with a NULL are ignored. Only
-    ids, texts and labels are read.
+    ids, texts and labels are read. The texts are cut into units where they lie; one task learns from these, and
+    only the finished model comes to the driver.
     """
     chosen = (labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
               .where("doc_id IS NOT NULL AND quality IN (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
               .limit(sample))
     # The sample's size is bounded by its parameter, so it may be broadcast.
     rows = (documents.select("doc_id", text_or_empty("text").cast("binary").alias("text"))
-            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").collect())
-    rows.sort(key=lambda r: (r.doc_id, r.quality, bytes(r.text)))
-    return train([bytes(r.text) for r in rows], [r.quality for r in rows])
+            .join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", F.xxhash64("text").alias("text_hash"), "text"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = [text_units(t.as_py()) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array([u[0] for u in units], pa.list_(pa.int32())),
+                 pa.array([u[1] for u in units], pa.list_(pa.float32()))],
+                names=["doc_id", "quality", "text_hash", "buckets", "shares"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # In a fixed order, so that the same documents give the same model.
+        found = [(tuple(c[i].as_py() for c in batch.columns[:3]), batch.column("buckets")[i].values.to_numpy(),
+                  batch.column("shares")[i].values.to_numpy()) for batch in batches for i in range(len(batch))]
+        found.sort(key=lambda row: row[0])
+        model = learn([row[1:] for row in found], [row[0][1] for row in found])
+        yield pa.RecordBatch.from_arrays([pa.array([model.table.astype(np.float64).tobytes()], pa.binary()), pa.array([model.bias])],
+                                         names=["weights", "bias"])
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    units = rows.mapInArrow(cut, f"doc_id {id_type}, quality int, text_hash long, buckets array<int>, shares array<float>")
+    model = units.repartition(1).mapInArrow(fit, "weights binary, bias double").first()
+    return QualityModel(np.frombuffer(model.weights), model.bias) if model else learn([], [])
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -237,3 +237,18 @@ def test_pipeline_stages_on_repeated_rows_and_rows_without_id(spark, tmp_path):
     assert Counter(r.text for r in clean) == {a: 4, c: 1}
     mixed = corpus_pipeline.mix_by_source(spark, docs, "").collect()
     assert Counter(r.text for r in mixed) == Counter(texts) and sum(r.taken for r in mixed) == 1050
+    # Columns of the documents keep their names and values.
+    named = docs.withColumns({"size": F.lit("large"), "Taken": F.lit("no")})
+    mixed = corpus_pipeline.mix_by_source(spark, named, "").collect()
+    assert {(r["size"], r["Taken"]) for r in mixed} == {("large", "no")} and sum(r.mix_taken for r in mixed) == 1050
+
+
+def test_model_learned_by_spark_equals_one_learned_here(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, 30) if i % 2 else "buy now " * 20 + prose(rng, 5) for i in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    found = quality_classifier.fit_quality_model(documents, labels)
+    expected = quality_classifier.train([t.encode() for t in texts], [i % 2 for i in range(60)])
+    assert found.bias == pytest.approx(expected.bias) and abs(found.table - expected.table).max() < 1e-6
+    assert quality_classifier.fit_quality_model(documents, labels.limit(0)).bias == 0
