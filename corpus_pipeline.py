@@ -61,11 +61,19 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """The documents the mix takes, with how many of their words it takes and when they first come up."""
     # Stored, so that both sides of the join see the same numbers.
     rows = Scratch(spark, "mixed_rows").store(docs.withColumn("__row", F.monotonically_increasing_id()))
-    mix = source_mixing.mix_sources(rows, key="__row").where("taken > 0").select(
-        F.col("__row").alias("__mixed"), "size", "target", "taken", "first_visit")
+    mix = source_mixing.mix_sources(rows.select("__row", "doc_id", "text", "source"), key="__row").where("taken > 0").select(
+        F.col("__row").alias("__mixed"), *[F.col(c).alias(_free_name(c, docs)) for c in ("size", "target", "taken", "first_visit")])
     return rows.join(mix, rows["__row"] == mix["__mixed"]).drop("__row", "__mixed")
 
 
+def _free_name(name: str, docs: DataFrame) -> str:
+    """The name for a new column; where documents have one of that name, ``mix_`` goes before it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"mix_{name}"
+    return name
+
+
 STAGES = [
     ("quality", keep_good_text),
     ("near_duplicates", keep_one_of_each_group),
