@@ -1,30 +1,30 @@
 """Token counts that follow edits without encoding a text again.
 
-A text's pre-tokens are grouped into leaves, and a segment tree keeps the tokens
-and characters below each node. An edit finds its place by the character sums, then
-encodes from a little before it until a pre-token ends where one ended before; from
-there on nothing can differ. Only the sums above the touched leaves change.
+A text is cut into leaves of whole pre-tokens, and a segment tree keeps the tokens
+and characters below each node. An edit finds its place by the character sums, encodes
+the leaves that it touches or whose edges it may change, and updates the sums above them.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 # The split pattern that belongs to the rank file.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 128
-# A pre-token can depend on this many characters after its end.
-LOOK_AHEAD = 2
+# No pre-token goes on from the first of these characters to the second, and none before them depends on what follows.
+SAFE_CUT = re.compile(r"\S(?=[ \n])|[^\W_](?=[.,;:!?\u3001\u3002\uff0c])")
+LEAF_CHARS = 256
+# A leaf that edits have made this many times longer is cut again.
+MOST_GROWTH = 4
 
 
 @cache
@@ -34,48 +34,38 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
 
 
-_PATTERN = regex.compile(PRE_TOKENS)
-
-
 class CountedText:
     """A text with a segment tree over its leaves; ``encoded_chars`` tells how much was encoded so far."""
 
     def __init__(self, text: str, encoding: tiktoken.Encoding):
         self.text, self.encoding, self.encoded_chars = text, encoding, 0
-        self._build(self._leaves(text, 0, len(text), None)[0])
+        self._build(self._leaves(0, len(text), LEAF_CHARS))
 
     @property
     def tokens(self) -> int:
-        return int(self.tree[1][0])
+        return self.tree[1][0]
 
     def _build(self, leaves: list[tuple[int, int]]) -> None:
+        """Sums from the leaves up: node ``i`` has the children ``2 * i`` and ``2 * i + 1``."""
         self.width = 1 << max(len(leaves) - 1, 0).bit_length()
-        self.tree = np.zeros((2 * self.width, 2), dtype=np.int64)
-        if leaves:
-            self.tree[self.width:self.width + len(leaves)] = leaves
-        level = self.width
-        while level > 1:
-            self.tree[level // 2:level] = self.tree[level:2 * level:2] + self.tree[level + 1:2 * level:2]
-            level //= 2
-
-    def _leaves(self, text: str, start: int, least_end: int, old_ends: set[int] | None) -> tuple[list, int]:
-        """Leaves (tokens, characters) from ``start`` to the first old leaf end past ``least_end``, or to the end."""
-        leaves, begin, end = [], start, start
-        for match in _PATTERN.finditer(text, start):
-            end = match.end()
-            if text[end - 1].isspace():
-                continue  # at the end of a leaf, white space would split differently without what follows it
-            meets = old_ends is not None and end >= least_end and end in old_ends
-            if meets or end - begin >= LEAF_CHARS:
-                leaves.append((begin, end))
-                begin = end
-            if meets:
-                break
-        if end > begin:
-            leaves.append((begin, end))
-        counts = [len(t) for t in self.encoding.encode_ordinary_batch([text[a:b] for a, b in leaves], num_threads=1)]
+        self.tree = [(0, 0)] * self.width + leaves + [(0, 0)] * (self.width - len(leaves))
+        for node in range(self.width - 1, 0, -1):
+            self._add_up(node)
+
+    def _add_up(self, node: int) -> None:
+        (tokens, chars), (more_tokens, more_chars) = self.tree[2 * node:2 * node + 2]
+        self.tree[node] = tokens + more_tokens, chars + more_chars
+
+    def _leaves(self, start: int, end: int, size: int) -> list[tuple[int, int]]:
+        """Leaves (tokens, characters) of at least ``size`` characters; the last one may be shorter."""
         self.encoded_chars += end - start
-        return [(n, b - a) for n, (a, b) in zip(counts, leaves, strict=True)], end
+        leaves = []
+        while start < end:
+            cut = SAFE_CUT.search(self.text, start + size - 1, end)
+            stop = cut.end() if cut else end
+            leaves.append((len(self.encoding.encode_ordinary(self.text[start:stop])), stop - start))
+            start = stop
+        return leaves
 
     def _leaf_at(self, char: int) -> tuple[int, int]:
         """The leaf that holds a character, and where the leaf starts."""
@@ -83,7 +73,7 @@ class CountedText:
         while node < self.width:
             node *= 2
             if char >= start + self.tree[node][1]:
-                start += int(self.tree[node][1])
+                start += self.tree[node][1]
                 node += 1
         return node - self.width, start
 
@@ -91,26 +81,25 @@ class CountedText:
         """Replace the characters from ``start`` to ``end`` and update the counts."""
         start = min(max(start, 0), len(self.text))
         end = min(max(end, start), len(self.text))
-        text = self.text[:start] + replacement + self.text[end:]
-        shift = len(text) - len(self.text)
-        first, first_start = self._leaf_at(max(start - LOOK_AHEAD, 0)) if self.text else (0, 0)
-        sizes = self.tree[self.width:, 1]
-        ends = np.cumsum(sizes)
-        used = int(np.count_nonzero(sizes))
-        later = {int(e) + shift for e in ends[first:used] if e >= end}
-        leaves, stop = self._leaves(text, first_start, start + len(replacement), later)
-        last = int(np.searchsorted(ends[:used], stop - shift, side="left")) + 1 if stop < len(text) else used
-        self.text = text
-        if len(leaves) == last - first:
-            for i, leaf in enumerate(leaves):
-                node = self.width + first + i
-                change = np.array(leaf) - self.tree[node]
-                while node:
-                    self.tree[node] += change
-                    node //= 2
-        else:
-            kept = [tuple(x) for x in self.tree[self.width:self.width + used].tolist()]
-            self._build(kept[:first] + leaves + kept[last:])
+        # A cut is safe by the characters on both sides, so the ones next to the edit count as touched.
+        first, begin = self._leaf_at(max(start - 1, 0))
+        last, stop = self._leaf_at(max(min(end, len(self.text) - 1), 0))
+        stop += self.tree[self.width + last][1] + len(replacement) - (end - start)
+        self.text = self.text[:start] + replacement + self.text[end:]
+
+        places = last - first + 1
+        size = max(LEAF_CHARS, -(-(stop - begin) // places))
+        leaves = self._leaves(begin, stop, size if size <= MOST_GROWTH * LEAF_CHARS else LEAF_CHARS)
+        if len(leaves) > places:  # only the sums are made anew, no other leaf is encoded
+            kept = self.tree[self.width:]
+            self._build([leaf for leaf in kept[:first] + leaves + kept[last + 1:] if leaf[1]])
+            return
+        self.tree[self.width + first:self.width + last + 1] = leaves + [(0, 0)] * (places - len(leaves))
+        low, high = (self.width + first) // 2, (self.width + last) // 2
+        while low:
+            for node in range(low, high + 1):
+                self._add_up(node)
+            low, high = low // 2, high // 2
 
 
 def count_revisions(documents: DataFrame, ranks_file: str) -> DataFrame:
