@@ -5,7 +5,8 @@ case and closing punctuation go. Windows of five template words are joined by ha
 with those of the benchmark. Where windows hold placeholders, their values must fit
 together: within one occurrence, each value of the item must be replaced by one and
 the same value, as in a question that was asked again with other figures. Windows with
-another value than the most frequent one are left out.
+another value than the most frequent one are left out. A window of placeholders alone
+says nothing, so it is joined by its values: lists of numbers match only equal lists.
 
 The words that windows cover decide. A document leaks an item when it holds four fifths of
 its words, with any values; or half of its words with the same values, as an edited or
@@ -64,8 +65,10 @@ def _windows(texts: DataFrame, key: str, places: bool = False) -> DataFrame:
         return F.struct(start.alias("start"), F.xxhash64(form).alias("hash"), slots.alias("slots"))
 
     starts = F.sequence(F.lit(1), F.size("form") - (WINDOW_WORDS - 1))
+    values = F.transform("slots", lambda s: F.regexp_replace(s["value"] if places else s, CLOSING, ""))
     return (split.where(F.size("form") >= WINDOW_WORDS)
-            .select(key, F.explode(F.transform(starts, window)).alias("window")).select(key, "window.*"))
+            .select(key, F.explode(F.transform(starts, window)).alias("window")).select(key, "window.*")
+            .withColumn("hash", F.when(F.size("slots") == WINDOW_WORDS, F.xxhash64(values)).otherwise(F.col("hash"))))
 
 
 def _fitting(windows: Column, pairs: Column) -> Column:
