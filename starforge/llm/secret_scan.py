@@ -28,6 +28,8 @@ BASE_KINDS = ("assign", "access", "hex")
 COPIED_TEXTS = 10
 COPIED_OWNERS = 3
 MASK = "[secret]"
+# So many matches of a text are put into places at a time.
+BLOCK = 256
 
 
 SPAN_TYPE = "struct<start:int,rank:int,end:int,kind:string,secret_start:int,hash:string>"
@@ -38,7 +40,7 @@ def _spans(text: Column, kind: str) -> Column:
 
     Offsets count code points, the end is exclusive. ``split`` gives the text between the
     matches and ``regexp_extract_all`` the matches, so their lengths add up to positions.
-    The array grows span by span, which is quadratic in the spans of one text.
+    Arrays grow by copying, so matches are taken in blocks, and only whole blocks are put together.
     """
     pattern, group, least = KINDS[kind]
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -59,7 +61,19 @@ def _spans(text: Column, kind: str) -> Column:
         found = F.when(accepted, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, nothing, step, lambda state: state["found"]))
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda s: s.withField("start", s["start"] + state["at"]).withField(
+            "end", s["end"] + state["at"]).withField("secret_start", s["secret_start"] + state["at"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["found"], F.array(moved)).alias("found"))
+
+    def in_blocks(matches: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(matches), F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda first: F.aggregate(F.slice(matches, first, BLOCK), nothing, step))
+        no_blocks = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN_TYPE}>>").alias("found"))
+        return F.aggregate(blocks, no_blocks, join, lambda state: F.flatten(state["found"]))
+
+    # In an array of its own, so that the patterns run once and not for every block.
+    return F.when(text.rlike(pattern), F.transform(F.array(parts), in_blocks)[0])
 
 
 def _candidates(text: Column) -> Column:
