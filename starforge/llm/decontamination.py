@@ -50,19 +50,21 @@ def _windows(texts: DataFrame, key: str, places: bool = False) -> DataFrame:
 
     With ``places``, slots also tell at which word each value stands.
     """
+    def slot(word: Column, place: Column) -> Column:
+        value = F.col("said")[place]
+        return F.when(word.startswith("<"), F.struct((place + 1).alias("at"), value.alias("value")) if places else value)
+
+    # Placeholders are looked up once a text, not once a window.
     split = (texts.select(key, text_or_empty("text").alias("text")).withColumn("template", template(F.col("text")))
              .withColumn("form", words(F.col("template")))
-             .withColumn("said", F.when(F.col("template").rlike("<(?:name|unit|num)>"), words(F.col("text")))))
+             .withColumn("said", F.when(F.col("template").rlike("<(?:name|unit|num)>"), words(F.col("text"))))
+             .withColumn("said", F.when(F.col("said").isNotNull(), F.transform("form", slot))))
 
     def window(start: Column) -> Column:
-        form = F.slice("form", start, F.lit(WINDOW_WORDS))
-        said = F.slice("said", start, F.lit(WINDOW_WORDS))
         slots = F.when(F.col("said").isNotNull(), F.filter(
-            F.zip_with(form, said, lambda f, s: F.when(f.startswith("<"), s)), lambda s: s.isNotNull()))
-        if places:
-            at = F.filter(F.transform(form, lambda f, i: F.when(f.startswith("<"), start + i)), lambda i: i.isNotNull())
-            slots = F.zip_with(at, slots, lambda i, s: F.struct(i.alias("at"), s.alias("value")))
-        return F.struct(start.alias("start"), F.xxhash64(form).alias("hash"), slots.alias("slots"))
+            F.slice("said", start, F.lit(WINDOW_WORDS)), lambda s: s.isNotNull()))
+        return F.struct(start.alias("start"), F.xxhash64(F.slice("form", start, F.lit(WINDOW_WORDS))).alias("hash"),
+                        slots.alias("slots"))
 
     starts = F.sequence(F.lit(1), F.size("form") - (WINDOW_WORDS - 1))
     values = F.transform("slots", lambda s: F.regexp_replace(s["value"] if places else s, CLOSING, ""))
