@@ -88,7 +88,7 @@ def page_archives(spark: SparkSession, corpus_dir: str) -> DataFrame:
     records = warc.read_records(spark, path)
     measured = (records.withColumn("read_bytes", F.octet_length("payload"))
                 .withColumn("read_digest", F.when(F.col("record_type") == "response",
-                                                  warc.payload_digest(F.col("payload")))).drop("payload"))
+                                                  warc.payload_digest(F.col("payload")))).drop("payload", "headers"))
     captures = warc.assemble_captures(measured)
     is_revisit = F.col("response.record_type") == "revisit"
     stored_bytes = F.col("metadata.fields")["payloadlength"].cast("long")
@@ -98,7 +98,7 @@ def page_archives(spark: SparkSession, corpus_dir: str) -> DataFrame:
         F.when(is_revisit, F.substring_index("response.payload_digest", ":", -1))
         .otherwise(F.col("response.read_digest")).alias("payload_digest"),
         F.col("response.record_type").alias("record_type"),
-        F.regexp_extract("response.refers_to", r"<urn:page:(\d+):payload>", 1).cast("long").alias("refers_to"))
+        F.col("metadata.fields")["payloadpageid"].cast("long").alias("refers_to"))
 
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
