@@ -9,6 +9,9 @@ text, because a repeated passage may cross lines.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +29,23 @@ REPEAT_WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 MAX_LOST_SHARE = 0.5
 SHORT_LINE_WORDS = 12
+# A menu is at least four lines in a row of at most four words each, all without punctuation.
+MENU_LINES = 4
+MENU_LINE_WORDS = 4
+# A line of so many words has punctuation in it, if it is made of sentences.
+LONG_LINE_WORDS = 25
+TEASER_END = r"(?:\.\.\.|[\u2026\u00bb\u203a>])[\x20\x09-\x0D]*$"
 
 
 def bad_line(line: Column) -> Column:
-    """True for a line of navigation, symbol noise, shouting or boilerplate.
+    """True for a line of navigation, symbol noise, shouting, boilerplate, or without punctuation where it belongs.
 
     * navigation: at least three bars, and a bar for every four words or more
     * symbol noise: at least four words, and a third of them end in symbols
     * shouting: at least four words, repeated exclamation marks, and mostly capitals
     * boilerplate: at most twelve words and one of the known phrases
+    * teaser: at most twelve words, cut off by an ellipsis or followed by an arrow
+    * word list: at least 25 words and no punctuation at all
     """
     n_words = F.size(words(line))
     bars = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
@@ -45,7 +56,21 @@ def bad_line(line: Column) -> Column:
     return ((line.contains("|") & (bars >= 3) & (bars * 4 >= n_words))
             | (line.rlike(SYMBOLS) & (n_words >= 4) & (noisy * 3 >= n_words))
             | (line.contains("!!") & (n_words >= 4) & (capitals > small))
-            | (phrase & (n_words <= SHORT_LINE_WORDS)))
+            | (phrase & (n_words <= SHORT_LINE_WORDS))
+            | (line.rlike(TEASER_END) & (n_words <= SHORT_LINE_WORDS))
+            | (~line.rlike(r"\p{P}") & (n_words >= LONG_LINE_WORDS)))
+
+
+def menu_entry(line: Column) -> Column:
+    """True for a line that could stand in a menu: a few words without punctuation."""
+    return line.rlike(r"[^\x20\x09-\x0D]") & ~line.rlike(r"\p{P}") & (F.size(words(line)) <= MENU_LINE_WORDS)
+
+
+def _in_menu(entries: Column, place: Column) -> Column:
+    """Whether the line at ``place`` belongs to a run of menu entries, from the array of all lines' marks."""
+    def run(first: int) -> Column:
+        return reduce(and_, (F.coalesce(F.get(entries, place + i), F.lit(False)) for i in range(first, first + MENU_LINES)))
+    return F.get(entries, place) & reduce(or_, (run(-back) for back in range(MENU_LINES)))
 
 
 def _window_hashes(word_list: Column) -> Column:
@@ -83,8 +108,8 @@ def line_quality(documents: DataFrame) -> DataFrame:
     the text that bad lines hold), kept and cleaned_text (without bad lines).
 
     NULL text counts as empty, and an empty text fails for its few words.
-    Repeated rows each get their result; an empty table gives an empty one. Every
-    row is judged by itself, so there is no shuffle and no group to grow.
+    Repeated rows each get their result; an empty table gives an empty one. Long
+    texts are measured whole, in time that grows with their length. Every row is judged by itself, so there is no shuffle and no group to grow.
     """
     docs = (documents.select("doc_id", text_or_empty("text").alias("text"))
             .withColumn("words", words(F.col("text")))
@@ -97,7 +122,8 @@ def line_quality(documents: DataFrame) -> DataFrame:
 
     worded = F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = (starts.withColumn("worded", worded)
-                .withColumn("good", F.filter("lines", lambda line: ~bad_line(line)))
+                .withColumn("entries", F.transform("lines", menu_entry))
+                .withColumn("good", F.filter("lines", lambda line, i: ~bad_line(line) & ~_in_menu(F.col("entries"), i)))
                 .select("doc_id",
                         F.size("words").cast("long").alias("n_words"),
                         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
