@@ -29,6 +29,9 @@ REPEAT_WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 MAX_LOST_SHARE = 0.5
 SHORT_LINE_WORDS = 12
+# Reads no further than one word past a short line.
+MORE_THAN_SHORT = (rf"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{SHORT_LINE_WORDS}}}"
+                   r"[^\x20\x09-\x0D]")
 # A menu is at least four lines in a row of at most four words each, all without punctuation.
 MENU_LINES = 4
 MENU_LINE_WORDS = 4
@@ -56,9 +59,8 @@ def bad_line(line: Column) -> Column:
     return ((line.contains("|") & (bars >= 3) & (bars * 4 >= n_words))
             | (line.rlike(SYMBOLS) & (n_words >= 4) & (noisy * 3 >= n_words))
             | (line.contains("!!") & (n_words >= 4) & (capitals > small))
-            | (phrase & (n_words <= SHORT_LINE_WORDS))
-            | (line.rlike(TEASER_END) & (n_words <= SHORT_LINE_WORDS))
-            | (~line.rlike(r"\p{P}") & (n_words >= LONG_LINE_WORDS)))
+            | F.when(line.rlike(MORE_THAN_SHORT), ~line.rlike(r"\p{P}") & (n_words >= LONG_LINE_WORDS))
+            .otherwise(phrase | line.rlike(TEASER_END)))
 
 
 def menu_entry(line: Column) -> Column:
