@@ -90,7 +90,9 @@ class BuiltWarehouse:
         return self._marts[name]
 
     def mart(self, name: str) -> DataFrame:
-        return self.stored(name, lambda: self._model(name),
+        # Gathered by year first: a task sorts its rows by partition before it writes them, and
+        # the joined lines come in partitions too large for that.
+        return self.stored(name, lambda: self._model(name), rebalance=True,
                            partition_by=[marts.SALES_PARTITION] if name == "fct_sales" else [])
 
 

@@ -3,7 +3,11 @@
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+from pyspark.sql import functions as F
+
 from starforge import jobs
+from starforge.sources.raw import RAW_SCHEMAS
 
 
 def test_a_mart_needs_only_its_own_extracts(spark, sf0001, tmp_path):
@@ -27,3 +31,25 @@ def test_changed_extracts_give_changed_marts(spark, sf0001, tmp_path):
     rows.write.mode("append").parquet(str(tmp_path / "kna1.parquet"))
     assert jobs.ensure_marts(spark, str(tmp_path)).mart("dim_customer").count() == 2 * n
     assert before.count() == n
+
+
+@pytest.fixture
+def extracts_of_two_years(spark, tmp_path):
+    """Made-up extracts: 4000 orders of one line each over two years, the first order twice."""
+    orders = spark.range(0, 4000, numPartitions=8).select(
+        F.lpad(F.col("id").cast("string"), 10, "0").alias("doc"), F.date_add(F.lit("2024-01-01"), (F.col("id") % 731).cast("int")).alias("day"))
+    headers = orders.select(F.col("doc").alias("vbeln"), F.lit("OR").alias("auart"), F.lit("C1").alias("kunnr"), F.col("day").alias("erdat"))
+    rows = {"vbak": headers.unionByName(headers.where("vbeln = '0000000000'")),
+            "vbap": orders.select(F.col("doc").alias("vbeln"), F.lit("10").alias("posnr"), F.lit("M1").alias("matnr"), F.lit(1).alias("netwr")),
+            "kna1": spark.sql("SELECT 'C1' AS kunnr, false AS loevm"), "mara": spark.sql("SELECT 'M1' AS matnr, false AS lvorm"),
+            "lfa1": spark.sql("SELECT 'V1' AS lifnr, false AS loevm"), "ekko": spark.sql("SELECT 'P1' AS ebeln, 'V1' AS lifnr"),
+            "ekpo": spark.sql("SELECT 'P1' AS ebeln, '1' AS ebelp")}
+    for name, df in rows.items():
+        df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in RAW_SCHEMAS[name]]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_sales_fact_is_gathered_by_year(spark, extracts_of_two_years):
+    files = jobs.fct_sales(spark, extracts_of_two_years).inputFiles()
+    assert len(files) == 2
