@@ -19,6 +19,7 @@ from starforge.operators.conform import drop_flagged, exclude_codes, keep_blank
 from starforge.operators.dimensional import pair_count
 from starforge.plans import marts, staging
 from starforge.plans.staging_views import publish_staging_views
+from starforge.session import size_shuffles
 from starforge.sources.catalog import Warehouse
 from starforge.sources.raw import WAREHOUSE_SOURCES, source_scan
 
@@ -58,6 +59,7 @@ class BuiltWarehouse:
                  settings: BuildSettings = BuildSettings()):
         self.spark, self.source_dir, self.warehouse, self.settings = spark, source_dir, warehouse, settings
         self._marts: dict[str, DataFrame] = {}
+        size_shuffles(spark, source_dir)
 
     def staged(self, name: str) -> DataFrame:
         model, sources = STAGING_SOURCES[name]

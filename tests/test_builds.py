@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from starforge import jobs
+from starforge import jobs, session
 from starforge.sources.raw import RAW_SCHEMAS
 
 
@@ -50,6 +50,27 @@ def extracts_of_two_years(spark, tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def one_partition(spark, monkeypatch):
+    """Shuffles of one partition that adaptive execution doesn't join, and extracts that count as large."""
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 1000)
+    conf = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", session.INITIAL_PARTITIONS_CONF: None}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for settings in (conf, before):
+        for k, v in settings.items():
+            spark.conf.set(k, v) if v else spark.conf.unset(k)
+        if settings is conf:
+            yield
+
+
 def test_sales_fact_is_gathered_by_year(spark, extracts_of_two_years):
     files = jobs.fct_sales(spark, extracts_of_two_years).inputFiles()
     assert len(files) == 2
+
+
+def test_values_of_large_extracts_are_counted_in_many_tasks(spark, extracts_of_two_years, one_partition):
+    jobs.check_unique(spark, extracts_of_two_years)
+    orders = jobs.source_scan(spark, extracts_of_two_years, "vbak")
+    counted = orders.groupBy("vbeln").count().select(F.spark_partition_id()).distinct().count()
+    assert counted > 1
