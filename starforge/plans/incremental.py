@@ -26,6 +26,9 @@ SALES_LINE_COLUMNS = ["sales_order_id", "line_item", "order_type", "sales_org",
                       "order_quantity", "sales_unit", "net_value", "currency", "plant",
                       "storage_location", "processing_status", "_loaded_at"]
 HEADERS, LINES = "sales_headers", "sales_lines"
+HEADER_KEY, LINE_KEY = ["vbeln"], ["vbeln", "posnr"]
+# Batches that a bucket gathers before its superseded rows are dropped.
+MERGED_AFTER = 16
 
 
 def line_table_schema() -> T.StructType:
@@ -46,7 +49,7 @@ def line_table_schema() -> T.StructType:
 
 def derive_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
     """Latest items with their latest header; lines of returns, credits, untyped or missing
-    headers are kept in the table but marked ``is_sales_line = false``."""
+    headers are kept but marked ``is_sales_line = false``."""
     h = headers.alias("h")
     i = items.alias("i")
     joined = i.join(h, F.col("i.vbeln") == F.col("h.vbeln"), "left")
@@ -61,25 +64,40 @@ def derive_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
     return out.select(*line_table_schema().fieldNames())
 
 
+def _upsert_versions(change: Change, table: str, rows: DataFrame, schema: T.StructType, keys: list[str],
+                     touched: list[int]) -> None:
+    """Add row versions to the touched buckets, merging these once they hold ``MERGED_AFTER`` parts."""
+    stored = change.tables.get(table, {})
+    rows = rows.select(*schema.fieldNames())
+    if max(len(stored.get(str(b), [])) for b in touched) < MERGED_AFTER:
+        change.append(table, rows, ["vbeln"])
+    else:
+        merged = latest_per_key(change.read(table, schema, touched).unionByName(rows), keys, "_loaded_at")
+        change.replace(table, merged, ["vbeln"], touched)
+
+
 def merge_sales_batch(change: Change, vbak_batch: DataFrame, vbap_batch: DataFrame) -> list[int]:
-    """Merge one batch of header and item rows into the keyed tables; returns the buckets it touched."""
+    """Merge one batch of header and item rows into the keyed tables; returns the buckets it touched.
+
+    Order numbers spread a batch over all buckets, so only its own rows are written; they replace the
+    earlier versions of their keys in ``latest_lines``.
+    """
     keys = vbak_batch.select("vbeln").unionByName(vbap_batch.select("vbeln"))
     touched = change.touched(keys, ["vbeln"])
-    if not touched:
-        return touched
-    header_schema, item_schema = RAW_SCHEMAS["vbak"], RAW_SCHEMAS["vbap"]
-    old_headers = change.read(HEADERS, header_schema, touched)
-    headers = latest_per_key(old_headers.unionByName(vbak_batch.select(*header_schema.fieldNames())),
-                             ["vbeln"], "_loaded_at")
-    old_items = change.read(LINES, item_schema, touched)
-    items = latest_per_key(old_items.unionByName(vbap_batch.select(*item_schema.fieldNames())),
-                           ["vbeln", "posnr"], "_loaded_at")
-    change.replace(HEADERS, headers, ["vbeln"], touched)
-    merged_headers = change.read(HEADERS, header_schema, touched)
-    change.replace(LINES, derive_lines(items, merged_headers), ["vbeln"], touched)
+    if touched:
+        _upsert_versions(change, HEADERS, vbak_batch, RAW_SCHEMAS["vbak"], HEADER_KEY, touched)
+        _upsert_versions(change, LINES, vbap_batch, RAW_SCHEMAS["vbap"], LINE_KEY, touched)
     return touched
 
 
+def latest_lines(change: Change, buckets: list[int] | None = None) -> DataFrame:
+    """The lines of the given buckets, or of all, each from the latest versions of its item and header."""
+    # Dealt by order once, for the choice of versions and the join alike.
+    headers = change.read(HEADERS, RAW_SCHEMAS["vbak"], buckets).repartition("vbeln")
+    items = change.read(LINES, RAW_SCHEMAS["vbap"], buckets).repartition("vbeln")
+    return derive_lines(latest_per_key(items, LINE_KEY, "_loaded_at"), latest_per_key(headers, HEADER_KEY, "_loaded_at"))
+
+
 def _after(watermark: dt.datetime | None, up_to: dt.datetime) -> Column:
     loaded = F.col("_loaded_at") <= F.lit(up_to)
     return loaded if watermark is None else loaded & (F.col("_loaded_at") > F.lit(watermark))
@@ -95,7 +113,7 @@ def load_sales_increment(vbak: DataFrame, vbap: DataFrame, store: KeyedStore, up
 
 def sales_lines(store: KeyedStore) -> DataFrame:
     """The current keyed sales line table: one row per (sales_order_id, line_item)."""
-    return store.read(LINES, line_table_schema()).where(F.col("is_sales_line")).select(
+    return latest_lines(store.change()).where(F.col("is_sales_line")).select(
         *[c for c in SALES_LINE_COLUMNS if c != "_loaded_at"], F.col("line_loaded_at").alias("_loaded_at"))
 
 

@@ -78,9 +78,8 @@ def fold_revenue(change: Change, rows: DataFrame) -> None:
                                             rows.where("kind = 'i'").select("item.*"))
     if not touched:
         return
-    schema = incremental.line_table_schema()
-    before = change.committed().read(incremental.LINES, schema, touched)
-    after = change.read(incremental.LINES, schema, touched)
+    before = incremental.latest_lines(change.committed(), touched)
+    after = incremental.latest_lines(change, touched)
     moved = _totals(_share_of_days(after, 1).unionByName(_share_of_days(before, -1))).where(
         "lines != 0 OR orders != 0 OR valued_lines != 0 OR net_value != 0")
     days = change.touched(moved, GROUP)

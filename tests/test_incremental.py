@@ -122,3 +122,21 @@ def test_customer_history_independent_of_batches(spark, tmp_path):
     ]
     assert acme[2][11] == "B 2b"  # the same-day correction replaced the earlier load
     assert {r[0] for r in one} == {"0000000100", "0000000300"}  # NULL-blocked row left out
+
+
+def test_sales_load_writes_only_new_rows(spark, tmp_path):
+    store, _ = _load(spark, tmp_path, "w", [_ts(50)])
+    stored = store.current().parts()
+    vbak, vbap = _frames(spark)
+    incremental.load_sales_increment(vbak, vbap, store, _ts(400))
+    added = [f"{store.root}/{part}" for part in store.current().parts() - stored]
+    assert stored < store.current().parts()
+    assert sum(spark.read.parquet(part).count() for part in added) == sum(r[-1] > _ts(50) for r in HEADERS + ITEMS)
+
+
+def test_sales_load_drops_superseded_rows(spark, tmp_path, monkeypatch):
+    _, full = _load(spark, tmp_path, "full", [_ts(400)])
+    monkeypatch.setattr(incremental, "MERGED_AFTER", 2)
+    store, merged = _load(spark, tmp_path, "merged", [_ts(d) for d in (0, 1, 30, 41, 60, 89, 90, 400)], buckets=1)
+    assert merged == full
+    assert max(len(parts) for table in store.current().tables.values() for parts in table.values()) <= 2
