@@ -74,3 +74,11 @@ def test_values_of_large_extracts_are_counted_in_many_tasks(spark, extracts_of_t
     orders = jobs.source_scan(spark, extracts_of_two_years, "vbak")
     counted = orders.groupBy("vbeln").count().select(F.spark_partition_id()).distinct().count()
     assert counted > 1
+
+
+def test_report_on_large_extracts(spark, extracts_of_two_years, one_partition):
+    report = jobs.quality_report(spark, extracts_of_two_years)
+    assert int(spark.conf.get(session.INITIAL_PARTITIONS_CONF)) > 1
+    found = {(r.table_name, r.column_name): r.failures for r in report.where("check_name = 'unique' AND NOT passed").collect()}
+    assert found == {("vbak", "vbeln"): 1, ("fct_sales", "sales_key"): 1}
+    assert report.count() == 50
