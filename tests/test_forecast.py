@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from starforge import jobs
 from starforge.plans.forecast import demand_forecast
 
@@ -15,8 +14,8 @@ FIRST = dt.date(2026, 5, 1)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_backtest_error_close_to_a_plain_mean(spark, scale):
-    sales = jobs.stg_sales(spark, os.path.join(data_root(), scale)).where("material_id IS NOT NULL")
+def test_backtest_error_close_to_a_plain_mean(spark, sf0001, scale):
+    sales = jobs.stg_sales(spark, os.path.join(os.path.dirname(sf0001), scale)).where("material_id IS NOT NULL")
     found = demand_forecast(sales, AS_OF).cache()
     plain = sales.groupBy("material_id").agg((F.coalesce(F.sum(F.when(
         F.col("order_date").between(dt.date(2025, 5, 1), dt.date(2026, 4, 30)), F.col("order_quantity"))), F.lit(0)) / 12)
