@@ -75,10 +75,11 @@ def point_in_time_lookup(fact: DataFrame, dim: DataFrame, fact_col: str, dim_col
 
 
 def missing_parents(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Child rows with a non-NULL key that no parent row carries (an anti join)."""
-    p = parent.select(F.col(parent_col).alias("__pk")).where(F.col("__pk").isNotNull())
+    """Child rows with a non-NULL key that no parent row carries."""
+    p = parent.select(F.col(parent_col).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
+    # An anti join would be moved below the aggregation of a grouped child, back to its single rows.
     return (child.where(F.col(child_col).isNotNull())
-            .join(p, F.col(child_col) == F.col("__pk"), "left_anti"))
+            .join(p, F.col(child_col) == F.col("__pk"), "left").where(F.col("__pk").isNull()).drop("__pk"))
 
 
 def version_numbers(df: DataFrame, key: str, order: str, tie_breakers: Sequence[str] = (),

@@ -26,10 +26,18 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """Non-NULL values with their number of rows (``occurrences``).
+
+    Joining these instead of the rows keeps a value that many rows share from
+    filling one task.
+    """
+    return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Non-NULL values that occur on two or more rows, with their number of rows."""
-    return (df.where(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
+    return value_counts(df, column).where(F.col("occurrences") > 1)
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
@@ -41,8 +49,9 @@ def check_accepted_values(df: DataFrame, column: str, values: Iterable[str]) ->
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL key has no parent row."""
     p = parent.select(F.col(field).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
+    # An anti join would be moved below the aggregation of a grouped child, back to its single rows.
     return (child.where(F.col(column).isNotNull())
-            .join(p, F.col(column) == F.col("__pk"), "left_anti"))
+            .join(p, F.col(column) == F.col("__pk"), "left").where(F.col("__pk").isNull()).drop("__pk"))
 
 
 def check_range(df: DataFrame, column: str, low=None, high=None) -> DataFrame:
@@ -75,8 +84,11 @@ def unique_failures(df: DataFrame, table: str, column: str) -> DataFrame:
         F.lit("unique").alias("check_name"), F.col("failures").cast("long"))
 
 
-def count_as_check(violations: DataFrame, table: str, column: str | None, check: str) -> DataFrame:
-    return violations.agg(F.count(F.lit(1)).alias("failures")).select(
+def count_as_check(violations: DataFrame, table: str, column: str | None, check: str,
+                   rows: str | None = None) -> DataFrame:
+    """Number of violations; ``rows`` names the column that says how many each row stands for."""
+    failures = F.coalesce(F.sum(rows), F.lit(0)) if rows else F.count(F.lit(1))
+    return violations.agg(failures.alias("failures")).select(
         F.lit(table).alias("table_name"), F.lit(column).cast("string").alias("column_name"),
         F.lit(check).alias("check_name"), F.col("failures").cast("long"))
 

@@ -8,7 +8,7 @@ the facts' foreign keys, and two business rules on the sales fact.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +64,10 @@ def check_source_keys(raw: Tables) -> DataFrame:
     return q.with_passed(q.union_all(_key_checks(raw, SOURCE_NOT_NULL_UNIQUE, SOURCE_NOT_NULL)))
 
 
-def check_orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def check_orphan_sales(sales: DataFrame, customers: DataFrame,
+                       columns: Sequence[str] = ("sales_key", "sales_order_id", "customer_key")) -> DataFrame:
     """Sales rows whose customer key is set but unknown to the customer dimension."""
-    return missing_parents(sales, "customer_key", customers, "customer_key").select(
-        "sales_key", "sales_order_id", "customer_key")
+    return missing_parents(sales, "customer_key", customers, "customer_key").select(*columns)
 
 
 def check_non_negative_sales(sales: DataFrame) -> DataFrame:
@@ -91,11 +91,13 @@ def quality_report(raw: Tables, models: Tables) -> DataFrame:
     for t, c, values in ACCEPTED_VALUES:
         parts.append(q.count_as_check(q.check_accepted_values(tables[t], c, values), t, c, "accepted_values"))
     for child, col, parent, field in RELATIONSHIPS:
-        parts.append(q.count_as_check(q.check_relationship(tables[child], col, tables[parent], field),
-                                      child, col, "relationships"))
+        keys = q.value_counts(tables[child], col)
+        parts.append(q.count_as_check(q.check_relationship(keys, col, tables[parent], field),
+                                      child, col, "relationships", rows="occurrences"))
     sales = tables["fct_sales"]
-    parts.append(q.count_as_check(check_orphan_sales(sales, tables["dim_customer"]), "fct_sales", None,
-                                  "assert_no_orphan_sales"))
+    orphans = check_orphan_sales(q.value_counts(sales, "customer_key"), tables["dim_customer"],
+                                 ["customer_key", "occurrences"])
+    parts.append(q.count_as_check(orphans, "fct_sales", None, "assert_no_orphan_sales", rows="occurrences"))
     parts.append(q.count_as_check(check_non_negative_sales(sales), "fct_sales", None,
                                   "assert_positive_net_value"))
     return q.with_passed(q.union_all(parts))
@@ -123,9 +125,9 @@ def check_relationships(tables: Tables) -> DataFrame:
     """Fact keys without a parent: (relation, key_value, child_rows)."""
     parts = []
     for child, col, parent, field in RELATIONSHIPS:
-        v = q.check_relationship(tables[child], col, tables[parent], field)
-        parts.append(v.groupBy(F.col(col).alias("key_value")).agg(F.count(F.lit(1)).alias("child_rows"))
-                     .select(F.lit(f"{child}.{col}").alias("relation"), "key_value", "child_rows"))
+        v = q.check_relationship(q.value_counts(tables[child], col), col, tables[parent], field)
+        parts.append(v.select(F.lit(f"{child}.{col}").alias("relation"), F.col(col).alias("key_value"),
+                              F.col("occurrences").alias("child_rows")))
     return q.union_all(parts)
 
 

@@ -50,6 +50,17 @@ def test_calendar_is_broadcast(plans):
     assert "BroadcastHashJoin" in plans["revenue_trend"]
 
 
+@pytest.mark.parametrize("job", ["quality_report", "check_relationships"])
+def test_foreign_keys_are_counted_before_they_are_looked_up(spark, sf0001, job):
+    """Otherwise all rows of a frequent customer or material meet in one task of the join."""
+    nodes = [line.lstrip(" :+-") for line in _plan(getattr(jobs, job)(spark, sf0001)).splitlines()]
+    joins = [i for i, node in enumerate(nodes) if "Join LeftAnti" in node or "Join LeftOuter" in node]
+    assert len(joins) >= 3
+    for i in joins:
+        child = next(n for n in nodes[i + 1:] if not n.startswith(("Sort ", "Exchange", "Project", "Filter")))
+        assert child.startswith("HashAggregate"), nodes[i:i + 5]
+
+
 def test_trailing_demand_prunes_fact_years(spark, sf0001):
     text = _plan(jobs.sales_velocity(spark, sf0001))
     scan = text.split("Scan parquet spark_catalog.erp_analytics.fct_sales", 2)[-1]

@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from starforge import jobs
 from starforge.operators import quality as q
 from starforge.plans import quality_checks
 
@@ -31,6 +34,23 @@ def test_report_counts_failures_and_passes(spark):
     except AssertionError as e:
         assert "3 data checks failed" in str(e)
 
+def test_every_row_of_an_unknown_key_is_a_failure(spark, sf0001):
+    tables = jobs._check_tables(spark, sf0001)
+    # Made-up keys: every third line names an unknown customer, every other third none.
+    third = F.pmod(F.xxhash64("sales_key"), F.lit(3))
+    tables["fct_sales"] = tables["fct_sales"].withColumn(
+        "customer_key", F.when(third == 0, F.concat(F.lit("unknown "), F.coalesce("plant", F.lit("?")))).when(third == 1, F.col("customer_key")))
+    unknown = tables["fct_sales"].where("customer_key LIKE 'unknown %'")
+    report = quality_checks.quality_report({}, tables)
+    found = {(r.column_name, r.check_name): r.failures for r in report.where("table_name = 'fct_sales'").collect()}
+    n = unknown.count()
+    assert n > unknown.select("customer_key").distinct().count()
+    assert found[("customer_key", "relationships")] == found[(None, "assert_no_orphan_sales")] == n
+    assert found[("product_key", "relationships")] == 0
+    keys = quality_checks.check_relationships(tables).where("relation = 'fct_sales.customer_key'")
+    assert keys.agg(F.sum("child_rows")).first()[0] == n
+
+
 def test_sales_line_reasons(spark):
     rows = [("s1", "o1", "010", "c", "p", "d", Decimal("1.00")),
             ("s2", None, "010", None, "p", None, Decimal("-1.00")),
